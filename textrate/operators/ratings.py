@@ -24,19 +24,21 @@ from pyspark.sql import functions as F
 from textrate.functions.ratings import is_explicit
 from textrate.sources.tables import known_reader_cities
 
-_EXPLICIT = is_explicit("rating")
+
+def _explicit():
+    return is_explicit("rating")
 
 
 def explicit_ratings(ratings: DataFrame) -> DataFrame:
     """Explicit ratings only (value not 0), repeats kept."""
-    return ratings.where(_EXPLICIT).select("user_id", "isbn", "rating")
+    return ratings.where(_explicit()).select("user_id", "isbn", "rating")
 
 
 def rating_kind_counts(ratings: DataFrame) -> DataFrame:
     """One row: ``n_explicit, n_implicit``."""
     return ratings.agg(
-        F.count_if(_EXPLICIT).alias("n_explicit"),
-        F.count_if(~_EXPLICIT).alias("n_implicit"),
+        F.count_if(_explicit()).alias("n_explicit"),
+        F.count_if(~_explicit()).alias("n_implicit"),
     )
 
 
@@ -49,13 +51,13 @@ def _per_reader(ratings: DataFrame) -> DataFrame:
     """One row per reader key: all, explicit and summed explicit ratings."""
     return ratings.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("n_all"),
-        F.count_if(_EXPLICIT).alias("n_explicit"),
-        F.sum(F.when(_EXPLICIT, F.col("rating"))).alias("sum_explicit"),
+        F.count_if(_explicit()).alias("n_explicit"),
+        F.sum(F.when(_explicit(), F.col("rating"))).alias("sum_explicit"),
     )
 
 
 def _per_book_explicit(ratings: DataFrame) -> DataFrame:
-    return ratings.where(_EXPLICIT).groupBy("isbn").agg(
+    return ratings.where(_explicit()).groupBy("isbn").agg(
         F.count(F.lit(1)).alias("n"), F.sum("rating").alias("sum_rating")
     )
 
@@ -84,7 +86,7 @@ def rating_count_by_city(ratings: DataFrame, readers: DataFrame) -> DataFrame:
 
 def avg_rating_by_city(ratings: DataFrame, readers: DataFrame) -> DataFrame:
     """``city, avg_rating``: plain mean of explicit joined ratings; implicit-only cities are absent."""
-    per_reader = ratings.where(_EXPLICIT).groupBy("user_id").agg(
+    per_reader = ratings.where(_explicit()).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s")
     )
     joined = per_reader.join(known_reader_cities(readers), "user_id")
@@ -121,7 +123,7 @@ def top_authors(ratings: DataFrame, catalog: DataFrame, k: int = 10) -> DataFram
 
 def author_rating_summary(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per author: ``n, avg_rating, n_readers, n_books`` over explicit joined ratings."""
-    per_pair = ratings.where(_EXPLICIT).groupBy("user_id", "isbn").agg(
+    per_pair = ratings.where(_explicit()).groupBy("user_id", "isbn").agg(
         F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s")
     )
     joined = per_pair.join(_authors(catalog), "isbn")
@@ -135,16 +137,16 @@ def author_rating_summary(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def rating_count_by_user(ratings: DataFrame) -> DataFrame:
     """``user_id, n``: explicit ratings per reader key, no join."""
-    return ratings.where(_EXPLICIT).groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+    return ratings.where(_explicit()).groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
 
 
 def user_activity_profile(ratings: DataFrame, readers: DataFrame) -> DataFrame:
     """Per reader key with a usable rating: counts, mean explicit rating, distinct books and city."""
     stats = ratings.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("n_all"),
-        F.count_if(_EXPLICIT).alias("n_explicit"),
-        F.count_if(~_EXPLICIT).alias("n_implicit"),
-        F.avg(F.when(_EXPLICIT, F.col("rating"))).alias("avg_explicit"),
+        F.count_if(_explicit()).alias("n_explicit"),
+        F.count_if(~_explicit()).alias("n_implicit"),
+        F.avg(F.when(_explicit(), F.col("rating"))).alias("avg_explicit"),
         F.count_distinct("isbn").alias("n_books"),
     )
     # Copies of a readers row are identical, so one city per key.
@@ -158,8 +160,8 @@ def book_rating_stats(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per rated isbn: ``n_all, n_explicit, avg_explicit, title`` (title null when unknown)."""
     stats = ratings.groupBy("isbn").agg(
         F.count(F.lit(1)).alias("n_all"),
-        F.count_if(_EXPLICIT).alias("n_explicit"),
-        F.avg(F.when(_EXPLICIT, F.col("rating"))).alias("avg_explicit"),
+        F.count_if(_explicit()).alias("n_explicit"),
+        F.avg(F.when(_explicit(), F.col("rating"))).alias("avg_explicit"),
     )
     titles = catalog.groupBy("isbn").agg(F.first("title").alias("title"))
     return stats.join(titles, "isbn", "left").select("isbn", "n_all", "n_explicit", "avg_explicit", "title")
@@ -167,7 +169,7 @@ def book_rating_stats(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def city_author_counts(ratings: DataFrame, readers: DataFrame, catalog: DataFrame) -> DataFrame:
     """``city, author, n``: explicit ratings per pair, joining both dimensions."""
-    per_pair = ratings.where(_EXPLICIT).groupBy("user_id", "isbn").agg(F.count(F.lit(1)).alias("n"))
+    per_pair = ratings.where(_explicit()).groupBy("user_id", "isbn").agg(F.count(F.lit(1)).alias("n"))
     per_reader_author = (
         per_pair.join(_authors(catalog), "isbn").groupBy("user_id", "author").agg(F.sum("n").alias("n"))
     )
@@ -231,7 +233,7 @@ def median_rating_by_city(ratings: DataFrame, readers: DataFrame) -> DataFrame:
     running count reaches half of n.  The work is a few rows per reader and
     per (city, value), whatever the skew.
     """
-    per_reader = ratings.where(_EXPLICIT).groupBy("user_id", "rating").agg(F.count(F.lit(1)).alias("c"))
+    per_reader = ratings.where(_explicit()).groupBy("user_id", "rating").agg(F.count(F.lit(1)).alias("c"))
     hist = (
         per_reader.join(known_reader_cities(readers), "user_id")
         .groupBy("city", "rating").agg(F.sum("c").alias("c"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from textrate.functions import text as T
 from textrate.operators import bayes as B
 from textrate.operators import evaluation as E
 from textrate.operators import features as FT
@@ -313,3 +314,282 @@ def nb_cv_mean_from_files(spark: SparkSession, corpus_root: str, seed: int = CV_
     return E.cv_mean_accuracy(nb_cv_report_from_files(spark, corpus_root, seed, k))
 
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# The statements restate the jobs over the raw ``review_lines`` and
+# ``review_files`` tables, registered as views under their own names.
+
+def _sql_words(words) -> str:
+    return "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in words) + "]"
+
+
+_CORPUS_VIEWS = r"""
+WITH d AS (
+    SELECT file_path || ':' || CAST(line_no AS VARCHAR) AS doc_id,
+           regexp_extract(file_path, '^reviews/(train|test)/(pos|neg)/', 1) AS split,
+           CASE regexp_extract(file_path, '^reviews/(train|test)/(pos|neg)/', 2) WHEN 'pos' THEN 1 ELSE 0 END AS label,
+           coalesce(text, '') AS text
+    FROM review_lines WHERE regexp_matches(file_path, '^reviews/(train|test)/(pos|neg)/')
+),
+f AS (
+    SELECT file_path AS doc_id,
+           CASE regexp_extract(file_path, '^(pos|neg)/', 1) WHEN 'pos' THEN 1 ELSE 0 END AS label,
+           coalesce(content, '') AS text
+    FROM review_files WHERE regexp_full_match(file_path, '(pos|neg)/[^/]+\.txt')
+),
+ws AS (SELECT doc_id, split, label, regexp_extract_all(text, '[^ \t\n\v\f\r]+') AS tokens FROM d),
+cl AS (
+    SELECT doc_id, split, label,
+           list_filter(list_transform(tokens, lambda t: regexp_replace(t, '[[:punct:]]', '', 'g')),
+                       lambda t: t <> '' AND NOT list_contains(@EXTENDED@, t)) AS tokens
+    FROM ws
+),
+al AS (
+    SELECT doc_id, split, label,
+           list_transform(list_filter(regexp_extract_all(text, '[a-zA-Z]+'),
+                                      lambda t: length(t) >= 3 AND NOT list_contains(@BASE@, t)),
+                          lambda t: lower(t)) AS tokens
+    FROM d
+),
+cl_occ AS (SELECT doc_id, split, label, unnest(tokens) AS term FROM cl),
+ws_occ AS (SELECT doc_id, split, label, unnest(tokens) AS term FROM ws),
+al_occ AS (SELECT doc_id, split, label, unnest(tokens) AS term FROM al)
+""".replace("@EXTENDED@", _sql_words(T.EXTENDED_STOP_WORDS)).replace("@BASE@", _sql_words(T.BASE_STOP_WORDS))
+
+LOAD_REVIEW_LINES_SQL = _CORPUS_VIEWS + "SELECT doc_id, split, label, text FROM d"
+
+LOAD_REVIEW_FILES_SQL = _CORPUS_VIEWS + "SELECT doc_id, label, text FROM f"
+
+TOKENIZE_WHITESPACE_SQL = _CORPUS_VIEWS + "SELECT doc_id, tokens FROM ws"
+
+TOKENIZE_CLEAN_SQL = _CORPUS_VIEWS + "SELECT doc_id, tokens FROM cl"
+
+TOKENIZE_ALPHA_SQL = (_CORPUS_VIEWS + r"""
+SELECT doc_id, list_transform(list_filter(regexp_extract_all(text, '[a-zA-Z]+'),
+                                          lambda t: length(t) >= 3 AND NOT list_contains(@BASE@, t)),
+                              lambda t: lower(t)) AS tokens
+FROM f
+""").replace("@BASE@", _sql_words(T.BASE_STOP_WORDS))
+
+REMOVE_STOPWORDS_SQL = (_CORPUS_VIEWS + """
+SELECT doc_id, list_filter(tokens, lambda t: NOT list_contains(@BASE@, t)) AS tokens FROM ws
+""").replace("@BASE@", _sql_words(T.BASE_STOP_WORDS))
+
+DOC_TERM_COUNTS_SQL = _CORPUS_VIEWS + "SELECT doc_id, term, count(*) AS tf FROM cl_occ GROUP BY doc_id, term"
+
+TRAINING_VOCABULARY_SQL = _CORPUS_VIEWS + "SELECT term, count(*) AS n FROM cl_occ WHERE split = 'train' GROUP BY term"
+
+VOCABULARY_INDEX_SQL = _CORPUS_VIEWS + """
+SELECT term, CAST(row_number() OVER (ORDER BY term) - 1 AS BIGINT) AS term_id
+FROM (SELECT DISTINCT term FROM cl_occ WHERE split = 'train')
+"""
+
+COUNT_VECTORS_SQL = _CORPUS_VIEWS + """
+, v AS (SELECT term, CAST(row_number() OVER (ORDER BY term) - 1 AS BIGINT) AS term_id
+        FROM (SELECT DISTINCT term FROM cl_occ WHERE split = 'train'))
+SELECT doc_id, label, term_id, count(*) AS tf FROM cl_occ JOIN v USING (term) GROUP BY doc_id, label, term_id
+"""
+
+CLASS_TERM_COUNTS_SQL = _CORPUS_VIEWS + """
+SELECT label, term, count(*) AS n FROM cl_occ WHERE split = 'train' GROUP BY label, term
+"""
+
+TOP_TERMS_BY_CLASS_SQL = _CORPUS_VIEWS + """
+SELECT label, rank, term, n FROM (
+    SELECT label, term, n, CAST(row_number() OVER (PARTITION BY label ORDER BY n DESC, term) AS INTEGER) AS rank
+    FROM (SELECT label, term, count(*) AS n FROM cl_occ WHERE split = 'train' GROUP BY label, term))
+WHERE rank <= 20
+"""
+
+_MODEL = """
+, cnt AS (SELECT label, term, count(*) AS n FROM cl_occ WHERE split = 'train' GROUP BY label, term),
+voc AS (SELECT DISTINCT term FROM cnt),
+cls AS (
+    SELECT l.label, coalesce(t.n_tokens, 0) AS n_tokens, (SELECT count(*) FROM voc) AS vocab_size,
+           coalesce(t.n_tokens, 0) + (SELECT count(*) FROM voc) + 1 AS denom,
+           l.n_docs, l.n_docs / (SELECT count(*) FROM d WHERE split = 'train') AS prior
+    FROM (SELECT label, count(*) AS n_docs FROM d WHERE split = 'train' GROUP BY label) l
+    LEFT JOIN (SELECT label, sum(n) AS n_tokens FROM cnt GROUP BY label) t USING (label)
+),
+lik AS (
+    SELECT c.label, v.term, (coalesce(n.n, 0) + 1) / c.denom AS prob, ln((coalesce(n.n, 0) + 1) / c.denom) AS log_prob
+    FROM voc v CROSS JOIN cls c LEFT JOIN cnt n ON n.label = c.label AND n.term = v.term
+)
+"""
+
+CLASS_TOKEN_TOTALS_SQL = _CORPUS_VIEWS + _MODEL + """
+SELECT label, CAST(n_tokens AS BIGINT) AS n_tokens, CAST(vocab_size AS BIGINT) AS vocab_size,
+       CAST(denom AS BIGINT) AS denom FROM cls
+"""
+
+CLASS_PRIORS_SQL = _CORPUS_VIEWS + _MODEL + "SELECT label, n_docs, prior, ln(prior) AS log_prior FROM cls"
+
+NB_LIKELIHOODS_SQL = _CORPUS_VIEWS + _MODEL + "SELECT label, term, prob, log_prob FROM lik"
+
+DISCRIMINATIVE_TERMS_SQL = _CORPUS_VIEWS + _MODEL + """
+, ratio AS (
+    SELECT a.label, a.term, a.log_prob - b.log_prob AS log_ratio
+    FROM lik a JOIN lik b ON a.term = b.term AND a.label <> b.label
+)
+SELECT label, rank, term, log_ratio FROM (
+    SELECT *, CAST(row_number() OVER (PARTITION BY label ORDER BY log_ratio DESC, term) AS INTEGER) AS rank FROM ratio)
+WHERE rank <= 20
+"""
+
+NB_PRIOR_PREDICTIONS_SQL = _CORPUS_VIEWS + _MODEL + """
+, sc AS (
+    SELECT t.doc_id,
+           sum(CASE WHEN l.label = 1 THEN l.log_prob END) AS s1,
+           sum(CASE WHEN l.label = 0 THEN l.log_prob END) AS s0
+    FROM cl_occ t JOIN lik l USING (term) WHERE t.split = 'test' GROUP BY t.doc_id
+), scored AS (
+    SELECT d.doc_id, d.label,
+           ln((SELECT prior FROM cls WHERE label = 1)) + coalesce(sc.s1, 0) AS score_pos,
+           ln((SELECT prior FROM cls WHERE label = 0)) + coalesce(sc.s0, 0) AS score_neg
+    FROM d LEFT JOIN sc USING (doc_id) WHERE d.split = 'test'
+)
+SELECT doc_id, label, score_pos, score_neg, CASE WHEN score_pos > score_neg THEN 1 ELSE 0 END AS prediction
+FROM scored
+"""
+
+NB_PRIOR_HOLDOUT_SQL = (
+    "SELECT count(*) AS n_test, count(*) FILTER (WHERE prediction = label) AS n_correct, "
+    "round(count(*) FILTER (WHERE prediction = label) / count(*), 4) AS accuracy FROM ("
+    + NB_PRIOR_PREDICTIONS_SQL + ")"
+)
+
+NB_CONFUSION_MATRIX_SQL = """
+SELECT a.label, b.prediction, count(p.doc_id) AS n
+FROM (VALUES (0), (1)) a(label) CROSS JOIN (VALUES (0), (1)) b(prediction)
+LEFT JOIN (""" + NB_PRIOR_PREDICTIONS_SQL + """) p ON p.label = a.label AND p.prediction = b.prediction
+GROUP BY a.label, b.prediction
+"""
+
+_ALPHA_MODEL = """
+, acnt AS (SELECT label, term, count(*) AS n FROM al_occ WHERE split = 'train' GROUP BY label, term),
+acls AS (
+    SELECT l.label, coalesce(t.n_tokens, 0) + (SELECT count(DISTINCT term) FROM acnt) + 1 AS denom
+    FROM (VALUES (0), (1)) l(label) LEFT JOIN (SELECT label, sum(n) AS n_tokens FROM acnt GROUP BY label) t USING (label)
+),
+atf AS (SELECT doc_id, term, count(*) AS tf FROM al_occ WHERE split = 'test' GROUP BY doc_id, term),
+alp AS (
+    SELECT t.doc_id, c.label AS class_label, t.term, t.tf, ln((coalesce(n.n, 0) + 1) / c.denom) AS log_prob
+    FROM atf t CROSS JOIN acls c LEFT JOIN acnt n ON n.label = c.label AND n.term = t.term
+)
+"""
+
+TEST_TOKEN_LOG_LIKELIHOODS_SQL = _CORPUS_VIEWS + _ALPHA_MODEL + (
+    "SELECT doc_id, class_label, term, tf, log_prob FROM alp")
+
+NB_NO_PRIOR_PREDICTIONS_SQL = _CORPUS_VIEWS + _ALPHA_MODEL + """
+, sc AS (
+    SELECT doc_id, sum(CASE WHEN class_label = 1 THEN tf * log_prob END) AS s1,
+           sum(CASE WHEN class_label = 0 THEN tf * log_prob END) AS s0
+    FROM alp GROUP BY doc_id
+), scored AS (
+    SELECT d.doc_id, d.label, coalesce(sc.s1, 0) AS score_pos, coalesce(sc.s0, 0) AS score_neg
+    FROM d LEFT JOIN sc USING (doc_id) WHERE d.split = 'test'
+)
+SELECT doc_id, label, score_pos, score_neg,
+       CASE WHEN abs(score_pos - score_neg) <= 1e-9 * greatest(abs(score_pos), abs(score_neg)) THEN NULL
+            WHEN score_pos > score_neg THEN 1 ELSE 0 END AS prediction
+FROM scored
+"""
+
+COUNT_NB_PREDICTIONS_SQL = _CORPUS_VIEWS + _MODEL + """
+, sc AS (
+    SELECT t.doc_id,
+           sum(CASE WHEN c.label = 1 THEN ln((coalesce(n.n, 0) + 1) / (c.n_tokens + c.vocab_size)) END) AS s1,
+           sum(CASE WHEN c.label = 0 THEN ln((coalesce(n.n, 0) + 1) / (c.n_tokens + c.vocab_size)) END) AS s0
+    FROM cl_occ t JOIN voc USING (term) CROSS JOIN cls c LEFT JOIN cnt n ON n.label = c.label AND n.term = t.term
+    WHERE t.split = 'test' GROUP BY t.doc_id
+), tot AS (SELECT sum(n_docs) AS d FROM cls), scored AS (
+    SELECT d.doc_id, d.label,
+           ln(((SELECT n_docs FROM cls WHERE label = 1) + 1) / ((SELECT d FROM tot) + 2)) + coalesce(sc.s1, 0) AS score_pos,
+           ln(((SELECT n_docs FROM cls WHERE label = 0) + 1) / ((SELECT d FROM tot) + 2)) + coalesce(sc.s0, 0) AS score_neg
+    FROM d LEFT JOIN sc USING (doc_id) WHERE d.split = 'test'
+)
+SELECT doc_id, label, score_pos, score_neg, CASE WHEN score_pos > score_neg THEN 1 ELSE 0 END AS prediction
+FROM scored
+"""
+
+_IDF = """
+, m AS (SELECT count(*) AS m FROM d WHERE split = 'train'),
+idf AS (
+    SELECT term, count(DISTINCT doc_id) AS df, ln(((SELECT m FROM m) + 1) / (count(DISTINCT doc_id) + 1)) AS idf
+    FROM ws_occ WHERE split = 'train' GROUP BY term
+)
+"""
+
+IDF_WEIGHTS_SQL = _CORPUS_VIEWS + _IDF + "SELECT term, df, idf FROM idf"
+
+IDF_BY_CLASS_SPLIT_SQL = _CORPUS_VIEWS + """
+, m AS (SELECT split, label, count(*) AS m FROM d GROUP BY split, label)
+SELECT o.split, o.label, o.term, count(DISTINCT o.doc_id) AS df,
+       ln((any_value(m.m) + 1) / (count(DISTINCT o.doc_id) + 1)) AS idf
+FROM ws_occ o JOIN m USING (split, label) GROUP BY o.split, o.label, o.term
+"""
+
+TF_IDF_SQL = _CORPUS_VIEWS + _IDF + """
+SELECT o.doc_id, o.term, count(*) AS tf, count(*) * any_value(idf.idf) AS tfidf
+FROM ws_occ o JOIN idf USING (term) GROUP BY o.doc_id, o.term
+"""
+
+TFIDF_TOP_TERMS_PER_DOC_SQL = _CORPUS_VIEWS + _IDF + """
+, w AS (
+    SELECT o.doc_id, o.term, count(*) * any_value(idf.idf) AS tfidf
+    FROM ws_occ o JOIN idf USING (term) WHERE o.split = 'test' GROUP BY o.doc_id, o.term
+)
+SELECT doc_id, rank, term, tfidf FROM (
+    SELECT *, CAST(row_number() OVER (PARTITION BY doc_id ORDER BY tfidf DESC, term) AS INTEGER) AS rank FROM w)
+WHERE rank <= 5
+"""
+
+_TFIDF_MODEL = _IDF + """
+, tcnt AS (
+    SELECT term, sum(CASE WHEN label = 1 THEN 1 ELSE 0 END) AS n1, sum(CASE WHEN label = 0 THEN 1 ELSE 0 END) AS n0
+    FROM ws_occ WHERE split = 'train' GROUP BY term
+),
+s AS (SELECT sum(i.idf * t.n1) AS s1, sum(i.idf * t.n0) AS s0 FROM tcnt t JOIN idf i USING (term)),
+pri AS (
+    SELECT ln((count(*) FILTER (WHERE label = 1) + 1) / (count(*) + 2)) AS p1,
+           ln((count(*) FILTER (WHERE label = 0) + 1) / (count(*) + 2)) AS p0
+    FROM d WHERE split = 'train'
+),
+sc AS (
+    SELECT o.doc_id,
+           sum(coalesce(i.idf, ln((SELECT m FROM m) + 1))
+               * ln((coalesce(i.idf * t.n1, 0) + 1) / ((SELECT s1 FROM s) + 1048576))) AS s1,
+           sum(coalesce(i.idf, ln((SELECT m FROM m) + 1))
+               * ln((coalesce(i.idf * t.n0, 0) + 1) / ((SELECT s0 FROM s) + 1048576))) AS s0
+    FROM ws_occ o LEFT JOIN idf i USING (term) LEFT JOIN tcnt t USING (term)
+    WHERE o.split = 'test' GROUP BY o.doc_id
+),
+tpred AS (
+    SELECT d.doc_id, d.label,
+           CASE WHEN (SELECT p1 FROM pri) + coalesce(sc.s1, 0) > (SELECT p0 FROM pri) + coalesce(sc.s0, 0)
+                THEN 1 ELSE 0 END AS prediction
+    FROM d LEFT JOIN sc USING (doc_id) WHERE d.split = 'test'
+)
+"""
+
+TFIDF_NB_PREDICTIONS_SQL = _CORPUS_VIEWS + _TFIDF_MODEL + "SELECT doc_id, label, prediction FROM tpred"
+
+TFIDF_NB_HOLDOUT_SQL = _CORPUS_VIEWS + _TFIDF_MODEL + """
+SELECT count(*) AS n_test, count(*) FILTER (WHERE prediction = label) AS n_correct,
+       round(count(*) FILTER (WHERE prediction = label) / count(*), 4) AS accuracy
+FROM tpred
+"""
+
+CORPUS_PROFILE_SQL = _CORPUS_VIEWS + r"""
+, allx AS (
+    SELECT 'lines' AS corpus, split, label, text FROM d
+    UNION ALL SELECT 'files', 'all', label, text FROM f
+)
+SELECT corpus, split, label, count(*) AS n_docs,
+       count(*) FILTER (WHERE len(regexp_extract_all(text, '[^ \t\n\v\f\r]+')) = 0) AS n_empty,
+       CAST(sum(len(regexp_extract_all(text, '[^ \t\n\v\f\r]+'))) AS BIGINT) AS n_tokens,
+       count(DISTINCT text) AS n_distinct_texts
+FROM allx GROUP BY corpus, split, label
+"""

@@ -216,3 +216,165 @@ def ratings_reports(spark: SparkSession, data_dir: str) -> DataFrame:
         table_path(data_dir, "book_catalog"),
         new_output_dir(spark, "ratings-reports"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# Each statement restates one report over the raw tables registered as views
+# under their own names; tests compare the Spark jobs with them.
+
+_RATING_VIEWS = r"""
+WITH r AS (
+    SELECT user_id, isbn, TRY_CAST(trim(rating, ' ') AS INTEGER) AS rating, rated_at
+    FROM book_ratings
+    WHERE regexp_full_match(trim(rating, ' '), '[+-]?[0-9]+')
+      AND TRY_CAST(trim(rating, ' ') AS INTEGER) IS NOT NULL
+      AND user_id IS NOT NULL AND isbn IS NOT NULL
+),
+u AS (SELECT user_id, split_part(location, ',', 1) AS city FROM readers WHERE location IS NOT NULL),
+b AS (SELECT isbn, author FROM book_catalog WHERE author IS NOT NULL)
+"""
+
+LOAD_BOOK_RATINGS_SQL = _RATING_VIEWS + "SELECT user_id, isbn, rating, rated_at FROM r"
+
+QUARANTINE_BAD_RATINGS_SQL = r"""
+SELECT user_id, isbn, rating, rated_at,
+       CASE WHEN user_id IS NULL OR isbn IS NULL THEN 'missing_key'
+            WHEN rating IS NULL OR trim(rating, ' ') = '' THEN 'missing'
+            ELSE 'not_integer' END AS reason
+FROM book_ratings
+WHERE user_id IS NULL OR isbn IS NULL
+   OR NOT coalesce(regexp_full_match(trim(rating, ' '), '[+-]?[0-9]+')
+                   AND TRY_CAST(trim(rating, ' ') AS INTEGER) IS NOT NULL, false)
+"""
+
+LOAD_READERS_SQL = "SELECT user_id, location, split_part(location, ',', 1) AS city FROM readers"
+
+LOAD_BOOK_CATALOG_SQL = "SELECT isbn, title, author FROM book_catalog"
+
+EXPLICIT_RATINGS_SQL = _RATING_VIEWS + "SELECT user_id, isbn, rating FROM r WHERE rating <> 0"
+
+READER_CITY_SQL = _RATING_VIEWS + "SELECT user_id, city FROM u"
+
+RATINGS_WITH_CITY_SQL = _RATING_VIEWS + "SELECT r.user_id, r.isbn, r.rating, u.city FROM r JOIN u USING (user_id)"
+
+RATINGS_WITH_AUTHOR_SQL = _RATING_VIEWS + (
+    "SELECT r.isbn, r.user_id, r.rating, c.author FROM r JOIN book_catalog c USING (isbn)")
+
+RATING_KIND_COUNTS_SQL = _RATING_VIEWS + """
+SELECT CAST(count(*) FILTER (WHERE rating <> 0) AS BIGINT) AS n_explicit,
+       CAST(count(*) FILTER (WHERE rating = 0) AS BIGINT) AS n_implicit
+FROM r
+"""
+
+RATING_HISTOGRAM_SQL = _RATING_VIEWS + "SELECT rating, count(*) AS n FROM r GROUP BY rating ORDER BY rating"
+
+AVG_RATING_BY_CITY_SQL = _RATING_VIEWS + """
+SELECT city, avg(rating) AS avg_rating FROM r JOIN u USING (user_id) WHERE rating <> 0 GROUP BY city
+"""
+
+RATING_COUNT_BY_CITY_SQL = _RATING_VIEWS + "SELECT city, count(*) AS n FROM r JOIN u USING (user_id) GROUP BY city"
+
+RATING_COUNT_BY_AUTHOR_SQL = _RATING_VIEWS + """
+SELECT author, count(*) AS n FROM r JOIN b USING (isbn) WHERE rating <> 0 GROUP BY author
+"""
+
+RATING_COUNT_BY_USER_SQL = _RATING_VIEWS + "SELECT user_id, count(*) AS n FROM r WHERE rating <> 0 GROUP BY user_id"
+
+TOP_CITY_SQL = _RATING_VIEWS + """
+SELECT city, count(*) AS n FROM r JOIN u USING (user_id) GROUP BY city ORDER BY n DESC, city LIMIT 1
+"""
+
+TOP_CITIES_SQL = _RATING_VIEWS + """
+SELECT CAST(row_number() OVER (ORDER BY n DESC, city) AS INTEGER) AS rank, city, n
+FROM (SELECT city, count(*) AS n FROM r JOIN u USING (user_id) GROUP BY city)
+ORDER BY n DESC, city LIMIT 10
+"""
+
+CITY_RATING_SUMMARY_SQL = _RATING_VIEWS + """
+SELECT city, count(*) AS n_all,
+       count(*) FILTER (WHERE rating <> 0) AS n_explicit,
+       count(*) FILTER (WHERE rating = 0) AS n_implicit,
+       avg(rating) FILTER (WHERE rating <> 0) AS avg_explicit
+FROM r JOIN u USING (user_id) GROUP BY city
+"""
+
+AUTHOR_RATING_SUMMARY_SQL = _RATING_VIEWS + """
+SELECT author, count(*) AS n, avg(rating) AS avg_rating,
+       count(DISTINCT user_id) AS n_readers, count(DISTINCT isbn) AS n_books
+FROM r JOIN b USING (isbn) WHERE rating <> 0 GROUP BY author
+"""
+
+USER_ACTIVITY_PROFILE_SQL = _RATING_VIEWS + """
+SELECT s.*, c.city FROM (
+    SELECT user_id, count(*) AS n_all,
+           count(*) FILTER (WHERE rating <> 0) AS n_explicit,
+           count(*) FILTER (WHERE rating = 0) AS n_implicit,
+           avg(rating) FILTER (WHERE rating <> 0) AS avg_explicit,
+           count(DISTINCT isbn) AS n_books
+    FROM r GROUP BY user_id) s
+LEFT JOIN (SELECT user_id, any_value(split_part(location, ',', 1)) AS city FROM readers GROUP BY user_id) c
+USING (user_id)
+"""
+
+BOOK_RATING_STATS_SQL = _RATING_VIEWS + """
+SELECT s.*, c.title FROM (
+    SELECT isbn, count(*) AS n_all,
+           count(*) FILTER (WHERE rating <> 0) AS n_explicit,
+           avg(rating) FILTER (WHERE rating <> 0) AS avg_explicit
+    FROM r GROUP BY isbn) s
+LEFT JOIN (SELECT isbn, any_value(title) AS title FROM book_catalog GROUP BY isbn) c USING (isbn)
+"""
+
+CITY_AUTHOR_COUNTS_SQL = _RATING_VIEWS + """
+SELECT city, author, count(*) AS n
+FROM r JOIN u USING (user_id) JOIN b USING (isbn) WHERE rating <> 0 GROUP BY city, author
+"""
+
+UNMATCHED_RATING_KEYS_SQL = _RATING_VIEWS + """
+SELECT 'unknown_reader' AS kind, count(*) AS n_rows, count(DISTINCT user_id) AS n_keys
+FROM r WHERE user_id NOT IN (SELECT user_id FROM readers WHERE user_id IS NOT NULL)
+UNION ALL
+SELECT 'unknown_book', count(*), count(DISTINCT isbn)
+FROM r WHERE isbn NOT IN (SELECT isbn FROM book_catalog WHERE isbn IS NOT NULL)
+"""
+
+REPEATED_RATING_PAIRS_SQL = _RATING_VIEWS + """
+SELECT user_id, isbn, count(*) AS n_rows, count(DISTINCT rating) AS n_values,
+       min(rating) AS min_rating, max(rating) AS max_rating
+FROM r GROUP BY user_id, isbn HAVING count(*) >= 2
+"""
+
+TOP_AUTHORS_SQL = _RATING_VIEWS + """
+SELECT CAST(row_number() OVER (ORDER BY n DESC, author) AS INTEGER) AS rank, author, n
+FROM (SELECT author, count(*) AS n FROM r JOIN b USING (isbn) WHERE rating <> 0 GROUP BY author)
+ORDER BY n DESC, author LIMIT 10
+"""
+
+LOWER_MEDIAN_RATING_BY_CITY_SQL = _RATING_VIEWS + """
+, h AS (
+    SELECT city, rating, count(*) AS c FROM r JOIN u USING (user_id) WHERE rating <> 0 GROUP BY city, rating
+), run AS (
+    SELECT city, rating,
+           sum(c) OVER (PARTITION BY city ORDER BY rating ROWS UNBOUNDED PRECEDING) AS running,
+           sum(c) OVER (PARTITION BY city) AS n
+    FROM h
+)
+SELECT city, CAST(any_value(n) AS BIGINT) AS n, min(rating) AS median_rating
+FROM run WHERE running * 2 >= n GROUP BY city
+"""
+
+RATINGS_REPORTS_SQL = _RATING_VIEWS + """
+SELECT 'kind' AS report, CASE WHEN rating <> 0 THEN 'explicit' ELSE 'implicit' END AS group_key,
+       CAST(count(*) AS DOUBLE) AS value FROM r GROUP BY 2
+UNION ALL
+SELECT 'histogram', CAST(rating AS VARCHAR), CAST(count(*) AS DOUBLE) FROM r GROUP BY rating
+UNION ALL
+SELECT 'city_avg', city, avg(rating) FROM r JOIN u USING (user_id) WHERE rating <> 0 GROUP BY city
+UNION ALL
+SELECT * FROM (SELECT 'top_city', city, CAST(count(*) AS DOUBLE) AS n FROM r JOIN u USING (user_id)
+               GROUP BY city ORDER BY n DESC, city LIMIT 1)
+UNION ALL
+SELECT 'author_count', author, CAST(count(*) AS DOUBLE) FROM r JOIN b USING (isbn) WHERE rating <> 0 GROUP BY author
+UNION ALL
+SELECT 'user_count', user_id, CAST(count(*) AS DOUBLE) FROM r WHERE rating <> 0 GROUP BY user_id
+"""
