@@ -149,8 +149,8 @@ def user_activity_profile(ratings: DataFrame, readers: DataFrame) -> DataFrame:
         F.avg(F.when(_explicit(), F.col("rating"))).alias("avg_explicit"),
         F.count_distinct("isbn").alias("n_books"),
     )
-    # Copies of a readers row are identical, so one city per key.
-    cities = readers.groupBy("user_id").agg(F.first(F.substring_index("location", ",", 1)).alias("city"))
+    # Copies of a readers row are identical, so this is one city per key.
+    cities = readers.select("user_id", F.substring_index("location", ",", 1).alias("city")).distinct()
     return stats.join(cities, "user_id", "left").select(
         "user_id", "n_all", "n_explicit", "n_implicit", "avg_explicit", "n_books", "city"
     )
@@ -163,7 +163,8 @@ def book_rating_stats(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
         F.count_if(_explicit()).alias("n_explicit"),
         F.avg(F.when(_explicit(), F.col("rating"))).alias("avg_explicit"),
     )
-    titles = catalog.groupBy("isbn").agg(F.first("title").alias("title"))
+    # Copies of a catalog row are identical, so this is one title per key.
+    titles = catalog.select("isbn", "title").distinct()
     return stats.join(titles, "isbn", "left").select("isbn", "n_all", "n_explicit", "avg_explicit", "title")
 
 

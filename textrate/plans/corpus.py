@@ -22,8 +22,10 @@ from textrate.session import table_path
 from textrate.sources.corpus import file_corpus, line_corpus, read_file_corpus_files, read_line_corpus_files
 
 
-def lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return line_corpus(spark.read.parquet(table_path(data_dir, "review_lines")))
+def lines(spark: SparkSession, data_dir: str, split: str | None = None) -> DataFrame:
+    """Line-corpus documents of both splits, or of ``split`` only."""
+    splits = (split,) if split else ("train", "test")
+    return line_corpus(spark.read.parquet(table_path(data_dir, "review_lines")), splits)
 
 
 def files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +71,7 @@ def corpus_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- features
 
 def _train_clean_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
-    return TX.token_occurrences(_split(lines(spark, data_dir), "train"), "clean", ("doc_id", "label"))
+    return TX.token_occurrences(lines(spark, data_dir, "train"), "clean", ("doc_id", "label"))
 
 
 def doc_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,13 +98,13 @@ def hashed_term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     return FT.hashed_term_frequencies(lines(spark, data_dir))
 
 
-def _train_idf(docs: DataFrame) -> DataFrame:
-    train = _split(docs, "train")
+def _train_idf(spark: SparkSession, data_dir: str) -> DataFrame:
+    train = lines(spark, data_dir, "train")
     return FT.idf_weights(TX.token_occurrences(train, "whitespace", ("doc_id",)), train)
 
 
 def idf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _train_idf(lines(spark, data_dir))
+    return _train_idf(spark, data_dir)
 
 
 def idf_by_class_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,13 +115,12 @@ def idf_by_class_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = lines(spark, data_dir)
-    return FT.tf_idf(TX.token_occurrences(docs, "whitespace", ("doc_id",)), _train_idf(docs))
+    return FT.tf_idf(TX.token_occurrences(docs, "whitespace", ("doc_id",)), _train_idf(spark, data_dir))
 
 
 def tfidf_top_terms_per_doc(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    docs = lines(spark, data_dir)
-    test_occ = TX.token_occurrences(_split(docs, "test"), "whitespace", ("doc_id",))
-    return FT.top_tfidf_terms(FT.tf_idf(test_occ, _train_idf(docs)), k)
+    test_occ = TX.token_occurrences(lines(spark, data_dir, "test"), "whitespace", ("doc_id",))
+    return FT.top_tfidf_terms(FT.tf_idf(test_occ, _train_idf(spark, data_dir)), k)
 
 
 # ---------------------------------------------------------------- hand-built model
@@ -135,7 +136,7 @@ def top_terms_by_class(spark: SparkSession, data_dir: str, k: int = 20) -> DataF
 
 
 def _model(spark: SparkSession, data_dir: str, tokenizer: str = "clean") -> B.TrainedModel:
-    return B.train(_split(lines(spark, data_dir), "train"), tokenizer)
+    return B.train(lines(spark, data_dir, "train"), tokenizer)
 
 
 def class_token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +145,7 @@ def class_token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def class_priors(spark: SparkSession, data_dir: str) -> DataFrame:
-    train = _split(lines(spark, data_dir), "train")
+    train = lines(spark, data_dir, "train")
     counts = train.groupBy("label").agg(F.count(F.lit(1)).alias("n_docs"))
     total = train.count()
     prior = F.col("n_docs") / F.lit(float(total))
@@ -169,36 +170,31 @@ def discriminative_terms(spark: SparkSession, data_dir: str, k: int = 20) -> Dat
 
 
 def nb_prior_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    docs = lines(spark, data_dir)
-    model = B.train(_split(docs, "train"), "clean")
-    return B.predict_with_prior(model, _split(docs, "test"))
+    model = B.train(lines(spark, data_dir, "train"), "clean")
+    return B.predict_with_prior(model, lines(spark, data_dir, "test"))
 
 
 def nb_no_prior_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    docs = lines(spark, data_dir)
-    model = B.train(_split(docs, "train"), "alpha")
-    return B.predict_without_prior(model, _split(docs, "test"))
+    model = B.train(lines(spark, data_dir, "train"), "alpha")
+    return B.predict_without_prior(model, lines(spark, data_dir, "test"))
 
 
 def test_token_log_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
-    docs = lines(spark, data_dir)
-    model = B.train(_split(docs, "train"), "alpha")
-    return B.unknown_token_log_likelihoods(model, _split(docs, "test"))
+    model = B.train(lines(spark, data_dir, "train"), "alpha")
+    return B.unknown_token_log_likelihoods(model, lines(spark, data_dir, "test"))
 
 
 def count_nb_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    docs = lines(spark, data_dir)
-    return B.predict_count_model(_split(docs, "train"), _split(docs, "test"), "clean")
+    return B.predict_count_model(lines(spark, data_dir, "train"), lines(spark, data_dir, "test"), "clean")
 
 
 def tfidf_nb_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    docs = lines(spark, data_dir)
-    return B.predict_tfidf_model(_split(docs, "train"), _split(docs, "test")).select("doc_id", "label", "prediction")
+    preds = B.predict_tfidf_model(lines(spark, data_dir, "train"), lines(spark, data_dir, "test"))
+    return preds.select("doc_id", "label", "prediction")
 
 
 def tfidf_nb_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    docs = lines(spark, data_dir)
-    return E.accuracy(B.predict_tfidf_model(_split(docs, "train"), _split(docs, "test")))
+    return E.accuracy(B.predict_tfidf_model(lines(spark, data_dir, "train"), lines(spark, data_dir, "test")))
 
 
 def nb_prior_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,7 +223,7 @@ def nb_variant_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    model = B.train(_split(lines(spark, data_dir), "train"), "clean")
+    model = B.train(lines(spark, data_dir, "train"), "clean")
     return B.predict_with_prior(model, files(spark, data_dir))
 
 

@@ -12,6 +12,9 @@ Both are available from their Parquet tables and straight from the files.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,13 +28,17 @@ def _label_of(class_dir) -> F.Column:
     return F.when(class_dir == "pos", F.lit(1)).when(class_dir == "neg", F.lit(0)).cast("int")
 
 
-def line_corpus(review_lines: DataFrame) -> DataFrame:
+def line_corpus(review_lines: DataFrame, splits: tuple[str, ...] = ("train", "test")) -> DataFrame:
     """Classed lines as documents: ``doc_id, split, label, text``.
 
     ``doc_id`` is ``file_path:line_no``; repeated texts stay separate documents.
+    Only the class folders of ``splits`` are kept; the selection is a set of
+    path-prefix tests, which Parquet scans can use to skip row groups.
     """
     p = F.col("file_path")
-    return review_lines.where(p.rlike(LINE_PATH_PATTERN)).select(
+    prefixes = [f"reviews/{s}/{c}/" for s in splits for c in ("pos", "neg")]
+    selected = reduce(or_, [p.startswith(x) for x in prefixes])
+    return review_lines.where(selected).select(
         F.concat_ws(":", p, F.col("line_no").cast("string")).alias("doc_id"),
         F.regexp_extract(p, LINE_PATH_PATTERN, 1).alias("split"),
         _label_of(F.regexp_extract(p, LINE_PATH_PATTERN, 2)).alias("label"),
