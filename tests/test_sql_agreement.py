@@ -37,6 +37,8 @@ PAIRS = {
     "top_authors": (ratings.top_authors, ratings.TOP_AUTHORS_SQL),
     "approx_median_rating_by_city": (ratings.approx_median_rating_by_city, ratings.LOWER_MEDIAN_RATING_BY_CITY_SQL),
     "ratings_reports": (ratings.ratings_reports, ratings.RATINGS_REPORTS_SQL),
+    "monthly_rating_counts": (ratings.monthly_rating_counts, ratings.MONTHLY_RATING_COUNTS_SQL),
+    "nb_top_errors": (corpus.nb_top_errors, corpus.NB_TOP_ERRORS_SQL),
     "load_review_lines": (corpus.load_review_lines, corpus.LOAD_REVIEW_LINES_SQL),
     "load_review_files": (corpus.load_review_files, corpus.LOAD_REVIEW_FILES_SQL),
     "tokenize_whitespace": (corpus.tokenize_whitespace, corpus.TOKENIZE_WHITESPACE_SQL),

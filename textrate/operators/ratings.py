@@ -245,3 +245,13 @@ def median_rating_by_city(ratings: DataFrame, readers: DataFrame) -> DataFrame:
     return hist.where(F.col("running") * 2 >= F.col("n")).groupBy("city").agg(
         F.first("n").alias("n"), F.min("rating").alias("median_rating")
     )
+
+
+def monthly_rating_counts(ratings: DataFrame) -> DataFrame:
+    """``month, n_explicit, n_implicit`` per UTC calendar month of ``rated_at``; rows without a time are left out."""
+    dated = ratings.where(F.col("rated_at").isNotNull())
+    # Month start in UTC, independent of the session time zone.
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("rated_at") / 86400).cast("int"))
+    return dated.groupBy(F.trunc(day, "month").alias("month")).agg(
+        F.count_if(_explicit()).alias("n_explicit"), F.count_if(~_explicit()).alias("n_implicit")
+    )

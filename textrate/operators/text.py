@@ -67,3 +67,13 @@ def corpus_profile(docs: DataFrame, group_cols: tuple[str, ...]) -> DataFrame:
         # 32 bytes per document instead of the text itself.
         F.count_distinct(F.sha2(F.col("text"), 256)).alias("n_distinct_texts"),
     )
+
+
+def labeled_union(positive: DataFrame, negative: DataFrame, label_col: str = "label") -> DataFrame:
+    """Tag one set 1 and the other 0 and concatenate them; duplicates are kept."""
+    return positive.withColumn(label_col, F.lit(1)).unionByName(negative.withColumn(label_col, F.lit(0)))
+
+
+def attach_labels(rows: DataFrame, labels: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Pair rows (features, predictions) with their labels by key rather than by position."""
+    return rows.join(labels.select(key, "label"), key, "inner")

@@ -222,6 +222,21 @@ def nb_variant_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def nb_top_errors(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The k test documents the model with priors gets wrong by the widest score margin.
+
+    ``rank, doc_id, label, prediction, margin`` with ``margin = |score_pos - score_neg|``,
+    ties by doc_id: the most confident mistakes, a starting point for error analysis.
+    """
+    preds = nb_prior_predictions(spark, data_dir)
+    wrong = preds.where(F.col("prediction") != F.col("label")).select(
+        "doc_id", "label", "prediction", F.abs(F.col("score_pos") - F.col("score_neg")).alias("margin"))
+    order = [F.desc("margin"), F.asc("doc_id")]
+    top = wrong.orderBy(*order).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+                      "doc_id", "label", "prediction", "margin")
+
+
 def score_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
     model = B.train(lines(spark, data_dir, "train"), "clean")
     return B.predict_with_prior(model, files(spark, data_dir))
@@ -589,3 +604,10 @@ SELECT corpus, split, label, count(*) AS n_docs,
        count(DISTINCT text) AS n_distinct_texts
 FROM allx GROUP BY corpus, split, label
 """
+
+NB_TOP_ERRORS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY margin DESC, doc_id) AS INTEGER) AS rank, doc_id, label, prediction, margin
+FROM (SELECT doc_id, label, prediction, abs(score_pos - score_neg) AS margin
+      FROM (""" + NB_PRIOR_PREDICTIONS_SQL + """) WHERE prediction <> label)
+ORDER BY margin DESC, doc_id LIMIT 20
+"""

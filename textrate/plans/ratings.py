@@ -151,6 +151,11 @@ def approx_median_rating_by_city(spark: SparkSession, data_dir: str) -> DataFram
     return R.median_rating_by_city(_ratings(spark, data_dir), _readers(spark, data_dir))
 
 
+def monthly_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explicit and implicit ratings per UTC month: the batch view of the daily stream."""
+    return R.monthly_rating_counts(_ratings(spark, data_dir))
+
+
 # ---------------------------------------------------------------- the ratings job
 
 REPORTS = ("kind", "histogram", "city_avg", "top_city", "author_count", "user_count")
@@ -378,3 +383,9 @@ SELECT 'author_count', author, CAST(count(*) AS DOUBLE) FROM r JOIN b USING (isb
 UNION ALL
 SELECT 'user_count', user_id, CAST(count(*) AS DOUBLE) FROM r WHERE rating <> 0 GROUP BY user_id
 """
+
+MONTHLY_RATING_COUNTS_SQL = _RATING_VIEWS + """
+SELECT CAST(date_trunc('month', CAST(timezone('UTC', rated_at) AS DATE)) AS DATE) AS month,
+       count(*) FILTER (WHERE rating <> 0) AS n_explicit, count(*) FILTER (WHERE rating = 0) AS n_implicit
+FROM r WHERE rated_at IS NOT NULL GROUP BY 1
+"""
