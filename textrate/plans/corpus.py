@@ -8,7 +8,6 @@ file under ``pos/`` or ``neg/``.
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 

@@ -12,7 +12,7 @@ RATINGS_SCHEMA = "user_id string, isbn string, rating string, rated_at timestamp
 REVIEW_LINES_SCHEMA = "file_path string, line_no bigint, text string"
 
 
-def parquet_stream(spark: SparkSession, source_dir: str, schema: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+def parquet_stream(spark: SparkSession, source_dir: str, schema: str, max_files_per_trigger: int | None = 1000) -> DataFrame:
     """An append-only stream of the rows of Parquet files arriving in ``source_dir``."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:

@@ -19,7 +19,7 @@ from textrate.streaming.common import (
 
 
 def ingest_ratings(spark: SparkSession, source_dir: str, clean_dir: str, quarantine_dir: str,
-                   checkpoint_dir: str, available_now: bool = True, max_files_per_trigger: int | None = 1):
+                   checkpoint_dir: str, available_now: bool = True, max_files_per_trigger: int | None = 1000):
     """Split arriving rating rows into a clean table and a quarantine table.
 
     Usable rows (rating text, trimmed, a decimal integer) go to ``clean_dir``
@@ -49,7 +49,7 @@ def _usable_stream(spark: SparkSession, source_dir: str, max_files_per_trigger)
 
 
 def rating_histogram_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                            available_now: bool = True, max_files_per_trigger: int | None = 1):
+                            available_now: bool = True, max_files_per_trigger: int | None = 1000):
     """Counts per rating value; each batch writes the complete result table as a new snapshot."""
     counts = _usable_stream(spark, source_dir, max_files_per_trigger).groupBy("rating").agg(
         F.count(F.lit(1)).alias("n"))
@@ -62,7 +62,7 @@ def read_rating_histogram(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def user_counts_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                       available_now: bool = True, max_files_per_trigger: int | None = 1):
+                       available_now: bool = True, max_files_per_trigger: int | None = 1000):
     """Explicit rating counts per reader key; each batch appends the keys it changed."""
     counts = (_usable_stream(spark, source_dir, max_files_per_trigger)
               .where(is_explicit("rating")).groupBy("user_id").agg(F.count(F.lit(1)).alias("n")))
@@ -75,7 +75,7 @@ def read_user_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def city_counts_stream(spark: SparkSession, source_dir: str, readers: DataFrame, out_dir: str,
-                       checkpoint_dir: str, available_now: bool = True, max_files_per_trigger: int | None = 1):
+                       checkpoint_dir: str, available_now: bool = True, max_files_per_trigger: int | None = 1000):
     """All-rating counts per reader city: each arriving rating joins the static readers table."""
     joined = _usable_stream(spark, source_dir, max_files_per_trigger).join(known_reader_cities(readers), "user_id")
     counts = joined.groupBy("city").agg(F.count(F.lit(1)).alias("n"))
@@ -89,7 +89,7 @@ def read_city_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def daily_counts_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
                         lateness: str | None = None, available_now: bool = True,
-                        max_files_per_trigger: int | None = 1):
+                        max_files_per_trigger: int | None = 1000):
     """Explicit and implicit counts per UTC day of ``rated_at``, late rows included.
 
     The state is one row per calendar day, so by default no row is ever

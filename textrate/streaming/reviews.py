@@ -11,7 +11,7 @@ from textrate.streaming.common import REVIEW_LINES_SCHEMA, foreach_batch_sink, p
 
 
 def ingest_review_lines(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                        available_now: bool = True, max_files_per_trigger: int | None = 1):
+                        available_now: bool = True, max_files_per_trigger: int | None = 1000):
     """Append every arriving classed line to a document table ``doc_id, split, label, text``.
 
     Lines outside the four class folders are skipped.  The file sink records
@@ -24,7 +24,7 @@ def ingest_review_lines(spark: SparkSession, source_dir: str, out_dir: str, chec
 
 
 def score_review_stream(spark: SparkSession, model: B.TrainedModel, source_dir: str, out_dir: str,
-                        checkpoint_dir: str, available_now: bool = True, max_files_per_trigger: int | None = 1):
+                        checkpoint_dir: str, available_now: bool = True, max_files_per_trigger: int | None = 1000):
     """Classify arriving test-split lines with a model trained before the stream starts.
 
     The model's term table is materialised once; every micro-batch of test
