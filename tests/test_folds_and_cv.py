@@ -20,7 +20,7 @@ def _docs(spark, sizes):
 @pytest.mark.parametrize("n,expected", [(1, [0, 0, 1]), (2, [0, 1, 1]), (3, [1, 1, 1]), (4, [1, 1, 2]),
                                         (5, [1, 2, 2]), (1000, [333, 333, 334])])
 def test_fold_sizes(spark, n, expected):
-    folds = E.stratified_folds(_docs(spark, {1: n}), k=3, seed=7, bucket_bits=3)
+    folds = E.stratified_folds(_docs(spark, {1: n}), k=3, seed=7, bucket_digits=1)
     sizes = Counter(r["fold"] for r in folds.collect())
     assert [sizes.get(j, 0) for j in range(3)] == expected
 
@@ -28,7 +28,7 @@ def test_fold_sizes(spark, n, expected):
 @settings(max_examples=8, deadline=None)
 @given(n_pos=st.integers(0, 40), n_neg=st.integers(0, 40), k=st.integers(2, 5), seed=st.integers(0, 10**6))
 def test_folds_partition_each_class(spark, n_pos, n_neg, k, seed):
-    folds = E.stratified_folds(_docs(spark, {1: n_pos, 0: n_neg}), k=k, seed=seed, bucket_bits=2).collect()
+    folds = E.stratified_folds(_docs(spark, {1: n_pos, 0: n_neg}), k=k, seed=seed, bucket_digits=1).collect()
     assert len(folds) == n_pos + n_neg
     for label, n in ((1, n_pos), (0, n_neg)):
         sizes = Counter(r["fold"] for r in folds if r["label"] == label)

@@ -39,6 +39,11 @@ PAIRS = {
     "ratings_reports": (ratings.ratings_reports, ratings.RATINGS_REPORTS_SQL),
     "monthly_rating_counts": (ratings.monthly_rating_counts, ratings.MONTHLY_RATING_COUNTS_SQL),
     "nb_top_errors": (corpus.nb_top_errors, corpus.NB_TOP_ERRORS_SQL),
+    "stratified_folds": (corpus.stratified_folds, corpus.STRATIFIED_FOLDS_SQL),
+    "cv_fold_splits": (corpus.cv_fold_splits, corpus.CV_FOLD_SPLITS_SQL),
+    "nb_cv_report": (corpus.nb_cv_report, corpus.NB_CV_REPORT_SQL),
+    "nb_cv_mean_accuracy": (corpus.nb_cv_mean_accuracy, corpus.NB_CV_MEAN_ACCURACY_SQL),
+    "score_review_files": (corpus.score_review_files, corpus.SCORE_REVIEW_FILES_SQL),
     "load_review_lines": (corpus.load_review_lines, corpus.LOAD_REVIEW_LINES_SQL),
     "load_review_files": (corpus.load_review_files, corpus.LOAD_REVIEW_FILES_SQL),
     "tokenize_whitespace": (corpus.tokenize_whitespace, corpus.TOKENIZE_WHITESPACE_SQL),

@@ -56,21 +56,22 @@ def class_metrics(predictions: DataFrame) -> DataFrame:
     return out.withColumn("f1", f1).select("label", "tp", "fp", "fn", "precision", "recall", "f1")
 
 
-def stratified_folds(docs: DataFrame, k: int = 3, seed: int = 42, bucket_bits: int = 12) -> DataFrame:
+def stratified_folds(docs: DataFrame, k: int = 3, seed: int = 42, bucket_digits: int = 3) -> DataFrame:
     """Add ``fold`` (0..k-1) to each document, stratified by ``label``.
 
-    Each class is put in a random order fixed by ``seed`` (a 64-bit hash of the
-    seed and ``doc_id``, ties by ``doc_id``) and cut at ``floor(j * n / k)``, so
-    fold sizes differ by at most one and the larger folds come last.
+    Each class is put in a random order fixed by ``seed``: ascending
+    ``md5(seed:doc_id)`` as hex text, ties by ``doc_id``, an order any SQL
+    engine can reproduce.  The class is cut at ``floor(j * n / k)``, so fold
+    sizes differ by at most one and the larger folds come last.
 
-    The position of a document within its class is computed without a window
-    over the whole class: the hash's top ``bucket_bits`` bits split each class
-    into ordered buckets, positions are numbered within each bucket, and each
-    bucket's offset comes from a table of bucket sizes (at most
-    ``classes * 2**bucket_bits`` rows, broadcast).
+    A document's position within its class is computed without a window over
+    the whole class: the first ``bucket_digits`` hex digits of the hash split
+    each class into ordered buckets, positions are numbered within each
+    bucket, and each bucket's offset comes from a table of bucket sizes (at
+    most ``classes * 16**bucket_digits`` rows, broadcast).
     """
-    h = F.xxhash64(F.lit(str(seed)), F.col("doc_id"))
-    keyed = docs.withColumn("_h", h).withColumn("_b", F.shiftright(F.col("_h"), 64 - bucket_bits))
+    h = F.md5(F.concat(F.lit(f"{seed}:"), F.col("doc_id")))
+    keyed = docs.withColumn("_h", h).withColumn("_b", F.substring(F.col("_h"), 1, bucket_digits))
     sizes = keyed.groupBy("label", "_b").agg(F.count(F.lit(1)).alias("_bn"))
     earlier = Window.partitionBy("label").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     sizes = (

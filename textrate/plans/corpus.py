@@ -610,3 +610,92 @@ FROM (SELECT doc_id, label, prediction, abs(score_pos - score_neg) AS margin
       FROM (""" + NB_PRIOR_PREDICTIONS_SQL + """) WHERE prediction <> label)
 ORDER BY margin DESC, doc_id LIMIT 20
 """
+
+_FOLDS = """
+, folds AS (
+    SELECT doc_id, label,
+           CAST((3 * row_number() OVER (PARTITION BY label ORDER BY md5('42:' || doc_id), doc_id) - 1)
+                // count(*) OVER (PARTITION BY label) AS INTEGER) AS fold
+    FROM f
+)
+"""
+
+STRATIFIED_FOLDS_SQL = _CORPUS_VIEWS + _FOLDS + "SELECT doc_id, label, fold FROM folds"
+
+CV_FOLD_SPLITS_SQL = _CORPUS_VIEWS + _FOLDS + """
+SELECT doc_id, CAST(i.iteration AS INTEGER) AS iteration, label,
+       CASE WHEN fold = i.iteration - 1 THEN 'test' ELSE 'train' END AS role
+FROM folds CROSS JOIN (VALUES (1), (2), (3)) i(iteration)
+"""
+
+NB_CV_REPORT_SQL = (_CORPUS_VIEWS + _FOLDS + r"""
+, fa AS (
+    SELECT doc_id,
+           list_transform(list_filter(regexp_extract_all(text, '[a-zA-Z]+'),
+                                      lambda t: length(t) >= 3 AND NOT list_contains(@BASE@, t)),
+                          lambda t: lower(t)) AS tokens
+    FROM f
+),
+occ AS (SELECT fo.doc_id, fo.label, fo.fold, unnest(fa.tokens) AS term FROM fa JOIN folds fo USING (doc_id)),
+it AS (SELECT * FROM (VALUES (1), (2), (3)) t(iteration)),
+tc AS (SELECT it.iteration, o.label, o.term, count(*) AS n FROM occ o JOIN it ON o.fold <> it.iteration - 1
+       GROUP BY it.iteration, o.label, o.term),
+v AS (SELECT iteration, count(DISTINCT term) AS v FROM tc GROUP BY iteration),
+nt AS (SELECT iteration, label, sum(n) AS n_tokens FROM tc GROUP BY iteration, label),
+den AS (
+    SELECT it.iteration, l.label, coalesce(nt.n_tokens, 0) + v.v + 1 AS denom
+    FROM it CROSS JOIN (VALUES (0), (1)) l(label) JOIN v USING (iteration) LEFT JOIN nt USING (iteration, label)
+),
+sc AS (
+    SELECT o.doc_id,
+           sum(CASE WHEN d.label = 1 THEN ln((coalesce(tc.n, 0) + 1) / d.denom) END) AS s1,
+           sum(CASE WHEN d.label = 0 THEN ln((coalesce(tc.n, 0) + 1) / d.denom) END) AS s0
+    FROM occ o JOIN den d ON d.iteration = o.fold + 1
+    LEFT JOIN tc ON tc.iteration = o.fold + 1 AND tc.label = d.label AND tc.term = o.term
+    GROUP BY o.doc_id
+),
+pred AS (
+    SELECT fo.fold + 1 AS iteration, fo.label,
+           CASE WHEN abs(coalesce(s1, 0) - coalesce(s0, 0))
+                     <= 1e-9 * greatest(abs(coalesce(s1, 0)), abs(coalesce(s0, 0))) THEN NULL
+                WHEN coalesce(s1, 0) > coalesce(s0, 0) THEN 1 ELSE 0 END AS prediction
+    FROM folds fo LEFT JOIN sc USING (doc_id)
+),
+report AS (
+    SELECT CAST(iteration AS INTEGER) AS iteration,
+           count(*) FILTER (WHERE label = 1) AS n_pos_test,
+           (SELECT count(*) FROM folds WHERE label = 1) - count(*) FILTER (WHERE label = 1) AS n_pos_train,
+           count(*) FILTER (WHERE label = 1 AND prediction = 1) AS n_pos_correct,
+           count(*) FILTER (WHERE label = 0) AS n_neg_test,
+           (SELECT count(*) FROM folds WHERE label = 0) - count(*) FILTER (WHERE label = 0) AS n_neg_train,
+           count(*) FILTER (WHERE label = 0 AND prediction = 0) AS n_neg_correct,
+           round(100.0 * count(*) FILTER (WHERE prediction = label) / count(*), 1) AS accuracy_pct
+    FROM pred GROUP BY iteration
+)
+""").replace("@BASE@", _sql_words(T.BASE_STOP_WORDS)) + "SELECT * FROM report"
+
+NB_CV_MEAN_ACCURACY_SQL = NB_CV_REPORT_SQL.replace(
+    "SELECT * FROM report", "SELECT round(avg(accuracy_pct), 1) AS mean_accuracy_pct FROM report")
+
+SCORE_REVIEW_FILES_SQL = (_CORPUS_VIEWS + _MODEL + r"""
+, ftok AS (
+    SELECT doc_id, unnest(list_filter(
+               list_transform(regexp_extract_all(text, '[^ \t\n\v\f\r]+'),
+                              lambda t: regexp_replace(t, '[[:punct:]]', '', 'g')),
+               lambda t: t <> '' AND NOT list_contains(@EXTENDED@, t))) AS term
+    FROM f
+),
+sc AS (
+    SELECT t.doc_id,
+           sum(CASE WHEN l.label = 1 THEN l.log_prob END) AS s1,
+           sum(CASE WHEN l.label = 0 THEN l.log_prob END) AS s0
+    FROM ftok t JOIN lik l USING (term) GROUP BY t.doc_id
+), scored AS (
+    SELECT f.doc_id, f.label,
+           ln((SELECT prior FROM cls WHERE label = 1)) + coalesce(sc.s1, 0) AS score_pos,
+           ln((SELECT prior FROM cls WHERE label = 0)) + coalesce(sc.s0, 0) AS score_neg
+    FROM f LEFT JOIN sc USING (doc_id)
+)
+SELECT doc_id, label, score_pos, score_neg, CASE WHEN score_pos > score_neg THEN 1 ELSE 0 END AS prediction
+FROM scored
+""").replace("@EXTENDED@", _sql_words(T.EXTENDED_STOP_WORDS))
