@@ -44,6 +44,9 @@ PAIRS = {
     "nb_cv_report": (corpus.nb_cv_report, corpus.NB_CV_REPORT_SQL),
     "nb_cv_mean_accuracy": (corpus.nb_cv_mean_accuracy, corpus.NB_CV_MEAN_ACCURACY_SQL),
     "score_review_files": (corpus.score_review_files, corpus.SCORE_REVIEW_FILES_SQL),
+    "approx_top_terms": (corpus.approx_top_terms, corpus.TOP_TRAINING_TERMS_SQL),
+    "nb_class_metrics": (corpus.nb_class_metrics, corpus.NB_CLASS_METRICS_SQL),
+    "nb_variant_comparison": (corpus.nb_variant_comparison, corpus.NB_VARIANT_COMPARISON_SQL),
     "load_review_lines": (corpus.load_review_lines, corpus.LOAD_REVIEW_LINES_SQL),
     "load_review_files": (corpus.load_review_files, corpus.LOAD_REVIEW_FILES_SQL),
     "tokenize_whitespace": (corpus.tokenize_whitespace, corpus.TOKENIZE_WHITESPACE_SQL),

@@ -699,3 +699,42 @@ sc AS (
 SELECT doc_id, label, score_pos, score_neg, CASE WHEN score_pos > score_neg THEN 1 ELSE 0 END AS prediction
 FROM scored
 """).replace("@EXTENDED@", _sql_words(T.EXTENDED_STOP_WORDS))
+
+TOP_TRAINING_TERMS_SQL = _CORPUS_VIEWS + """
+SELECT CAST(row_number() OVER (ORDER BY n DESC, term) AS INTEGER) AS rank, term, n AS est_n
+FROM (SELECT term, count(*) AS n FROM cl_occ WHERE split = 'train' GROUP BY term)
+ORDER BY n DESC, term LIMIT 20
+"""
+
+NB_CLASS_METRICS_SQL = """
+WITH p AS (""" + NB_PRIOR_PREDICTIONS_SQL + """),
+c AS (
+    SELECT l.label,
+           count(*) FILTER (WHERE p.label = l.label AND p.prediction = l.label) AS tp,
+           count(*) FILTER (WHERE p.label <> l.label AND p.prediction = l.label) AS fp,
+           count(*) FILTER (WHERE p.label = l.label AND p.prediction <> l.label) AS fn
+    FROM (VALUES (0), (1)) l(label) CROSS JOIN p GROUP BY l.label
+),
+m AS (
+    SELECT *, CASE WHEN tp + fp = 0 THEN NULL ELSE tp / (tp + fp) END AS precision,
+              CASE WHEN tp + fn = 0 THEN NULL ELSE tp / (tp + fn) END AS recall
+    FROM c
+)
+SELECT label, tp, fp, fn, precision, recall,
+       CASE WHEN precision + recall = 0 THEN NULL ELSE 2 * precision * recall / (precision + recall) END AS f1
+FROM m
+"""
+
+
+def _accuracy_sql(model: str, predictions_sql: str) -> str:
+    return (f"SELECT '{model}' AS model, count(*) AS n_test, "
+            "count(*) FILTER (WHERE prediction = label) AS n_correct, "
+            "round(count(*) FILTER (WHERE prediction = label) / count(*), 4) AS accuracy "
+            f"FROM ({predictions_sql})")
+
+
+NB_VARIANT_COMPARISON_SQL = " UNION ALL ".join([
+    _accuracy_sql("prior", NB_PRIOR_PREDICTIONS_SQL),
+    _accuracy_sql("no_prior", NB_NO_PRIOR_PREDICTIONS_SQL),
+    _accuracy_sql("counts", COUNT_NB_PREDICTIONS_SQL),
+])
