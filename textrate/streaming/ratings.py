@@ -76,8 +76,14 @@ def read_user_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def city_counts_stream(spark: SparkSession, source_dir: str, readers: DataFrame, out_dir: str,
                        checkpoint_dir: str, available_now: bool = True, max_files_per_trigger: int | None = 1000):
-    """All-rating counts per reader city: each arriving rating joins the static readers table."""
-    joined = _usable_stream(spark, source_dir, max_files_per_trigger).join(known_reader_cities(readers), "user_id")
+    """All-rating counts per reader city: each arriving rating joins the static readers table.
+
+    The readers' cities are checkpointed once, hash-partitioned on ``user_id``,
+    so each micro-batch shuffles only its own rows to meet them instead of
+    re-reading and re-shuffling the whole readers table.
+    """
+    cities = known_reader_cities(readers).repartition("user_id").checkpoint()
+    joined = _usable_stream(spark, source_dir, max_files_per_trigger).join(cities, "user_id")
     counts = joined.groupBy("city").agg(F.count(F.lit(1)).alias("n"))
     sink = foreach_batch_sink(counts, lambda df, bid: write_batch(df, out_dir, bid), "update")
     return run(sink, checkpoint_dir, available_now)

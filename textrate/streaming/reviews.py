@@ -27,11 +27,13 @@ def score_review_stream(spark: SparkSession, model: B.TrainedModel, source_dir:
                         checkpoint_dir: str, available_now: bool = True, max_files_per_trigger: int | None = 1000):
     """Classify arriving test-split lines with a model trained before the stream starts.
 
-    The model's term table is materialised once; every micro-batch of test
-    documents is scored against it and appended under its batch id.
+    The model's term table is checkpointed once, hash-partitioned on the term,
+    so a micro-batch shuffles only its own tokens to meet it; every batch of
+    test documents is scored and appended under its batch id.
     Training and unclassed lines produce no rows.
     """
-    fixed = B.TrainedModel(model.stats, model.counts, model.terms.checkpoint(), model.tokenizer)
+    terms = model.terms.repartition("term").checkpoint()
+    fixed = B.TrainedModel(model.stats, model.counts, terms, model.tokenizer)
     docs = line_corpus(parquet_stream(spark, source_dir, REVIEW_LINES_SCHEMA, max_files_per_trigger))
     test_docs = docs.where(F.col("split") == "test")
 
