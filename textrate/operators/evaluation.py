@@ -39,16 +39,26 @@ def confusion_matrix(predictions: DataFrame) -> DataFrame:
 
 
 def class_metrics(predictions: DataFrame) -> DataFrame:
-    """Per class: ``tp, fp, fn, precision, recall, f1``; a ratio is null when its denominator is 0."""
-    cm = confusion_matrix(predictions)
+    """Per class: ``tp, fp, fn, precision, recall, f1``; a ratio is null when its denominator is 0.
+
+    The four confusion cells are counted in one pass; both class rows are
+    derived from that single row.
+    """
     c = F.col
-    per_class = []
-    for lab in (0, 1):
-        tp = F.sum(F.when((c("label") == lab) & (c("prediction") == lab), c("n")))
-        fp = F.sum(F.when((c("label") != lab) & (c("prediction") == lab), c("n")))
-        fn = F.sum(F.when((c("label") == lab) & (c("prediction") != lab), c("n")))
-        per_class.append(cm.agg(F.lit(lab).alias("label"), tp.alias("tp"), fp.alias("fp"), fn.alias("fn")))
-    out = per_class[0].unionByName(per_class[1])
+    cells = predictions.agg(*[
+        F.count_if((c("label") == a) & (c("prediction") == b)).alias(f"c{a}{b}") for a in (0, 1) for b in (0, 1)
+    ])
+    other = {0: 1, 1: 0}
+    per_class = F.explode(F.array(*[
+        F.struct(
+            F.lit(lab).alias("label"),
+            c(f"c{lab}{lab}").alias("tp"),
+            c(f"c{other[lab]}{lab}").alias("fp"),
+            c(f"c{lab}{other[lab]}").alias("fn"),
+        )
+        for lab in (0, 1)
+    ])).alias("x")
+    out = cells.select(per_class).select("x.label", "x.tp", "x.fp", "x.fn")
     precision = F.try_divide(c("tp").cast("double"), c("tp") + c("fp"))
     recall = F.try_divide(c("tp").cast("double"), c("tp") + c("fn"))
     out = out.withColumn("precision", precision).withColumn("recall", recall)
