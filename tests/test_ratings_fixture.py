@@ -5,6 +5,7 @@ between countries or implicit-only.  All names and values are made up."""
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from textrate.operators import ratings as R
 from textrate.sources import delimited
@@ -133,3 +134,13 @@ def test_header_is_skipped_once_not_by_content(spark, tmp_path):
     raw = delimited.read_ratings_dump(spark, path)
     assert raw.count() == 2
     assert usable_ratings(raw).count() == 1
+
+
+def test_load_writes_clean_and_quarantine_tables(spark, dumps, tmp_path):
+    from textrate.sources.tables import write_ratings_load
+
+    raw = dumps["raw"].withColumn("rated_at", F.lit(None).cast("timestamp"))
+    clean, quarantine = write_ratings_load(raw, str(tmp_path / "load"))
+    assert clean.count() == 12 and quarantine.count() == 2
+    assert sorted(r["reason"] for r in quarantine.collect()) == ["missing", "not_integer"]
+    assert os.path.isdir(tmp_path / "load" / "status=quarantine")

@@ -20,8 +20,8 @@ from textrate.sources.tables import (
     read_ratings_table,
     read_readers_table,
     reader_cities,
-    rejected_ratings,
     usable_ratings,
+    write_ratings_load,
 )
 
 
@@ -39,15 +39,21 @@ def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- loads
 
+def run_ratings_load(spark: SparkSession, ratings_path: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Read the ratings with a fixed schema and write the clean and quarantine tables in one pass."""
+    return write_ratings_load(read_ratings_table(spark, ratings_path), out_dir)
+
+
 def load_book_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Usable ratings, typed: ``user_id, isbn, rating int, rated_at``."""
-    return _ratings(spark, data_dir).select("user_id", "isbn", "rating", "rated_at")
+    """Usable ratings, typed: ``user_id, isbn, rating int, rated_at``; unusable rows go to the quarantine table."""
+    clean, _ = run_ratings_load(spark, table_path(data_dir, "book_ratings"), new_output_dir(spark, "ratings-load"))
+    return clean
 
 
 def quarantine_bad_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows the ratings load rejects, as given, with ``reason``."""
-    raw = read_ratings_table(spark, table_path(data_dir, "book_ratings"))
-    return rejected_ratings(raw).select("user_id", "isbn", "rating", "rated_at", "reason")
+    """The rows the ratings load rejects, as given, with ``reason``, read back from the quarantine table."""
+    _, quarantine = run_ratings_load(spark, table_path(data_dir, "book_ratings"), new_output_dir(spark, "ratings-load"))
+    return quarantine
 
 
 def load_readers(spark: SparkSession, data_dir: str) -> DataFrame:

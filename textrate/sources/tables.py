@@ -80,3 +80,31 @@ def known_reader_cities(readers: DataFrame) -> DataFrame:
 def catalog_books(catalog: DataFrame) -> DataFrame:
     """``isbn, title, author`` exactly as stored."""
     return catalog.select("isbn", "title", "author")
+
+
+def write_ratings_load(raw: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Load ratings in one pass: usable rows to ``status=clean``, the rest to ``status=quarantine``.
+
+    Both tables are written together (one scan of the input, one write,
+    partitioned by status), then read back: ``(clean, quarantine)`` where
+    clean is ``user_id, isbn, rating int, rated_at`` and quarantine keeps the
+    rows as given plus ``reason``.
+    """
+    spark = raw.sparkSession
+    reason = (
+        F.when(F.col("user_id").isNull() | F.col("isbn").isNull(), F.lit("missing_key"))
+        .otherwise(rejection_reason("rating"))
+    )
+    tagged = raw.select(
+        "user_id", "isbn", F.col("rating").alias("rating_text"), parsed_rating("rating").alias("rating"),
+        "rated_at", reason.alias("reason"),
+    ).withColumn("status", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine")))
+    tagged.write.mode("overwrite").partitionBy("status").parquet(out_dir)
+    schema = ("user_id string, isbn string, rating_text string, rating int, rated_at timestamp, "
+              "reason string, status string")
+    written = spark.read.schema(schema).parquet(out_dir)
+    # Reading by status prunes to one partition folder; an empty side reads as no rows.
+    clean = written.where(F.col("status") == "clean").select("user_id", "isbn", "rating", "rated_at")
+    quarantine = written.where(F.col("status") == "quarantine").select(
+        "user_id", "isbn", F.col("rating_text").alias("rating"), "rated_at", "reason")
+    return clean, quarantine
