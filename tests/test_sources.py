@@ -18,6 +18,7 @@ def test_line_positions_survive_split_reads(spark, tmp_path):
     root = str(tmp_path)
     big = [f"line {i} " + "x" * (i % 50) for i in range(3000)]
     big[10] = ""  # an empty line is a document too
+    big[11] = "carriage\rreturn inside a line"  # only a line feed ends a line
     _write(root, "reviews/train/pos/big.txt", ("\n".join(big) + "\n").encode())
     _write(root, "reviews/test/neg/small.txt", "neg one\nneg two\n".encode())
     _write(root, "reviews/train/unsup/skip.txt", "unclassed\n".encode())

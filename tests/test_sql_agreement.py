@@ -38,6 +38,7 @@ PAIRS = {
     "approx_median_rating_by_city": (ratings.approx_median_rating_by_city, ratings.LOWER_MEDIAN_RATING_BY_CITY_SQL),
     "ratings_reports": (ratings.ratings_reports, ratings.RATINGS_REPORTS_SQL),
     "monthly_rating_counts": (ratings.monthly_rating_counts, ratings.MONTHLY_RATING_COUNTS_SQL),
+    "monthly_author_trend": (ratings.monthly_author_trend, ratings.MONTHLY_AUTHOR_TREND_SQL),
     "nb_top_errors": (corpus.nb_top_errors, corpus.NB_TOP_ERRORS_SQL),
     "stratified_folds": (corpus.stratified_folds, corpus.STRATIFIED_FOLDS_SQL),
     "cv_fold_splits": (corpus.cv_fold_splits, corpus.CV_FOLD_SPLITS_SQL),

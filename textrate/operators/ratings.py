@@ -255,3 +255,20 @@ def monthly_rating_counts(ratings: DataFrame) -> DataFrame:
     return dated.groupBy(F.trunc(day, "month").alias("month")).agg(
         F.count_if(_explicit()).alias("n_explicit"), F.count_if(~_explicit()).alias("n_implicit")
     )
+
+
+def monthly_author_trend(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``author, month, n, avg_rating``: explicit ratings per author and UTC month of ``rated_at``.
+
+    Ratings are first collapsed per ``(isbn, month)``, so a popular book is a
+    handful of rows before it meets the catalog.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("rated_at") / 86400).cast("int"))
+    per_book = (
+        ratings.where(_explicit() & F.col("rated_at").isNotNull())
+        .groupBy("isbn", F.trunc(day, "month").alias("month"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
+    )
+    joined = per_book.join(_authors(catalog), "isbn")
+    return joined.groupBy("author", "month").agg(
+        F.sum("n").alias("n"), (F.sum("s").cast("double") / F.sum("n")).alias("avg_rating"))

@@ -162,6 +162,11 @@ def monthly_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.monthly_rating_counts(_ratings(spark, data_dir))
 
 
+def monthly_author_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explicit ratings and their mean per author and UTC month: who gains or loses readers over the year."""
+    return R.monthly_author_trend(_ratings(spark, data_dir), _catalog(spark, data_dir))
+
+
 # ---------------------------------------------------------------- the ratings job
 
 REPORTS = ("kind", "histogram", "city_avg", "top_city", "author_count", "user_count")
@@ -395,3 +400,9 @@ SELECT CAST(date_trunc('month', CAST(timezone('UTC', rated_at) AS DATE)) AS DATE
        count(*) FILTER (WHERE rating <> 0) AS n_explicit, count(*) FILTER (WHERE rating = 0) AS n_implicit
 FROM r WHERE rated_at IS NOT NULL GROUP BY 1
 """
+
+MONTHLY_AUTHOR_TREND_SQL = _RATING_VIEWS + """
+SELECT author, CAST(date_trunc('month', CAST(timezone('UTC', rated_at) AS DATE)) AS DATE) AS month,
+       count(*) AS n, avg(rating) AS avg_rating
+FROM r JOIN b USING (isbn) WHERE rating <> 0 AND rated_at IS NOT NULL GROUP BY 1, 2
+"""
