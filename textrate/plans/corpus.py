@@ -28,6 +28,7 @@ def lines(spark: SparkSession, data_dir: str, split: str | None = None) -> DataF
 
 
 def files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """File-corpus documents: one per ``.txt`` file under ``pos/`` or ``neg/``."""
     return file_corpus(spark.read.parquet(table_path(data_dir, "review_files")))
 
 
@@ -38,30 +39,37 @@ def _split(docs: DataFrame, split: str) -> DataFrame:
 # ---------------------------------------------------------------- corpora and tokens
 
 def load_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line-corpus documents ``doc_id, split, label, text``."""
     return lines(spark, data_dir)
 
 
 def load_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """File-corpus documents ``doc_id, label, text``, empty files included."""
     return files(spark, data_dir)
 
 
 def tokenize_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whitespace tokens of each line-corpus review, case and punctuation kept."""
     return TX.with_tokens(lines(spark, data_dir), "whitespace")
 
 
 def tokenize_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean tokens of each line-corpus review (punctuation deleted, extended stop words dropped)."""
     return TX.with_tokens(lines(spark, data_dir), "clean")
 
 
 def tokenize_alpha(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lower-cased letter words of three or more letters of each file-corpus review, stop words removed."""
     return TX.with_tokens(files(spark, data_dir), "alpha")
 
 
 def remove_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whitespace tokens of each line-corpus review minus exact stop words."""
     return TX.whitespace_tokens_without_stop_words(lines(spark, data_dir))
 
 
 def corpus_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents, empty documents, tokens and distinct texts per corpus, split and class."""
     line_docs = lines(spark, data_dir).select(F.lit("lines").alias("corpus"), "split", "label", "text")
     file_docs = files(spark, data_dir).select(F.lit("files").alias("corpus"), F.lit("all").alias("split"), "label", "text")
     return TX.corpus_profile(line_docs.unionByName(file_docs), ("corpus", "split", "label"))
@@ -74,19 +82,23 @@ def _train_clean_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def doc_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bag of clean words per line-corpus document."""
     occ = TX.token_occurrences(lines(spark, data_dir), "clean", ("doc_id",))
     return TX.term_frequencies(occ, ("doc_id",))
 
 
 def training_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct clean training tokens with their occurrences; its size is V."""
     return FT.training_vocabulary(_train_clean_occurrences(spark, data_dir))
 
 
 def vocabulary_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense ids 0..V-1 for the training vocabulary in byte order."""
     return FT.vocabulary_index(FT.training_vocabulary(_train_clean_occurrences(spark, data_dir)))
 
 
 def count_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sparse count vectors of every line-corpus document over the vocabulary ids."""
     docs = lines(spark, data_dir)
     index = FT.vocabulary_index(FT.training_vocabulary(_train_clean_occurrences(spark, data_dir)))
     occ = TX.token_occurrences(docs, "clean", ("doc_id", "label"))
@@ -94,6 +106,7 @@ def count_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hashed_term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whitespace-token counts hashed into sparse vectors of 2^20 buckets."""
     return FT.hashed_term_frequencies(lines(spark, data_dir))
 
 
@@ -103,21 +116,25 @@ def _train_idf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def idf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """IDF of each whitespace token, fitted on the training split."""
     return _train_idf(spark, data_dir)
 
 
 def idf_by_class_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """IDF fitted separately for each (split, class) group."""
     docs = lines(spark, data_dir)
     occ = TX.token_occurrences(docs, "whitespace", ("doc_id", "split", "label"))
     return FT.idf_weights(occ, docs, by=("split", "label"))
 
 
 def tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """TF-IDF of each document's whitespace tokens seen in training."""
     docs = lines(spark, data_dir)
     return FT.tf_idf(TX.token_occurrences(docs, "whitespace", ("doc_id",)), _train_idf(spark, data_dir))
 
 
 def tfidf_top_terms_per_doc(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The k heaviest TF-IDF terms of each test document."""
     test_occ = TX.token_occurrences(lines(spark, data_dir, "test"), "whitespace", ("doc_id",))
     return FT.top_tfidf_terms(FT.tf_idf(test_occ, _train_idf(spark, data_dir)), k)
 
@@ -125,10 +142,12 @@ def tfidf_top_terms_per_doc(spark: SparkSession, data_dir: str, k: int = 5) -> D
 # ---------------------------------------------------------------- hand-built model
 
 def class_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of each clean token per class of the training split."""
     return B.class_term_counts(_train_clean_occurrences(spark, data_dir))
 
 
 def top_terms_by_class(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The k most frequent clean training tokens of each class."""
     counts = B.class_term_counts(_train_clean_occurrences(spark, data_dir))
     ranked = top_k_per_group(counts, ["label"], [F.desc("n"), F.asc("term")], k)
     return ranked.select("label", "rank", "term", "n")
@@ -139,11 +158,13 @@ def _model(spark: SparkSession, data_dir: str, tokenizer: str = "clean") -> B.Tr
 
 
 def class_token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens per class, V and the smoothing denominator ``N_c + V + 1``."""
     model = _model(spark, data_dir)
     return B.class_table(spark, model.stats).select("label", "n_tokens", "vocab_size", "denom")
 
 
 def class_priors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unsmoothed share of training documents per class."""
     train = lines(spark, data_dir, "train")
     counts = train.groupBy("label").agg(F.count(F.lit(1)).alias("n_docs"))
     total = train.count()
@@ -152,10 +173,12 @@ def class_priors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nb_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smoothed term probabilities for every class and vocabulary term."""
     return B.likelihoods_long(_model(spark, data_dir).terms)
 
 
 def discriminative_terms(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The k vocabulary terms that most favour each class."""
     terms = _model(spark, data_dir).terms
     ratios = terms.select(
         "term",
@@ -169,46 +192,56 @@ def discriminative_terms(spark: SparkSession, data_dir: str, k: int = 20) -> Dat
 
 
 def nb_prior_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-split scores and predictions of the hand-built model with priors."""
     model = B.train(lines(spark, data_dir, "train"), "clean")
     return B.predict_with_prior(model, lines(spark, data_dir, "test"))
 
 
 def nb_no_prior_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-split scores and predictions of the no-prior model that counts unknown words."""
     model = B.train(lines(spark, data_dir, "train"), "alpha")
     return B.predict_without_prior(model, lines(spark, data_dir, "test"))
 
 
 def test_token_log_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per test document, class and token: count and log probability under the no-prior model."""
     model = B.train(lines(spark, data_dir, "train"), "alpha")
     return B.unknown_token_log_likelihoods(model, lines(spark, data_dir, "test"))
 
 
 def count_nb_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-split predictions of add-one Naive Bayes on vocabulary count vectors."""
     return B.predict_count_model(lines(spark, data_dir, "train"), lines(spark, data_dir, "test"), "clean")
 
 
 def tfidf_nb_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-split predictions of TF-IDF multinomial Naive Bayes."""
     preds = B.predict_tfidf_model(lines(spark, data_dir, "train"), lines(spark, data_dir, "test"))
     return preds.select("doc_id", "label", "prediction")
 
 
 def tfidf_nb_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout accuracy of TF-IDF multinomial Naive Bayes."""
     return E.accuracy(B.predict_tfidf_model(lines(spark, data_dir, "train"), lines(spark, data_dir, "test")))
 
 
 def nb_prior_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout accuracy of the hand-built model with priors."""
     return E.accuracy(nb_prior_predictions(spark, data_dir))
 
 
 def nb_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion counts of the model with priors on the test split."""
     return E.confusion_matrix(nb_prior_predictions(spark, data_dir))
 
 
 def nb_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall and F1 per class of the model with priors."""
     return E.class_metrics(nb_prior_predictions(spark, data_dir))
 
 
 def nb_variant_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout accuracy of the three variants on the same test split."""
     variants = (
         ("prior", nb_prior_predictions(spark, data_dir)),
         ("no_prior", nb_no_prior_predictions(spark, data_dir)),
@@ -237,6 +270,7 @@ def nb_top_errors(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
 
 
 def score_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The file corpus scored by the model with priors trained on the line corpus."""
     model = B.train(lines(spark, data_dir, "train"), "clean")
     return B.predict_with_prior(model, files(spark, data_dir))
 
@@ -247,18 +281,22 @@ CV_SEED = 42
 
 
 def stratified_folds(spark: SparkSession, data_dir: str, k: int = 3, seed: int = CV_SEED) -> DataFrame:
+    """Seeded stratified fold of every file-corpus document."""
     return E.stratified_folds(files(spark, data_dir), k, seed).select("doc_id", "label", "fold")
 
 
 def cv_fold_splits(spark: SparkSession, data_dir: str, k: int = 3, seed: int = CV_SEED) -> DataFrame:
+    """Train and test roles of every document in every cross-validation iteration."""
     return E.fold_splits(E.stratified_folds(files(spark, data_dir), k, seed), k)
 
 
 def nb_cv_report(spark: SparkSession, data_dir: str, k: int = 3, seed: int = CV_SEED) -> DataFrame:
+    """Per-iteration counts and accuracy of no-prior Naive Bayes under stratified k-fold cross-validation."""
     return E.cv_report(E.stratified_folds(files(spark, data_dir), k, seed), k)
 
 
 def nb_cv_mean_accuracy(spark: SparkSession, data_dir: str, k: int = 3, seed: int = CV_SEED) -> DataFrame:
+    """Mean of the rounded per-iteration accuracies."""
     return E.cv_mean_accuracy(nb_cv_report(spark, data_dir, k, seed))
 
 
@@ -321,6 +359,7 @@ def nb_cv_report_from_files(spark: SparkSession, corpus_root: str, seed: int = C
 
 
 def nb_cv_mean_from_files(spark: SparkSession, corpus_root: str, seed: int = CV_SEED, k: int = 3) -> DataFrame:
+    """Mean cross-validated accuracy, reading the file corpus from files."""
     return E.cv_mean_accuracy(nb_cv_report_from_files(spark, corpus_root, seed, k))
 
 

@@ -67,6 +67,7 @@ def load_book_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explicit_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explicit ratings only (value not 0), repeats kept."""
     return R.explicit_ratings(_ratings(spark, data_dir))
 
 
@@ -78,82 +79,102 @@ def reader_city(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- joins and reports
 
 def ratings_with_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable rating with its reader's city; ratings by unknown readers drop out."""
     return R.ratings_with_city(_ratings(spark, data_dir), _readers(spark, data_dir))
 
 
 def ratings_with_author(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable rating with its book's author; ratings of unknown books drop out."""
     return R.ratings_with_author(_ratings(spark, data_dir), _catalog(spark, data_dir))
 
 
 def rating_kind_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: explicit and implicit usable ratings."""
     return R.rating_kind_counts(_ratings(spark, data_dir))
 
 
 def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable ratings per value, 0 included, in numeric order."""
     return R.rating_histogram(_ratings(spark, data_dir))
 
 
 def avg_rating_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean explicit rating per reader city; cities with only implicit ratings are absent."""
     return R.avg_rating_by_city(_ratings(spark, data_dir), _readers(spark, data_dir))
 
 
 def rating_count_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All usable ratings per reader city, implicit included."""
     return R.rating_count_by_city(_ratings(spark, data_dir), _readers(spark, data_dir))
 
 
 def rating_count_by_author(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explicit ratings per exact author string."""
     return R.rating_count_by_author(_ratings(spark, data_dir), _catalog(spark, data_dir))
 
 
 def rating_count_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explicit ratings per reader key, readers table not consulted."""
     return R.rating_count_by_user(_ratings(spark, data_dir))
 
 
 def top_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The city with the most ratings (implicit included), ties to the smallest name."""
     return R.top_city(_ratings(spark, data_dir), _readers(spark, data_dir))
 
 
 def top_cities(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k busiest cities, ranked."""
     return R.top_cities(_ratings(spark, data_dir), _readers(spark, data_dir), k)
 
 
 def city_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city: all, explicit and implicit ratings and the mean explicit rating."""
     return R.city_rating_summary(_ratings(spark, data_dir), _readers(spark, data_dir))
 
 
 def author_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per author: explicit ratings, their mean, distinct raters and distinct books."""
     return R.author_rating_summary(_ratings(spark, data_dir), _catalog(spark, data_dir))
 
 
 def user_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reader key: rating counts, mean explicit rating, distinct books and city."""
     return R.user_activity_profile(_ratings(spark, data_dir), _readers(spark, data_dir))
 
 
 def book_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rated isbn: rating counts, mean explicit rating and catalog title."""
     return R.book_rating_stats(_ratings(spark, data_dir), _catalog(spark, data_dir))
 
 
 def city_author_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explicit ratings per (city, author), joining both dimensions."""
     return R.city_author_counts(_ratings(spark, data_dir), _readers(spark, data_dir), _catalog(spark, data_dir))
 
 
 def unmatched_rating_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data quality: usable ratings whose reader or book key is unknown."""
     return R.unmatched_rating_keys(_ratings(spark, data_dir), _readers(spark, data_dir), _catalog(spark, data_dir))
 
 
 def repeated_rating_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reader and book pairs rated more than once, with how the values vary."""
     return R.repeated_rating_pairs(_ratings(spark, data_dir))
 
 
 def top_authors(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k authors with the most explicit ratings, ranked."""
     return R.top_authors(_ratings(spark, data_dir), _catalog(spark, data_dir), k)
 
 
 def approx_distinct_raters_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct raters per city."""
     return R.approx_distinct_raters_by_city(_ratings(spark, data_dir), _readers(spark, data_dir))
 
 
 def approx_median_rating_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median explicit rating per city from per-city value histograms."""
     return R.median_rating_by_city(_ratings(spark, data_dir), _readers(spark, data_dir))
 
 
