@@ -198,7 +198,8 @@ def run_ratings_reports(spark: SparkSession, ratings_path: str, readers_path: st
     """The ratings job: read the three inputs and write the six reports, each as its own table.
 
     ``source_format`` is ``"parquet"`` for the typed tables or ``"dump"`` for
-    the original delimited dumps.  Reports are written under ``output_dir`` as
+    the original delimited dumps.  ``output_dir`` must not exist yet (nothing
+    is overwritten).  Reports are written under ``output_dir`` as
     ``report=<name>`` folders with columns ``group_key string, value double``;
     the returned DataFrame reads all of them back as ``report, group_key, value``.
 
@@ -239,7 +240,7 @@ def run_ratings_reports(spark: SparkSession, ratings_path: str, readers_path: st
 
     out = output_dir.rstrip("/")
     for name, df in zip(REPORTS, (kind, histogram, city_avg, top, author_count, user_count)):
-        df.write.mode("overwrite").parquet(f"{out}/report={name}")
+        df.write.mode("errorifexists").parquet(f"{out}/report={name}")
     return spark.read.parquet(out).select(
         F.col("report").cast("string").alias("report"), "group_key", "value")
 

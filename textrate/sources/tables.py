@@ -86,7 +86,7 @@ def write_ratings_load(raw: DataFrame, out_dir: str) -> tuple[DataFrame, DataFra
     """Load ratings in one pass: usable rows to ``status=clean``, the rest to ``status=quarantine``.
 
     Both tables are written together (one scan of the input, one write,
-    partitioned by status), then read back: ``(clean, quarantine)`` where
+    partitioned by status) into ``out_dir``, which must not exist yet, then read back: ``(clean, quarantine)`` where
     clean is ``user_id, isbn, rating int, rated_at`` and quarantine keeps the
     rows as given plus ``reason``.
     """
@@ -99,7 +99,7 @@ def write_ratings_load(raw: DataFrame, out_dir: str) -> tuple[DataFrame, DataFra
         "user_id", "isbn", F.col("rating").alias("rating_text"), parsed_rating("rating").alias("rating"),
         "rated_at", reason.alias("reason"),
     ).withColumn("status", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine")))
-    tagged.write.mode("overwrite").partitionBy("status").parquet(out_dir)
+    tagged.write.mode("errorifexists").partitionBy("status").parquet(out_dir)
     schema = ("user_id string, isbn string, rating_text string, rating int, rated_at timestamp, "
               "reason string, status string")
     written = spark.read.schema(schema).parquet(out_dir)

@@ -21,7 +21,11 @@ def parquet_stream(spark: SparkSession, source_dir: str, schema: str, max_files_
 
 
 def write_batch(df: DataFrame, out_dir: str, batch_id: int) -> None:
-    """Write one micro-batch to its own folder, replacing any earlier attempt of it."""
+    """Write one micro-batch to its own ``batch_id=N`` folder.
+
+    The folder belongs to that batch alone: only an earlier, unrecorded attempt
+    of the same batch by this job can have written it, and that attempt is replaced.
+    """
     df.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/batch_id={batch_id}")
 
 
