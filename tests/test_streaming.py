@@ -53,3 +53,30 @@ def test_running_counts_match_batch_totals(spark, tmp_path):
     assert cities == [("lima", 2), ("oslo", 3)]
     days = sorted(tuple(r) for r in SR.read_daily_counts(spark, f"{base}/days").collect())
     assert days == [(dt.date(2026, 2, 10), 1, 0), (dt.date(2026, 3, 1), 2, 1)]
+
+
+def test_final_state_is_independent_of_batch_boundaries(spark, tmp_path):
+    import random
+
+    from textrate.operators import ratings as R
+    from textrate.sources.tables import usable_ratings
+
+    rng = random.Random(11)
+    values = ["0", "3", " 7 ", "10", "n/a", "", None, "7.5"]
+    # Made-up records spread over two months, delivered in a shuffled order.
+    rows = [(str(rng.randint(1, 9)), f"b{rng.randint(1, 5)}", rng.choice(values),
+             dt.datetime(2026, 1, 1) + dt.timedelta(hours=rng.randint(0, 24 * 60)))
+            for _ in range(300)]
+    batch = usable_ratings(spark.createDataFrame(rows, SCHEMA))
+    expected_hist = sorted(tuple(r) for r in R.rating_histogram(batch).collect())
+    expected_users = sorted(tuple(r) for r in R.rating_count_by_user(batch).collect())
+    for trial in range(2):
+        base = os.path.join(str(tmp_path), f"t{trial}")
+        landing = os.path.join(base, "landing")
+        cuts = sorted(rng.sample(range(1, len(rows)), 4))
+        for lo, hi in zip([0] + cuts, cuts + [len(rows)]):
+            _deliver(spark, rows[lo:hi], landing)
+            SR.rating_histogram_stream(spark, landing, f"{base}/hist", f"{base}/c1", max_files_per_trigger=1)
+            SR.user_counts_stream(spark, landing, f"{base}/users", f"{base}/c2", max_files_per_trigger=1)
+        assert sorted(tuple(r) for r in SR.read_rating_histogram(spark, f"{base}/hist").collect()) == expected_hist
+        assert sorted(tuple(r) for r in SR.read_user_counts(spark, f"{base}/users").collect()) == expected_users
