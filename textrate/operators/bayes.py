@@ -53,6 +53,8 @@ class ClassStats:
         return self.n_tokens.get(label, 0) + self.vocab_size + 1
 
     def prior(self, label: int) -> float:
+        if self.total_docs == 0:
+            raise ValueError("the training data holds no documents")
         return self.n_docs.get(label, 0) / self.total_docs
 
     def log_prior(self, label: int) -> float:
@@ -106,19 +108,23 @@ def _pivot_counts(counts: DataFrame) -> DataFrame:
 
 
 def likelihood_terms(counts: DataFrame, stats: ClassStats) -> DataFrame:
-    """Term table of the smoothed model: ``term, n1, n0, lp1, lp0`` with ``lp = ln((n + 1) / D_c)``."""
+    """Term table of the smoothed model: ``term, n1, n0, p1, p0, lp1, lp0`` with
+    ``p = (n + 1) / D_c`` and ``lp = ln p``."""
     t = _pivot_counts(counts)
-    return t.select(
+    probs = t.select(
         "term", "n1", "n0",
-        *[F.ln((F.col(f"n{c}") + 1) / F.lit(float(stats.denom(c)))).alias(f"lp{c}") for c in LABELS],
+        *[((F.col(f"n{c}") + 1) / F.lit(float(stats.denom(c)))).alias(f"p{c}") for c in LABELS],
     )
+    return probs.select("*", *[F.ln(F.col(f"p{c}")).alias(f"lp{c}") for c in LABELS])
 
 
 def likelihoods_long(terms: DataFrame) -> DataFrame:
     """``label, term, prob, log_prob`` for every class and vocabulary term."""
-    return terms.select(
-        "term", F.explode(F.array(*[F.struct(F.lit(c).alias("label"), F.col(f"lp{c}").alias("lp")) for c in LABELS])).alias("x")
-    ).select(F.col("x.label").alias("label"), "term", F.exp("x.lp").alias("prob"), F.col("x.lp").alias("log_prob"))
+    per_class = F.explode(F.array(*[
+        F.struct(F.lit(c).alias("label"), F.col(f"p{c}").alias("p"), F.col(f"lp{c}").alias("lp")) for c in LABELS
+    ])).alias("x")
+    return terms.select("term", per_class).select(
+        F.col("x.label").alias("label"), "term", F.col("x.p").alias("prob"), F.col("x.lp").alias("log_prob"))
 
 
 def count_model_terms(counts: DataFrame, stats: ClassStats) -> DataFrame:
