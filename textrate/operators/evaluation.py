@@ -125,12 +125,14 @@ def cross_validated_predictions(folds: DataFrame, k: int = 3, tokenizer: str = "
     prediction`` and the per-iteration training totals.
     """
     occ = token_occurrences(folds, tokenizer, ("doc_id", "label", "fold"))
-    fold_counts = occ.groupBy("fold", "label", "term").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    fold_counts = occ.groupBy("fold", "label", "term").agg(F.count(F.lit(1)).alias("n"))
     train_iterations = F.filter(F.sequence(F.lit(1), F.lit(k)), lambda i: i != F.col("fold") + 1)
+    # Built once and checkpointed: the totals and the term weights both read this copy.
     train_counts = (
         fold_counts.select(F.explode(train_iterations).alias("iteration"), "label", "term", "n")
         .groupBy("iteration", "term")
         .agg(*[F.coalesce(F.sum(F.when(F.col("label") == c, F.col("n"))), F.lit(0)).alias(f"n{c}") for c in LABELS])
+        .checkpoint()
     )
     totals = {
         r["iteration"]: r for r in train_counts.groupBy("iteration").agg(
