@@ -40,9 +40,10 @@ def token_occurrences(docs: DataFrame, tokenizer: str = "clean", keep: tuple[str
     if tokenizer == "whitespace":
         return docs.select(*keep, F.explode(T.whitespace_tokens("text")).alias("term"))
     if tokenizer == "clean":
-        raw = docs.select(*keep, F.explode(T.whitespace_tokens("text")).alias("_tok"))
-        cleaned = raw.select(*keep, T.clean_term(F.col("_tok")).alias("term"))
-        return cleaned.where(T.is_kept_clean_term(F.col("term")))
+        # Punctuation is deleted inside the array, so each token is cleaned once
+        # (a filter over an exploded, cleaned column would clean it twice).
+        cleaned = F.transform(T.whitespace_tokens("text"), T.clean_term)
+        return docs.select(*keep, F.explode(cleaned).alias("term")).where(T.is_kept_clean_term(F.col("term")))
     if tokenizer == "alpha":
         runs = docs.select(
             *keep, F.explode(F.regexp_extract_all(F.coalesce(F.col("text"), F.lit("")), F.lit(T.ASCII_LETTER_RUN_PATTERN), 0)).alias("_run")
