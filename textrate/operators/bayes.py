@@ -30,6 +30,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textrate.operators.features import document_frequencies
 from textrate.operators.text import token_occurrences
 
 LABELS = (1, 0)
@@ -258,12 +259,10 @@ def train_tfidf_model(train_docs: DataFrame, num_features: int = 1 << 20):
     a term never seen in training (``df = 0``), and the log priors
     ``ln((d_c + 1) / (d + 2))``.
     """
-    occ = token_occurrences(train_docs, "whitespace", ("doc_id", "label"))
-    per_doc = occ.groupBy("doc_id", "label", "term").agg(F.count(F.lit(1)).alias("tf"))
-    term_stats = per_doc.groupBy("term").agg(
-        F.count(F.lit(1)).alias("df"),
-        *[F.coalesce(F.sum(F.when(F.col("label") == c, F.col("tf"))), F.lit(0)).alias(f"n{c}") for c in LABELS],
-    ).checkpoint()
+    occ = token_occurrences(train_docs, "whitespace", ("label",))
+    per_class = occ.groupBy("term").agg(*[F.count_if(F.col("label") == c).alias(f"n{c}") for c in LABELS])
+    # Both sides are keyed by term, so the join needs no further shuffle.
+    term_stats = document_frequencies(train_docs).join(per_class, "term").checkpoint()
     docs = {r["label"]: r["n"] for r in train_docs.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     n_docs = {c: int(docs.get(c, 0)) for c in LABELS}
     ClassStats(n_docs, {}, 0).require_both_classes()

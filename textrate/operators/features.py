@@ -48,6 +48,28 @@ def idf_weights(occurrences: DataFrame, docs: DataFrame, by: tuple[str, ...] = (
     )
 
 
+def document_frequencies(docs: DataFrame, by: tuple[str, ...] = (), tokenizer: str = "whitespace") -> DataFrame:
+    """``by..., term, df``: documents containing each term.
+
+    Terms are de-duplicated inside each document's token array before the
+    explode, so the only shuffle is the count per term.
+    """
+    tokens = with_tokens(docs, tokenizer, by).select(*by, F.explode(F.array_distinct("tokens")).alias("term"))
+    return tokens.groupBy(*by, "term").agg(F.count(F.lit(1)).alias("df"))
+
+
+def idf_from_docs(docs: DataFrame, by: tuple[str, ...] = (), tokenizer: str = "whitespace") -> DataFrame:
+    """``by..., term, df, idf`` fitted on ``docs`` (all of them count towards ``m``, empty ones included)."""
+    df_counts = document_frequencies(docs, by, tokenizer)
+    if by:
+        # One row per group: bounded by the number of groups, safe to broadcast.
+        m = docs.groupBy(*by).agg(F.count(F.lit(1)).alias("m"))
+        joined = df_counts.join(F.broadcast(m), list(by))
+    else:
+        joined = df_counts.withColumn("m", F.lit(docs.count()))
+    return joined.select(*by, "term", "df", F.ln((F.col("m") + 1) / (F.col("df") + 1)).alias("idf"))
+
+
 def tf_idf(occurrences: DataFrame, idf: DataFrame) -> DataFrame:
     """``doc_id, term, tf, tfidf``: unnormalised tf * idf for terms present in the fitted weights."""
     tf = occurrences.groupBy("doc_id", "term").agg(F.count(F.lit(1)).alias("tf"))

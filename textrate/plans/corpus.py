@@ -111,8 +111,7 @@ def hashed_term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _train_idf(spark: SparkSession, data_dir: str) -> DataFrame:
-    train = lines(spark, data_dir, "train")
-    return FT.idf_weights(TX.token_occurrences(train, "whitespace", ("doc_id",)), train)
+    return FT.idf_from_docs(lines(spark, data_dir, "train"))
 
 
 def idf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,9 +121,7 @@ def idf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def idf_by_class_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """IDF fitted separately for each (split, class) group."""
-    docs = lines(spark, data_dir)
-    occ = TX.token_occurrences(docs, "whitespace", ("doc_id", "split", "label"))
-    return FT.idf_weights(occ, docs, by=("split", "label"))
+    return FT.idf_from_docs(lines(spark, data_dir), by=("split", "label"))
 
 
 def tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
