@@ -80,3 +80,19 @@ def test_final_state_is_independent_of_batch_boundaries(spark, tmp_path):
             SR.user_counts_stream(spark, landing, f"{base}/users", f"{base}/c2", max_files_per_trigger=1)
         assert sorted(tuple(r) for r in SR.read_rating_histogram(spark, f"{base}/hist").collect()) == expected_hist
         assert sorted(tuple(r) for r in SR.read_user_counts(spark, f"{base}/users").collect()) == expected_users
+
+
+def test_continuous_run_processes_arrivals(spark, tmp_path):
+    base = str(tmp_path)
+    landing = os.path.join(base, "landing")
+    _deliver(spark, BATCH_1, landing)
+    query = SR.user_counts_stream(spark, landing, f"{base}/users", f"{base}/ckpt",
+                                  available_now=False, processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        _deliver(spark, BATCH_2, landing)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    users = sorted(tuple(r) for r in SR.read_user_counts(spark, f"{base}/users").collect())
+    assert users == [("1", 2), ("3", 1)]

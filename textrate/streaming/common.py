@@ -31,7 +31,13 @@ def write_batch(df: DataFrame, out_dir: str, batch_id: int) -> None:
 
 def run(writer, checkpoint_dir: str, available_now: bool = True,
         processing_time: str | None = None) -> StreamingQuery:
-    """Start a stream; with ``available_now`` process what has arrived, then stop."""
+    """Start a stream.
+
+    With ``available_now`` the job processes what has arrived and stops;
+    otherwise it keeps running, one micro-batch every ``processing_time``
+    (for example ``"1 minute"``) or as fast as data arrives, and the started
+    query is returned.
+    """
     writer = writer.option("checkpointLocation", checkpoint_dir)
     if available_now:
         query = writer.trigger(availableNow=True).start()

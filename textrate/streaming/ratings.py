@@ -19,7 +19,8 @@ from textrate.streaming.common import (
 
 
 def ingest_ratings(spark: SparkSession, source_dir: str, clean_dir: str, quarantine_dir: str,
-                   checkpoint_dir: str, available_now: bool = True, max_files_per_trigger: int | None = 1000):
+                   checkpoint_dir: str, available_now: bool = True, max_files_per_trigger: int | None = 1000,
+                        processing_time: str | None = None):
     """Split arriving rating rows into a clean table and a quarantine table.
 
     Usable rows (rating text, trimmed, a decimal integer) go to ``clean_dir``
@@ -37,7 +38,7 @@ def ingest_ratings(spark: SparkSession, source_dir: str, clean_dir: str, quarant
         finally:
             batch.unpersist()
 
-    return run(foreach_batch_sink(stream, handle), checkpoint_dir, available_now)
+    return run(foreach_batch_sink(stream, handle), checkpoint_dir, available_now, processing_time)
 
 
 def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -49,12 +50,13 @@ def _usable_stream(spark: SparkSession, source_dir: str, max_files_per_trigger)
 
 
 def rating_histogram_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                            available_now: bool = True, max_files_per_trigger: int | None = 1000):
+                            available_now: bool = True, max_files_per_trigger: int | None = 1000,
+                        processing_time: str | None = None):
     """Counts per rating value; each batch writes the complete result table as a new snapshot."""
     counts = _usable_stream(spark, source_dir, max_files_per_trigger).groupBy("rating").agg(
         F.count(F.lit(1)).alias("n"))
     sink = foreach_batch_sink(counts, lambda df, bid: write_batch(df, out_dir, bid), "complete")
-    return run(sink, checkpoint_dir, available_now)
+    return run(sink, checkpoint_dir, available_now, processing_time)
 
 
 def read_rating_histogram(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -62,12 +64,13 @@ def read_rating_histogram(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def user_counts_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                       available_now: bool = True, max_files_per_trigger: int | None = 1000):
+                       available_now: bool = True, max_files_per_trigger: int | None = 1000,
+                        processing_time: str | None = None):
     """Explicit rating counts per reader key; each batch appends the keys it changed."""
     counts = (_usable_stream(spark, source_dir, max_files_per_trigger)
               .where(is_explicit("rating")).groupBy("user_id").agg(F.count(F.lit(1)).alias("n")))
     sink = foreach_batch_sink(counts, lambda df, bid: write_batch(df, out_dir, bid), "update")
-    return run(sink, checkpoint_dir, available_now)
+    return run(sink, checkpoint_dir, available_now, processing_time)
 
 
 def read_user_counts(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -75,7 +78,8 @@ def read_user_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def city_counts_stream(spark: SparkSession, source_dir: str, readers: DataFrame, out_dir: str,
-                       checkpoint_dir: str, available_now: bool = True, max_files_per_trigger: int | None = 1000):
+                       checkpoint_dir: str, available_now: bool = True, max_files_per_trigger: int | None = 1000,
+                        processing_time: str | None = None):
     """All-rating counts per reader city: each arriving rating joins the static readers table.
 
     The readers' cities are checkpointed once, hash-partitioned on ``user_id``,
@@ -86,7 +90,7 @@ def city_counts_stream(spark: SparkSession, source_dir: str, readers: DataFrame,
     joined = _usable_stream(spark, source_dir, max_files_per_trigger).join(cities, "user_id")
     counts = joined.groupBy("city").agg(F.count(F.lit(1)).alias("n"))
     sink = foreach_batch_sink(counts, lambda df, bid: write_batch(df, out_dir, bid), "update")
-    return run(sink, checkpoint_dir, available_now)
+    return run(sink, checkpoint_dir, available_now, processing_time)
 
 
 def read_city_counts(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -95,7 +99,8 @@ def read_city_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def daily_counts_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
                         lateness: str | None = None, available_now: bool = True,
-                        max_files_per_trigger: int | None = 1000):
+                        max_files_per_trigger: int | None = 1000,
+                        processing_time: str | None = None):
     """Explicit and implicit counts per UTC day of ``rated_at``, late rows included.
 
     The state is one row per calendar day, so by default no row is ever
@@ -120,7 +125,7 @@ def daily_counts_stream(spark: SparkSession, source_dir: str, out_dir: str, chec
         )
     )
     sink = foreach_batch_sink(counts, lambda df, bid: write_batch(df, out_dir, bid), "update")
-    return run(sink, checkpoint_dir, available_now)
+    return run(sink, checkpoint_dir, available_now, processing_time)
 
 
 def read_daily_counts(spark: SparkSession, out_dir: str) -> DataFrame:

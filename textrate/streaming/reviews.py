@@ -11,7 +11,8 @@ from textrate.streaming.common import REVIEW_LINES_SCHEMA, foreach_batch_sink, p
 
 
 def ingest_review_lines(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                        available_now: bool = True, max_files_per_trigger: int | None = 1000):
+                        available_now: bool = True, max_files_per_trigger: int | None = 1000,
+                        processing_time: str | None = None):
     """Append every arriving classed line to a document table ``doc_id, split, label, text``.
 
     Lines outside the four class folders are skipped.  The file sink records
@@ -20,11 +21,12 @@ def ingest_review_lines(spark: SparkSession, source_dir: str, out_dir: str, chec
     """
     docs = line_corpus(parquet_stream(spark, source_dir, REVIEW_LINES_SCHEMA, max_files_per_trigger))
     writer = docs.writeStream.outputMode("append").format("parquet").option("path", out_dir)
-    return run(writer, checkpoint_dir, available_now)
+    return run(writer, checkpoint_dir, available_now, processing_time)
 
 
 def score_review_stream(spark: SparkSession, model: B.TrainedModel, source_dir: str, out_dir: str,
-                        checkpoint_dir: str, available_now: bool = True, max_files_per_trigger: int | None = 1000):
+                        checkpoint_dir: str, available_now: bool = True, max_files_per_trigger: int | None = 1000,
+                        processing_time: str | None = None):
     """Classify arriving test-split lines with a model trained before the stream starts.
 
     The model's term table is checkpointed once, hash-partitioned on the term,
@@ -40,7 +42,7 @@ def score_review_stream(spark: SparkSession, model: B.TrainedModel, source_dir:
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(B.predict_with_prior(fixed, batch), out_dir, batch_id)
 
-    return run(foreach_batch_sink(test_docs, handle), checkpoint_dir, available_now)
+    return run(foreach_batch_sink(test_docs, handle), checkpoint_dir, available_now, processing_time)
 
 
 def read_scored(spark: SparkSession, out_dir: str) -> DataFrame:
