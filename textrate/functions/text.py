@@ -77,8 +77,10 @@ def clean_term(token: Column) -> Column:
 
 
 def is_kept_clean_term(term: Column, stop_words=EXTENDED_STOP_WORDS) -> Column:
+    """True for a cleaned token that is neither empty nor an extended stop word."""
     return (term != "") & ~term.isin(list(stop_words))
 
 
 def is_kept_alpha_run(run: Column, min_len: int = 3, stop_words=BASE_STOP_WORDS) -> Column:
+    """True for a letter run long enough and not a stop word (checked before lower-casing)."""
     return (F.length(run) >= min_len) & ~run.isin(list(stop_words))

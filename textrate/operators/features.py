@@ -101,4 +101,5 @@ def hashed_term_frequencies(docs: DataFrame, num_features: int = HASHED_FEATURES
 
 
 def whitespace_occurrences(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """One row per whitespace-token occurrence."""
     return token_occurrences(docs, "whitespace", keep)

@@ -39,8 +39,10 @@ def read_ratings_dump(spark: SparkSession, path: str, encoding: str = "ISO-8859-
 
 
 def read_readers_dump(spark: SparkSession, path: str, encoding: str = "ISO-8859-1") -> DataFrame:
+    """Raw ``user_id, location, age`` text of the users dump."""
     return read_dump(spark, path, READERS_COLUMNS, encoding)
 
 
 def read_catalog_dump(spark: SparkSession, path: str, encoding: str = "ISO-8859-1") -> DataFrame:
+    """Raw ``isbn, title, author, year_published, publisher`` of the books dump, quotes honoured."""
     return read_dump(spark, path, CATALOG_COLUMNS, encoding)

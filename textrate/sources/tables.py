@@ -40,10 +40,12 @@ def read_ratings_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_readers_table(spark: SparkSession, path: str) -> DataFrame:
+    """The readers table: ``user_id, location, age``."""
     return bind_by_position(spark.read.parquet(path), READERS_COLUMNS)
 
 
 def read_catalog_table(spark: SparkSession, path: str) -> DataFrame:
+    """The catalog table: ``isbn, title, author, year_published, publisher``."""
     return bind_by_position(spark.read.parquet(path), CATALOG_COLUMNS)
 
 

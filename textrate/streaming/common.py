@@ -49,6 +49,7 @@ def run(writer, checkpoint_dir: str, available_now: bool = True,
 
 
 def foreach_batch_sink(stream: DataFrame, handler: Callable[[DataFrame, int], None], output_mode: str = "append"):
+    """A writer that hands each micro-batch to ``handler(batch, batch_id)``."""
     return stream.writeStream.outputMode(output_mode).foreachBatch(handler)
 
 

@@ -42,6 +42,7 @@ def ingest_ratings(spark: SparkSession, source_dir: str, clean_dir: str, quarant
 
 
 def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Rows written so far by ``ingest_ratings`` to one of its tables."""
     return spark.read.parquet(table_dir).drop("batch_id")
 
 
@@ -60,6 +61,7 @@ def rating_histogram_stream(spark: SparkSession, source_dir: str, out_dir: str,
 
 
 def read_rating_histogram(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The current histogram: the newest complete snapshot."""
     return latest_snapshot(spark, out_dir).select("rating", "n")
 
 
@@ -74,6 +76,7 @@ def user_counts_stream(spark: SparkSession, source_dir: str, out_dir: str, check
 
 
 def read_user_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Current explicit counts per reader key."""
     return latest_by_key(spark, out_dir, ["user_id"]).select("user_id", "n")
 
 
@@ -94,6 +97,7 @@ def city_counts_stream(spark: SparkSession, source_dir: str, readers: DataFrame,
 
 
 def read_city_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Current rating counts per city."""
     return latest_by_key(spark, out_dir, ["city"]).select("city", "n")
 
 
@@ -129,4 +133,5 @@ def daily_counts_stream(spark: SparkSession, source_dir: str, out_dir: str, chec
 
 
 def read_daily_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Current explicit and implicit counts per UTC day."""
     return latest_by_key(spark, out_dir, ["day"]).select("day", "n_explicit", "n_implicit")

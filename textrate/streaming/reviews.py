@@ -46,4 +46,5 @@ def score_review_stream(spark: SparkSession, model: B.TrainedModel, source_dir:
 
 
 def read_scored(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Predictions appended so far by ``score_review_stream``."""
     return spark.read.parquet(out_dir).select("doc_id", "label", "score_pos", "score_neg", "prediction")
