@@ -53,15 +53,20 @@ def foreach_batch_sink(stream: DataFrame, handler: Callable[[DataFrame, int], No
     return stream.writeStream.outputMode(output_mode).foreachBatch(handler)
 
 
-def latest_by_key(spark: SparkSession, changelog_dir: str, keys: list[str]) -> DataFrame:
+def read_batches(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
+    """All ``batch_id=N`` folders of a sink with a known schema; no rows before the first batch."""
+    return spark.read.schema(f"{schema}, batch_id bigint").parquet(out_dir)
+
+
+def latest_by_key(spark: SparkSession, changelog_dir: str, keys: list[str], schema: str) -> DataFrame:
     """The current state of an update-mode changelog: per key, the row of the latest batch."""
-    log = spark.read.parquet(changelog_dir)
+    log = read_batches(spark, changelog_dir, schema)
     latest = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
     return log.withColumn("_r", F.row_number().over(latest)).where(F.col("_r") == 1).drop("_r", "batch_id")
 
 
-def latest_snapshot(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def latest_snapshot(spark: SparkSession, snapshot_dir: str, schema: str) -> DataFrame:
     """The newest complete-mode snapshot (the highest ``batch_id`` folder)."""
-    log = spark.read.parquet(snapshot_dir)
+    log = read_batches(spark, snapshot_dir, schema)
     last = log.agg(F.max("batch_id").alias("batch_id"))
     return log.join(last, "batch_id").drop("batch_id")

@@ -13,6 +13,7 @@ from textrate.streaming.common import (
     latest_by_key,
     latest_snapshot,
     parquet_stream,
+    read_batches,
     run,
     write_batch,
 )
@@ -62,7 +63,7 @@ def rating_histogram_stream(spark: SparkSession, source_dir: str, out_dir: str,
 
 def read_rating_histogram(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current histogram: the newest complete snapshot."""
-    return latest_snapshot(spark, out_dir).select("rating", "n")
+    return latest_snapshot(spark, out_dir, "rating int, n bigint").select("rating", "n")
 
 
 def user_counts_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
@@ -77,28 +78,36 @@ def user_counts_stream(spark: SparkSession, source_dir: str, out_dir: str, check
 
 def read_user_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current explicit counts per reader key."""
-    return latest_by_key(spark, out_dir, ["user_id"]).select("user_id", "n")
+    return latest_by_key(spark, out_dir, ["user_id"], "user_id string, n bigint").select("user_id", "n")
 
 
 def city_counts_stream(spark: SparkSession, source_dir: str, readers: DataFrame, out_dir: str,
                        checkpoint_dir: str, available_now: bool = True, max_files_per_trigger: int | None = 1000,
-                        processing_time: str | None = None):
+                       processing_time: str | None = None):
     """All-rating counts per reader city: each arriving rating joins the static readers table.
 
-    The readers' cities are checkpointed once, hash-partitioned on ``user_id``,
-    so each micro-batch shuffles only its own rows to meet them instead of
-    re-reading and re-shuffling the whole readers table.
+    Each micro-batch is first collapsed to one row per reader, so a reader
+    holding a large share of the ratings is a single row before the join; the
+    batch's per-city additions are then written under its batch id.  The
+    readers' cities are checkpointed once, hash-partitioned on ``user_id``, so
+    a batch shuffles only its own rows to meet them.  No streaming state is
+    kept: the current counts are the sums of all batch additions.
     """
     cities = known_reader_cities(readers).repartition("user_id").checkpoint()
-    joined = _usable_stream(spark, source_dir, max_files_per_trigger).join(cities, "user_id")
-    counts = joined.groupBy("city").agg(F.count(F.lit(1)).alias("n"))
-    sink = foreach_batch_sink(counts, lambda df, bid: write_batch(df, out_dir, bid), "update")
-    return run(sink, checkpoint_dir, available_now, processing_time)
+    stream = _usable_stream(spark, source_dir, max_files_per_trigger)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        per_reader = batch.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+        added = per_reader.join(cities, "user_id").groupBy("city").agg(F.sum("n").alias("n"))
+        write_batch(added, out_dir, batch_id)
+
+    return run(foreach_batch_sink(stream, handle), checkpoint_dir, available_now, processing_time)
 
 
 def read_city_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current rating counts per city."""
-    return latest_by_key(spark, out_dir, ["city"]).select("city", "n")
+    """Current rating counts per city: the sum of every batch's additions."""
+    added = read_batches(spark, out_dir, "city string, n bigint")
+    return added.groupBy("city").agg(F.sum("n").cast("bigint").alias("n"))
 
 
 def daily_counts_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
@@ -134,4 +143,5 @@ def daily_counts_stream(spark: SparkSession, source_dir: str, out_dir: str, chec
 
 def read_daily_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current explicit and implicit counts per UTC day."""
-    return latest_by_key(spark, out_dir, ["day"]).select("day", "n_explicit", "n_implicit")
+    return latest_by_key(spark, out_dir, ["day"], "day date, n_explicit bigint, n_implicit bigint").select(
+        "day", "n_explicit", "n_implicit")
