@@ -27,7 +27,7 @@ def test_ingest_resumes_without_loss_or_duplicates(spark, tmp_path):
     SR.ingest_ratings(spark, landing, clean, bad, ckpt)  # nothing new: nothing added
     got = sorted((r["user_id"], r["isbn"], r["rating"]) for r in SR.read_ingested(spark, clean).collect())
     assert got == [("1", "b1", 8), ("1", "b1", 8), ("1", "b2", 0), ("3", "b1", 10)]
-    reasons = sorted(r["reason"] for r in SR.read_ingested(spark, bad).collect())
+    reasons = sorted(r["reason"] for r in SR.read_ingested(spark, bad, SR.QUARANTINE_SCHEMA).collect())
     assert reasons == ["missing", "not_integer", "not_integer"]
 
 

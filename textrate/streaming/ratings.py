@@ -42,9 +42,13 @@ def ingest_ratings(spark: SparkSession, source_dir: str, clean_dir: str, quarant
     return run(foreach_batch_sink(stream, handle), checkpoint_dir, available_now, processing_time)
 
 
-def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Rows written so far by ``ingest_ratings`` to one of its tables."""
-    return spark.read.parquet(table_dir).drop("batch_id")
+CLEAN_SCHEMA = "user_id string, isbn string, rating int, rated_at timestamp"
+QUARANTINE_SCHEMA = "user_id string, isbn string, rating string, rated_at timestamp, reason string"
+
+
+def read_ingested(spark: SparkSession, table_dir: str, schema: str = CLEAN_SCHEMA) -> DataFrame:
+    """Rows written so far by ``ingest_ratings`` to one of its tables (``QUARANTINE_SCHEMA`` for the quarantine)."""
+    return read_batches(spark, table_dir, schema).drop("batch_id")
 
 
 def _usable_stream(spark: SparkSession, source_dir: str, max_files_per_trigger) -> DataFrame:
