@@ -40,6 +40,8 @@ PAIRS = {
     "monthly_rating_counts": (ratings.monthly_rating_counts, ratings.MONTHLY_RATING_COUNTS_SQL),
     "monthly_author_trend": (ratings.monthly_author_trend, ratings.MONTHLY_AUTHOR_TREND_SQL),
     "nb_top_errors": (corpus.nb_top_errors, corpus.NB_TOP_ERRORS_SQL),
+    "nb_error_terms": (corpus.nb_error_terms, corpus.NB_ERROR_TERMS_SQL),
+    "cv_log_ratio_stability": (corpus.cv_log_ratio_stability, corpus.CV_LOG_RATIO_STABILITY_SQL),
     "stratified_folds": (corpus.stratified_folds, corpus.STRATIFIED_FOLDS_SQL),
     "cv_fold_splits": (corpus.cv_fold_splits, corpus.CV_FOLD_SPLITS_SQL),
     "nb_cv_report": (corpus.nb_cv_report, corpus.NB_CV_REPORT_SQL),

@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textrate.operators.features import document_frequencies
+from textrate.operators.ranking import top_k_per_group
 from textrate.operators.text import token_occurrences
 
 LABELS = (1, 0)
@@ -314,3 +315,21 @@ def predict_tfidf_hashed(train_docs: DataFrame, docs: DataFrame, num_features: i
     return fitted.transform(prepared(docs)).select(
         "doc_id", F.col("label").cast("int").alias("label"), F.col("prediction").cast("int").alias("prediction")
     )
+
+
+def error_terms(model: TrainedModel, docs: DataFrame, predictions: DataFrame, k: int = 3) -> DataFrame:
+    """For each misclassified document, the k terms that pushed it furthest towards the wrong class.
+
+    ``doc_id, label, prediction, rank, term, tf, weight`` with ``weight = tf *
+    (ln p(t, predicted) - ln p(t, true))`` over in-vocabulary terms, ranked by
+    weight descending then term.  Only the misclassified documents' tokens
+    are joined to the term table.
+    """
+    wrong = predictions.where(F.col("prediction") != F.col("label")).select("doc_id", "label", "prediction")
+    occ = token_occurrences(docs, model.tokenizer, ("doc_id",)).join(wrong.select("doc_id"), "doc_id", "left_semi")
+    tf = occ.groupBy("doc_id", "term").agg(F.count(F.lit(1)).alias("tf"))
+    joined = tf.join(model.terms.select("term", "lp1", "lp0"), "term").join(wrong, "doc_id")
+    towards_wrong = F.when(F.col("prediction") == 1, F.col("lp1") - F.col("lp0")).otherwise(F.col("lp0") - F.col("lp1"))
+    weighted = joined.withColumn("weight", F.col("tf") * towards_wrong)
+    ranked = top_k_per_group(weighted, ["doc_id"], [F.desc("weight"), F.asc("term")], k)
+    return ranked.select("doc_id", "label", "prediction", "rank", "term", "tf", "weight")

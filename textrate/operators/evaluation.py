@@ -113,16 +113,13 @@ def _by_iteration(values: dict, default: float) -> Column:
     return expr.otherwise(F.lit(default))
 
 
-def cross_validated_predictions(folds: DataFrame, k: int = 3, tokenizer: str = "alpha") -> tuple[DataFrame, dict]:
-    """Score every document in the iteration where it is held out, with no prior.
-
-    Iteration i trains on all folds but i-1: vocabulary size ``V_i``, tokens
-    ``N_ic`` and ``D_ic = N_ic + V_i + 1``; a held-out document scores
-    ``sum ln((n_tc + 1) / D_ic)`` over all its tokens (unknown ones give
-    ``ln(1 / D_ic)``); the strictly larger score predicts and a tie is null.
+def iteration_models(folds: DataFrame, k: int = 3, tokenizer: str = "alpha"):
+    """Train one smoothed model per cross-validation iteration from a single counting pass.
 
-    Returns the predictions ``doc_id, label, iteration, score_pos, score_neg,
-    prediction`` and the per-iteration training totals.
+    Returns ``(occurrences, terms, denom, totals)``: the token rows of every
+    document (with its fold), the term table ``iteration, term, n1, n0, lp1,
+    lp0`` of every iteration's vocabulary, the denominators ``D_ic`` per class
+    and iteration, and the per-iteration training totals.
     """
     occ = token_occurrences(folds, tokenizer, ("doc_id", "label", "fold"))
     fold_counts = occ.groupBy("fold", "label", "term").agg(F.count(F.lit(1)).alias("n"))
@@ -142,9 +139,24 @@ def cross_validated_predictions(folds: DataFrame, k: int = 3, tokenizer: str = "
     denom = {c: {i: int(totals[i][f"t{c}"]) + int(totals[i]["v"]) + 1 if i in totals else 1 for i in range(1, k + 1)}
              for c in LABELS}
     terms = train_counts.select(
-        "iteration", "term",
+        "iteration", "term", "n1", "n0",
         *[F.ln((F.col(f"n{c}") + 1) / _by_iteration(denom[c], 1.0)).alias(f"lp{c}") for c in LABELS],
     )
+    return occ, terms, denom, totals
+
+
+def cross_validated_predictions(folds: DataFrame, k: int = 3, tokenizer: str = "alpha") -> tuple[DataFrame, dict]:
+    """Score every document in the iteration where it is held out, with no prior.
+
+    Iteration i trains on all folds but i-1: vocabulary size ``V_i``, tokens
+    ``N_ic`` and ``D_ic = N_ic + V_i + 1``; a held-out document scores
+    ``sum ln((n_tc + 1) / D_ic)`` over all its tokens (unknown ones give
+    ``ln(1 / D_ic)``); the strictly larger score predicts and a tie is null.
+
+    Returns the predictions ``doc_id, label, iteration, score_pos, score_neg,
+    prediction`` and the per-iteration training totals.
+    """
+    occ, terms, denom, totals = iteration_models(folds, k, tokenizer)
     test_occ = occ.select("doc_id", (F.col("fold") + 1).alias("iteration"), "term")
     joined = test_occ.join(terms, ["iteration", "term"], "left")
     unknown = {c: {i: -math.log(d) for i, d in denom[c].items()} for c in LABELS}
@@ -195,3 +207,20 @@ def cv_report(folds: DataFrame, k: int = 3, tokenizer: str = "alpha") -> DataFra
 def cv_mean_accuracy(report: DataFrame) -> DataFrame:
     """One row: the unweighted mean of the already rounded fold accuracies, rounded again to one place."""
     return report.agg(F.round(F.avg("accuracy_pct"), 1).alias("mean_accuracy_pct"))
+
+
+def log_ratio_stability(folds: DataFrame, k: int = 3, tokenizer: str = "alpha") -> DataFrame:
+    """Per term: how its class log-likelihood ratio varies across the k iterations.
+
+    ``term, n_iterations, min_log_ratio, max_log_ratio, spread`` where the
+    ratio is ``ln p(t, 1) - ln p(t, 0)`` of each iteration whose vocabulary
+    holds the term, and ``spread = max - min``.  A term whose weight swings
+    between folds is one the classifier should not rely on.
+    """
+    _, terms, _, _ = iteration_models(folds, k, tokenizer)
+    ratio = F.col("lp1") - F.col("lp0")
+    return terms.groupBy("term").agg(
+        F.count(F.lit(1)).alias("n_iterations"),
+        F.min(ratio).alias("min_log_ratio"),
+        F.max(ratio).alias("max_log_ratio"),
+    ).withColumn("spread", F.col("max_log_ratio") - F.col("min_log_ratio"))

@@ -266,6 +266,13 @@ def nb_top_errors(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
                       "doc_id", "label", "prediction", "margin")
 
 
+def nb_error_terms(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """For each test document the model with priors gets wrong, the k terms that pulled it to the wrong class."""
+    model = B.train(lines(spark, data_dir, "train"), "clean")
+    test = lines(spark, data_dir, "test")
+    return B.error_terms(model, test, B.predict_with_prior(model, test), k)
+
+
 def score_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The file corpus scored by the model with priors trained on the line corpus."""
     model = B.train(lines(spark, data_dir, "train"), "clean")
@@ -292,6 +299,11 @@ def nb_cv_report(spark: SparkSession, data_dir: str, k: int = 3, seed: int = CV_
     return E.cv_report(E.stratified_folds(files(spark, data_dir), k, seed), k)
 
 
+def cv_log_ratio_stability(spark: SparkSession, data_dir: str, k: int = 3, seed: int = CV_SEED) -> DataFrame:
+    """Per term, the spread of its class log-likelihood ratio across the cross-validation iterations."""
+    return E.log_ratio_stability(E.stratified_folds(files(spark, data_dir), k, seed), k)
+
+
 def nb_cv_mean_accuracy(spark: SparkSession, data_dir: str, k: int = 3, seed: int = CV_SEED) -> DataFrame:
     """Mean of the rounded per-iteration accuracies."""
     return E.cv_mean_accuracy(nb_cv_report(spark, data_dir, k, seed))
@@ -774,3 +786,43 @@ NB_VARIANT_COMPARISON_SQL = " UNION ALL ".join([
     _accuracy_sql("no_prior", NB_NO_PRIOR_PREDICTIONS_SQL),
     _accuracy_sql("counts", COUNT_NB_PREDICTIONS_SQL),
 ])
+
+NB_ERROR_TERMS_SQL = _CORPUS_VIEWS + _MODEL + """
+, lp AS (
+    SELECT term, max(CASE WHEN label = 1 THEN log_prob END) AS lp1, max(CASE WHEN label = 0 THEN log_prob END) AS lp0
+    FROM lik GROUP BY term
+),
+sc AS (
+    SELECT t.doc_id, sum(lp.lp1) AS s1, sum(lp.lp0) AS s0
+    FROM cl_occ t JOIN lp USING (term) WHERE t.split = 'test' GROUP BY t.doc_id
+),
+pred AS (
+    SELECT d.doc_id, d.label,
+           CASE WHEN ln((SELECT prior FROM cls WHERE label = 1)) + coalesce(sc.s1, 0)
+                   > ln((SELECT prior FROM cls WHERE label = 0)) + coalesce(sc.s0, 0) THEN 1 ELSE 0 END AS prediction
+    FROM d LEFT JOIN sc USING (doc_id) WHERE d.split = 'test'
+),
+tf AS (SELECT doc_id, term, count(*) AS tf FROM cl_occ WHERE split = 'test' GROUP BY doc_id, term),
+w AS (
+    SELECT p.doc_id, p.label, p.prediction, tf.term, tf.tf,
+           tf.tf * CASE WHEN p.prediction = 1 THEN lp.lp1 - lp.lp0 ELSE lp.lp0 - lp.lp1 END AS weight
+    FROM pred p JOIN tf USING (doc_id) JOIN lp USING (term) WHERE p.prediction <> p.label
+)
+SELECT doc_id, label, prediction, rank, term, tf, weight FROM (
+    SELECT *, CAST(row_number() OVER (PARTITION BY doc_id ORDER BY weight DESC, term) AS INTEGER) AS rank FROM w)
+WHERE rank <= 3
+"""
+
+CV_LOG_RATIO_STABILITY_SQL = NB_CV_REPORT_SQL.replace("SELECT * FROM report", """
+, ratio AS (
+    SELECT tc1.iteration, tc1.term,
+           ln((coalesce(max(CASE WHEN tc1.label = 1 THEN tc1.n END), 0) + 1) / any_value(d1.denom))
+         - ln((coalesce(max(CASE WHEN tc1.label = 0 THEN tc1.n END), 0) + 1) / any_value(d0.denom)) AS r
+    FROM tc tc1
+    JOIN den d1 ON d1.iteration = tc1.iteration AND d1.label = 1
+    JOIN den d0 ON d0.iteration = tc1.iteration AND d0.label = 0
+    GROUP BY tc1.iteration, tc1.term
+)
+SELECT term, count(*) AS n_iterations, min(r) AS min_log_ratio, max(r) AS max_log_ratio, max(r) - min(r) AS spread
+FROM ratio GROUP BY term
+""")
