@@ -96,3 +96,31 @@ def test_continuous_run_processes_arrivals(spark, tmp_path):
         query.stop()
     users = sorted(tuple(r) for r in SR.read_user_counts(spark, f"{base}/users").collect())
     assert users == [("1", 2), ("3", 1)]
+
+
+def test_compaction_keeps_reads_exact(spark, tmp_path):
+    base = str(tmp_path)
+    landing = os.path.join(base, "landing")
+    readers = spark.createDataFrame([("1", "oslo, x"), ("3", "lima")], "user_id string, location string")
+    expected = {}
+    for step, rows in enumerate((BATCH_1, BATCH_2, BATCH_1)):
+        _deliver(spark, rows, landing)
+        SR.user_counts_stream(spark, landing, f"{base}/users", f"{base}/c1", max_files_per_trigger=1)
+        SR.city_counts_stream(spark, landing, readers, f"{base}/cities", f"{base}/c2", max_files_per_trigger=1)
+        SR.daily_counts_stream(spark, landing, f"{base}/days", f"{base}/c3", max_files_per_trigger=1)
+        before = (sorted(tuple(r) for r in SR.read_user_counts(spark, f"{base}/users").collect()),
+                  sorted(tuple(r) for r in SR.read_city_counts(spark, f"{base}/cities").collect()),
+                  sorted(tuple(r) for r in SR.read_daily_counts(spark, f"{base}/days").collect()))
+        if step < 2:
+            assert SR.compact_running_counts(spark, f"{base}/users", "users") >= 0
+            assert SR.compact_running_counts(spark, f"{base}/cities", "cities") >= 0
+            assert SR.compact_running_counts(spark, f"{base}/days", "days") >= 0
+        after = (sorted(tuple(r) for r in SR.read_user_counts(spark, f"{base}/users").collect()),
+                 sorted(tuple(r) for r in SR.read_city_counts(spark, f"{base}/cities").collect()),
+                 sorted(tuple(r) for r in SR.read_daily_counts(spark, f"{base}/days").collect()))
+        assert before == after
+        expected = after
+    users, cities, days = expected
+    assert users == [("1", 3), ("3", 1)]
+    assert cities == [("lima", 1), ("oslo", 5)]
+    assert days == [(dt.date(2026, 2, 10), 1, 0), (dt.date(2026, 3, 1), 3, 2)]

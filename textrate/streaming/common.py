@@ -58,15 +58,74 @@ def read_batches(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
     return spark.read.schema(f"{schema}, batch_id bigint").parquet(out_dir)
 
 
-def latest_by_key(spark: SparkSession, changelog_dir: str, keys: list[str], schema: str) -> DataFrame:
-    """The current state of an update-mode changelog: per key, the row of the latest batch."""
-    log = read_batches(spark, changelog_dir, schema)
-    latest = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
-    return log.withColumn("_r", F.row_number().over(latest)).where(F.col("_r") == 1).drop("_r", "batch_id")
-
-
 def latest_snapshot(spark: SparkSession, snapshot_dir: str, schema: str) -> DataFrame:
     """The newest complete-mode snapshot (the highest ``batch_id`` folder)."""
     log = read_batches(spark, snapshot_dir, schema)
     last = log.agg(F.max("batch_id").alias("batch_id"))
     return log.join(last, "batch_id").drop("batch_id")
+
+
+SNAPSHOT_DIR = "_snapshot"
+
+
+def _latest_snapshot_state(spark: SparkSession, out_dir: str, schema: str):
+    """``(state, upto)`` of the newest compaction under ``out_dir``, or ``(None, -1)`` when there is none."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        snaps = spark.read.schema(f"{schema}, upto bigint").parquet(f"{out_dir.rstrip('/')}/{SNAPSHOT_DIR}")
+        upto = snaps.agg(F.max("upto")).first()[0]
+    except AnalysisException:
+        return None, -1
+    if upto is None:
+        return None, -1
+    return snaps.where(F.col("upto") == upto).drop("upto"), int(upto)
+
+
+def _combine(rows: DataFrame, keys: list[str], schema: str, combine: str) -> DataFrame:
+    values = [c.split()[0] for c in schema.split(",") if c.split()[0] not in keys]
+    if combine == "sum":
+        return rows.groupBy(*keys).agg(*[F.sum(v).cast("bigint").alias(v) for v in values])
+    if combine == "latest":
+        latest = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
+        return rows.withColumn("_r", F.row_number().over(latest)).where(F.col("_r") == 1).drop("_r", "batch_id")
+    raise ValueError("combine must be 'latest' or 'sum'")
+
+
+def _state(spark: SparkSession, out_dir: str, keys: list[str], schema: str, combine: str,
+           upto: int | None = None) -> DataFrame:
+    snapshot, done = _latest_snapshot_state(spark, out_dir, schema)
+    rows = read_batches(spark, out_dir, schema).where(F.col("batch_id") > done)
+    if upto is not None:
+        rows = rows.where(F.col("batch_id") <= upto)
+    if snapshot is not None:
+        rows = snapshot.withColumn("batch_id", F.lit(done).cast("bigint")).unionByName(rows)
+    return _combine(rows, keys, schema, combine)
+
+
+def current_state(spark: SparkSession, out_dir: str, keys: list[str], schema: str, combine: str) -> DataFrame:
+    """The state of a sink written per batch: ``combine`` is ``"latest"`` for changelogs of
+    running values and ``"sum"`` for per-batch additions.
+
+    The newest compaction snapshot (if any) stands for every batch up to its
+    ``upto``; only the batch folders after it are read.
+    """
+    return _state(spark, out_dir, keys, schema, combine)
+
+
+def compact(spark: SparkSession, out_dir: str, keys: list[str], schema: str, combine: str) -> int:
+    """Write the state as of the newest batch under ``_snapshot/upto=N`` and return N.
+
+    Nothing is deleted: later reads skip the batch folders the snapshot
+    covers.  Safe to run while the stream keeps writing newer batches, which
+    stay outside the snapshot.
+    """
+    upto = read_batches(spark, out_dir, schema).agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return -1
+    _, done = _latest_snapshot_state(spark, out_dir, schema)
+    if done >= upto:
+        return done
+    state = _state(spark, out_dir, keys, schema, combine, upto=int(upto))
+    state.write.mode("errorifexists").parquet(f"{out_dir.rstrip('/')}/{SNAPSHOT_DIR}/upto={upto}")
+    return int(upto)

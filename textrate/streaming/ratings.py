@@ -9,8 +9,9 @@ from textrate.functions.ratings import is_explicit
 from textrate.sources.tables import known_reader_cities, rejected_ratings, usable_ratings
 from textrate.streaming.common import (
     RATINGS_SCHEMA,
+    compact,
+    current_state,
     foreach_batch_sink,
-    latest_by_key,
     latest_snapshot,
     parquet_stream,
     read_batches,
@@ -43,6 +44,9 @@ def ingest_ratings(spark: SparkSession, source_dir: str, clean_dir: str, quarant
 
 
 CLEAN_SCHEMA = "user_id string, isbn string, rating int, rated_at timestamp"
+USER_COUNTS_SCHEMA = "user_id string, n bigint"
+CITY_COUNTS_SCHEMA = "city string, n bigint"
+DAILY_COUNTS_SCHEMA = "day date, n_explicit bigint, n_implicit bigint"
 QUARANTINE_SCHEMA = "user_id string, isbn string, rating string, rated_at timestamp, reason string"
 
 
@@ -82,7 +86,7 @@ def user_counts_stream(spark: SparkSession, source_dir: str, out_dir: str, check
 
 def read_user_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current explicit counts per reader key."""
-    return latest_by_key(spark, out_dir, ["user_id"], "user_id string, n bigint").select("user_id", "n")
+    return current_state(spark, out_dir, ["user_id"], USER_COUNTS_SCHEMA, "latest").select("user_id", "n")
 
 
 def city_counts_stream(spark: SparkSession, source_dir: str, readers: DataFrame, out_dir: str,
@@ -110,8 +114,7 @@ def city_counts_stream(spark: SparkSession, source_dir: str, readers: DataFrame,
 
 def read_city_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current rating counts per city: the sum of every batch's additions."""
-    added = read_batches(spark, out_dir, "city string, n bigint")
-    return added.groupBy("city").agg(F.sum("n").cast("bigint").alias("n"))
+    return current_state(spark, out_dir, ["city"], CITY_COUNTS_SCHEMA, "sum").select("city", "n")
 
 
 def daily_counts_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
@@ -147,5 +150,22 @@ def daily_counts_stream(spark: SparkSession, source_dir: str, out_dir: str, chec
 
 def read_daily_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current explicit and implicit counts per UTC day."""
-    return latest_by_key(spark, out_dir, ["day"], "day date, n_explicit bigint, n_implicit bigint").select(
+    return current_state(spark, out_dir, ["day"], DAILY_COUNTS_SCHEMA, "latest").select(
         "day", "n_explicit", "n_implicit")
+
+
+def compact_running_counts(spark: SparkSession, out_dir: str, kind: str) -> int:
+    """Snapshot the state of a running-count sink (``kind``: ``users``, ``cities`` or ``days``).
+
+    Reads after a compaction touch the snapshot and the newer batches only.
+    Returns the newest batch id the snapshot covers (-1 when nothing was written yet).
+    """
+    layouts = {
+        "users": (["user_id"], USER_COUNTS_SCHEMA, "latest"),
+        "cities": (["city"], CITY_COUNTS_SCHEMA, "sum"),
+        "days": (["day"], DAILY_COUNTS_SCHEMA, "latest"),
+    }
+    if kind not in layouts:
+        raise ValueError(f"kind must be one of {sorted(layouts)}")
+    keys, schema, combine = layouts[kind]
+    return compact(spark, out_dir, keys, schema, combine)
