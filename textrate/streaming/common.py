@@ -4,15 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 RATINGS_SCHEMA = "user_id string, isbn string, rating string, rated_at timestamp"
 REVIEW_LINES_SCHEMA = "file_path string, line_no bigint, text string"
+# Compaction snapshots live in a hidden folder, which Spark's readers of the batch folders skip.
+SNAPSHOT_DIR = "_snapshot"
 
 
-def parquet_stream(spark: SparkSession, source_dir: str, schema: str, max_files_per_trigger: int | None = 1000) -> DataFrame:
+def parquet_stream(spark: SparkSession, source_dir: str, schema: str,
+                   max_files_per_trigger: int | None = 1000) -> DataFrame:
     """An append-only stream of the rows of Parquet files arriving in ``source_dir``."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
@@ -65,13 +69,8 @@ def latest_snapshot(spark: SparkSession, snapshot_dir: str, schema: str) -> Data
     return log.join(last, "batch_id").drop("batch_id")
 
 
-SNAPSHOT_DIR = "_snapshot"
-
-
 def _latest_snapshot_state(spark: SparkSession, out_dir: str, schema: str):
     """``(state, upto)`` of the newest compaction under ``out_dir``, or ``(None, -1)`` when there is none."""
-    from pyspark.errors import AnalysisException
-
     try:
         snaps = spark.read.schema(f"{schema}, upto bigint").parquet(f"{out_dir.rstrip('/')}/{SNAPSHOT_DIR}")
         upto = snaps.agg(F.max("upto")).first()[0]
