@@ -98,7 +98,8 @@ def class_table(spark: SparkSession, stats: ClassStats) -> DataFrame:
         (c, stats.n_docs[c], stats.prior(c), stats.log_prior(c), stats.n_tokens[c], stats.vocab_size, stats.denom(c))
         for c in sorted(LABELS)
     ]
-    schema = "label int, n_docs bigint, prior double, log_prior double, n_tokens bigint, vocab_size bigint, denom bigint"
+    schema = ("label int, n_docs bigint, prior double, log_prior double, n_tokens bigint, vocab_size bigint, "
+              "denom bigint")
     return spark.createDataFrame(rows, schema)
 
 
@@ -134,7 +135,8 @@ def count_model_terms(counts: DataFrame, stats: ClassStats) -> DataFrame:
     t = _pivot_counts(counts)
     return t.select(
         "term",
-        *[F.ln((F.col(f"n{c}") + 1) / F.lit(float(stats.n_tokens[c] + stats.vocab_size))).alias(f"lp{c}") for c in LABELS],
+        *[F.ln((F.col(f"n{c}") + 1) / F.lit(float(stats.n_tokens[c] + stats.vocab_size))).alias(f"lp{c}")
+          for c in LABELS],
     )
 
 
@@ -202,7 +204,7 @@ def train(train_docs: DataFrame, tokenizer: str = "clean") -> TrainedModel:
 
 
 def predict_with_prior(model: TrainedModel, docs: DataFrame) -> DataFrame:
-    """Score with priors over in-vocabulary occurrences; ties and empty documents follow the rule of ``predict_strict``."""
+    """Score with priors over in-vocabulary occurrences; ties predict 0 and empty documents follow the prior."""
     occ = token_occurrences(docs, model.tokenizer, ("doc_id",))
     base = {c: model.stats.log_prior(c) for c in LABELS}
     return predict_strict(score_documents(docs, occ, model.terms, base))
@@ -302,7 +304,8 @@ def predict_tfidf_hashed(train_docs: DataFrame, docs: DataFrame, num_features: i
     from textrate.functions.text import whitespace_tokens
 
     def prepared(d: DataFrame) -> DataFrame:
-        return d.select("doc_id", F.col("label").cast("double").alias("label"), whitespace_tokens("text").alias("tokens"))
+        label = F.col("label").cast("double").alias("label")
+        return d.select("doc_id", label, whitespace_tokens("text").alias("tokens"))
 
     counts = {r["label"] for r in train_docs.select("label").distinct().collect()}
     ClassStats({c: int(c in counts) for c in LABELS}, {}, 0).require_both_classes()

@@ -22,7 +22,8 @@ def accuracy(predictions: DataFrame, places: int = 4) -> DataFrame:
     correct = F.coalesce(F.col("prediction") == F.col("label"), F.lit(False))
     return predictions.agg(
         F.count(F.lit(1)).alias("n_test"), F.count_if(correct).alias("n_correct")
-    ).select("n_test", "n_correct", F.round(F.try_divide(F.col("n_correct"), F.col("n_test")), places).alias("accuracy"))
+    ).select("n_test", "n_correct",
+             F.round(F.try_divide(F.col("n_correct"), F.col("n_test")), places).alias("accuracy"))
 
 
 def confusion_matrix(predictions: DataFrame) -> DataFrame:

@@ -45,9 +45,8 @@ def token_occurrences(docs: DataFrame, tokenizer: str = "clean", keep: tuple[str
         cleaned = F.transform(T.whitespace_tokens("text"), T.clean_term)
         return docs.select(*keep, F.explode(cleaned).alias("term")).where(T.is_kept_clean_term(F.col("term")))
     if tokenizer == "alpha":
-        runs = docs.select(
-            *keep, F.explode(F.regexp_extract_all(F.coalesce(F.col("text"), F.lit("")), F.lit(T.ASCII_LETTER_RUN_PATTERN), 0)).alias("_run")
-        )
+        letters = F.regexp_extract_all(F.coalesce(F.col("text"), F.lit("")), F.lit(T.ASCII_LETTER_RUN_PATTERN), 0)
+        runs = docs.select(*keep, F.explode(letters).alias("_run"))
         return runs.where(T.is_kept_alpha_run(F.col("_run"))).select(*keep, F.lower("_run").alias("term"))
     raise ValueError(f"unknown tokenizer {tokenizer!r}; use one of {TOKENIZERS}")
 

@@ -71,7 +71,8 @@ def remove_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
 def corpus_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents, empty documents, tokens and distinct texts per corpus, split and class."""
     line_docs = lines(spark, data_dir).select(F.lit("lines").alias("corpus"), "split", "label", "text")
-    file_docs = files(spark, data_dir).select(F.lit("files").alias("corpus"), F.lit("all").alias("split"), "label", "text")
+    file_docs = files(spark, data_dir).select(
+        F.lit("files").alias("corpus"), F.lit("all").alias("split"), "label", "text")
     return TX.corpus_profile(line_docs.unionByName(file_docs), ("corpus", "split", "label"))
 
 
@@ -528,7 +529,8 @@ _ALPHA_MODEL = """
 , acnt AS (SELECT label, term, count(*) AS n FROM al_occ WHERE split = 'train' GROUP BY label, term),
 acls AS (
     SELECT l.label, coalesce(t.n_tokens, 0) + (SELECT count(DISTINCT term) FROM acnt) + 1 AS denom
-    FROM (VALUES (0), (1)) l(label) LEFT JOIN (SELECT label, sum(n) AS n_tokens FROM acnt GROUP BY label) t USING (label)
+    FROM (VALUES (0), (1)) l(label)
+    LEFT JOIN (SELECT label, sum(n) AS n_tokens FROM acnt GROUP BY label) t USING (label)
 ),
 atf AS (SELECT doc_id, term, count(*) AS tf FROM al_occ WHERE split = 'test' GROUP BY doc_id, term),
 alp AS (
@@ -564,8 +566,10 @@ COUNT_NB_PREDICTIONS_SQL = _CORPUS_VIEWS + _MODEL + """
     WHERE t.split = 'test' GROUP BY t.doc_id
 ), tot AS (SELECT sum(n_docs) AS d FROM cls), scored AS (
     SELECT d.doc_id, d.label,
-           ln(((SELECT n_docs FROM cls WHERE label = 1) + 1) / ((SELECT d FROM tot) + 2)) + coalesce(sc.s1, 0) AS score_pos,
-           ln(((SELECT n_docs FROM cls WHERE label = 0) + 1) / ((SELECT d FROM tot) + 2)) + coalesce(sc.s0, 0) AS score_neg
+           ln(((SELECT n_docs FROM cls WHERE label = 1) + 1) / ((SELECT d FROM tot) + 2))
+               + coalesce(sc.s1, 0) AS score_pos,
+           ln(((SELECT n_docs FROM cls WHERE label = 0) + 1) / ((SELECT d FROM tot) + 2))
+               + coalesce(sc.s0, 0) AS score_neg
     FROM d LEFT JOIN sc USING (doc_id) WHERE d.split = 'test'
 )
 SELECT doc_id, label, score_pos, score_neg, CASE WHEN score_pos > score_neg THEN 1 ELSE 0 END AS prediction

@@ -225,9 +225,9 @@ def run_ratings_reports(spark: SparkSession, ratings_path: str, readers_path: st
         F.sum("c").cast("double").alias("value"))
     histogram = per_value.groupBy(F.col("rating").cast("string").alias("group_key")).agg(
         F.sum("c").cast("double").alias("value"))
-    with_city = per_value.join(
-        readers.where(F.col("location").isNotNull()).select("user_id", F.substring_index("location", ",", 1).alias("city")),
-        "user_id")
+    cities = readers.where(F.col("location").isNotNull()).select(
+        "user_id", F.substring_index("location", ",", 1).alias("city"))
+    with_city = per_value.join(cities, "user_id")
     city_avg = with_city.where(explicit).groupBy(F.col("city").alias("group_key")).agg(
         (F.sum(F.col("rating") * F.col("c")).cast("double") / F.sum("c")).alias("value"))
     top = (with_city.groupBy("city").agg(F.sum("c").alias("n"))
