@@ -39,6 +39,7 @@ PAIRS = {
     "ratings_reports": (ratings.ratings_reports, ratings.RATINGS_REPORTS_SQL),
     "monthly_rating_counts": (ratings.monthly_rating_counts, ratings.MONTHLY_RATING_COUNTS_SQL),
     "monthly_author_trend": (ratings.monthly_author_trend, ratings.MONTHLY_AUTHOR_TREND_SQL),
+    "city_rating_drift": (ratings.city_rating_drift, ratings.CITY_RATING_DRIFT_SQL),
     "nb_top_errors": (corpus.nb_top_errors, corpus.NB_TOP_ERRORS_SQL),
     "nb_error_terms": (corpus.nb_error_terms, corpus.NB_ERROR_TERMS_SQL),
     "cv_log_ratio_stability": (corpus.cv_log_ratio_stability, corpus.CV_LOG_RATIO_STABILITY_SQL),

@@ -272,3 +272,28 @@ def monthly_author_trend(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     joined = per_book.join(_authors(catalog), "isbn")
     return joined.groupBy("author", "month").agg(
         F.sum("n").alias("n"), (F.sum("s").cast("double") / F.sum("n")).alias("avg_rating"))
+
+
+def city_rating_drift(ratings: DataFrame, readers: DataFrame) -> DataFrame:
+    """Per city: explicit ratings and their mean in the first (January to June) and second half of the year
+    (UTC months of ``rated_at``), and ``drift = avg_second - avg_first`` (null unless both halves have ratings).
+
+    Ratings are collapsed per ``(user_id, half)`` before the join, so the hot reader is two rows per task.
+    """
+    month = F.month(F.date_from_unix_date(F.floor(F.unix_seconds("rated_at") / 86400).cast("int")))
+    half = F.when(month <= 6, F.lit(1)).otherwise(F.lit(2))
+    per_reader = (
+        ratings.where(_explicit() & F.col("rated_at").isNotNull())
+        .groupBy("user_id", half.alias("half"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
+    )
+    joined = per_reader.join(known_reader_cities(readers), "user_id")
+    out = joined.groupBy("city").agg(
+        F.coalesce(F.sum(F.when(F.col("half") == 1, F.col("n"))), F.lit(0)).alias("n_first"),
+        (F.sum(F.when(F.col("half") == 1, F.col("s"))).cast("double")
+         / F.sum(F.when(F.col("half") == 1, F.col("n")))).alias("avg_first"),
+        F.coalesce(F.sum(F.when(F.col("half") == 2, F.col("n"))), F.lit(0)).alias("n_second"),
+        (F.sum(F.when(F.col("half") == 2, F.col("s"))).cast("double")
+         / F.sum(F.when(F.col("half") == 2, F.col("n")))).alias("avg_second"),
+    )
+    return out.withColumn("drift", F.col("avg_second") - F.col("avg_first"))

@@ -188,6 +188,11 @@ def monthly_author_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.monthly_author_trend(_ratings(spark, data_dir), _catalog(spark, data_dir))
 
 
+def city_rating_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city, the change in mean explicit rating from the first to the second half of the year."""
+    return R.city_rating_drift(_ratings(spark, data_dir), _readers(spark, data_dir))
+
+
 # ---------------------------------------------------------------- the ratings job
 
 REPORTS = ("kind", "histogram", "city_avg", "top_city", "author_count", "user_count")
@@ -428,3 +433,16 @@ SELECT author, CAST(date_trunc('month', CAST(timezone('UTC', rated_at) AS DATE))
        count(*) AS n, avg(rating) AS avg_rating
 FROM r JOIN b USING (isbn) WHERE rating <> 0 AND rated_at IS NOT NULL GROUP BY 1, 2
 """
+
+CITY_RATING_DRIFT_SQL = _RATING_VIEWS + """
+, h AS (
+    SELECT u.city, CASE WHEN month(timezone('UTC', r.rated_at)) <= 6 THEN 1 ELSE 2 END AS half, r.rating
+    FROM r JOIN u USING (user_id) WHERE r.rating <> 0 AND r.rated_at IS NOT NULL
+), agg AS (
+    SELECT city,
+           count(*) FILTER (WHERE half = 1) AS n_first, avg(rating) FILTER (WHERE half = 1) AS avg_first,
+           count(*) FILTER (WHERE half = 2) AS n_second, avg(rating) FILTER (WHERE half = 2) AS avg_second
+    FROM h GROUP BY city
+)
+SELECT city, n_first, avg_first, n_second, avg_second, avg_second - avg_first AS drift FROM agg
+"""
