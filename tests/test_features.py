@@ -48,3 +48,15 @@ def test_hashed_vectors_count_every_token(spark, sf0001):
     got = {r["doc_id"]: sum(r["features"].values) for r in vecs.collect()}
     for r in n_tok.collect():
         assert got[r["doc_id"]] == r["n"]
+
+
+def test_dense_index_with_many_partitions(spark):
+    import random
+
+    rng = random.Random(3)
+    terms = sorted({"".join(rng.choice("abcxyzé1") for _ in range(rng.randint(1, 6))) for _ in range(3000)})
+    vocab = spark.createDataFrame([(t,) for t in terms], "term string").repartition(13)
+    got = FT.dense_index(vocab, "term", "term_id", num_partitions=64).collect()
+    ids = {r["term"]: r["term_id"] for r in got}
+    expected = sorted(terms, key=lambda t: t.encode("utf-8"))
+    assert [ids[t] for t in expected] == list(range(len(terms)))
