@@ -16,7 +16,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6) if abs(v) < 1e6 else float(f"{v:.9g}")
+        return v
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -42,9 +42,27 @@ def duckdb_rows(data_dir: str, sql: str) -> Counter:
     return Counter(tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall())
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _sort_key(row):
+    # Order by the exact fields first, then by floats at low precision, so near-equal rows pair up.
+    return tuple((0, repr(v)) if not isinstance(v, float) else (1, f"{v:.4g}") for v in row)
+
+
 def assert_same_rows(actual: Counter, expected: Counter, label: str = "") -> None:
+    """Multiset equality of rows, doubles compared with a relative tolerance of 1e-9."""
     if actual == expected:
         return
+    left = sorted(actual.elements(), key=_sort_key)
+    right = sorted(expected.elements(), key=_sort_key)
+    if len(left) == len(right) and all(_close(a, b) for a, b in zip(left, right)):
+        return
     missing = expected - actual
     extra = actual - expected
     raise AssertionError(

@@ -261,7 +261,8 @@ def nb_top_errors(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     preds = nb_prior_predictions(spark, data_dir)
     wrong = preds.where(F.col("prediction") != F.col("label")).select(
         "doc_id", "label", "prediction", F.abs(F.col("score_pos") - F.col("score_neg")).alias("margin"))
-    order = [F.desc("margin"), F.asc("doc_id")]
+    # Margins equal up to float noise (identical texts) tie, and the tie goes to doc_id.
+    order = [F.desc(F.round("margin", 9)), F.asc("doc_id")]
     top = wrong.orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
                       "doc_id", "label", "prediction", "margin")
@@ -657,10 +658,11 @@ FROM allx GROUP BY corpus, split, label
 """
 
 NB_TOP_ERRORS_SQL = """
-SELECT CAST(row_number() OVER (ORDER BY margin DESC, doc_id) AS INTEGER) AS rank, doc_id, label, prediction, margin
+SELECT CAST(row_number() OVER (ORDER BY round(margin, 9) DESC, doc_id) AS INTEGER) AS rank,
+       doc_id, label, prediction, margin
 FROM (SELECT doc_id, label, prediction, abs(score_pos - score_neg) AS margin
       FROM (""" + NB_PRIOR_PREDICTIONS_SQL + """) WHERE prediction <> label)
-ORDER BY margin DESC, doc_id LIMIT 20
+ORDER BY round(margin, 9) DESC, doc_id LIMIT 20
 """
 
 _FOLDS = """
