@@ -5,9 +5,13 @@ All take ``(spark, data_dir)``; ``data_dir`` holds the Parquet tables.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from textrate.llm.bpe import decode_ids, encode_texts
 from textrate.llm.language import identify_language, language_profiles
+from textrate.llm.packing import pack_documents
 from textrate.llm.quality import score_quality, train_quality_model
 from textrate.llm.sharding import shuffle_into_shards
 from textrate.session import table_path
@@ -17,6 +21,11 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def default_tokenizer() -> str:
+    """The byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def _fold(parts: int) -> F.Column:
     """Fold of a document by its id, for holding rows out of training."""
     return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(parts))
@@ -51,3 +60,23 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return dealt.select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def document_tokens(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Token count and digests of every document's tokens and of the text decoded from them."""
+    tokenizer = tokenizer or default_tokenizer()
+    decoded = decode_ids(encode_texts(_table(spark, data_dir, "documents"), tokenizer), tokenizer)
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def packed_documents(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """All documents packed into sequences of 1024 tokens; one row per piece, its tokens as a checksum."""
+    packed = pack_documents(_table(spark, data_dir, "documents"), tokenizer or default_tokenizer())
+    return packed.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
