@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from textrate.llm.bpe import decode_ids, encode_texts
 from textrate.llm.language import identify_language, language_profiles
+from textrate.llm.licenses import scan_licenses
 from textrate.llm.packing import pack_documents
 from textrate.llm.quality import score_quality, train_quality_model
 from textrate.llm.sharding import shuffle_into_shards
-from textrate.session import table_path
+from textrate.llm.warc import read_archives, write_archives
+from textrate.session import new_output_dir, table_path
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -80,3 +82,34 @@ def packed_documents(spark: SparkSession, data_dir: str, tokenizer: str | None =
     return packed.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as its record in web archives, which are written to the shared folder and read back."""
+    path = new_output_dir(spark, "archives")
+    write_archives(_table(spark, data_dir, "pages"), path)
+    page = lambda c: F.regexp_extract(c, r"^urn:record:(.*)$", 1).cast("long")
+    return read_archives(spark, path).where("last").select(
+        page("record_id").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        page("refers_to").alias("refers_to"),
+    )
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License phrases and notices of every document, with where the first and last phrase begin."""
+    found = scan_licenses(_table(spark, data_dir, "documents"))
+    words, labels = F.col("phrases.word"), F.col("phrases.label")
+    joined = lambda c: F.array_join(F.sort_array(F.array_distinct(c)), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min(words).alias("first_word"),
+        F.array_max(words).alias("last_word"),
+        joined(labels).alias("base_labels"),
+        joined(F.concat(labels, F.col("notices.label"))).alias("labels"),
+        F.when(F.size("phrases") > 0, 1.0).otherwise(F.coalesce(F.array_max(F.col("notices.score")), F.lit(0.0))).alias("score"),
+    )
