@@ -35,8 +35,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     signature = None
     while True:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        large = _with_smallest(both).where("v > u").select(F.col("v").alias("u"), F.least("u", "m").alias("v")).distinct()
-        small = _with_smallest(large)
+        large = smallest_of_group(both).where("v > u").select(F.col("v").alias("u"), F.least("u", "m").alias("v")).distinct()
+        small = smallest_of_group(large)
         linked = small.select(F.explode(F.array(F.struct("v", "m"), F.struct(F.col("u").alias("v"), "m"))).alias("x"))
         edges = materialize(
             linked.select(F.col("x.v").alias("u"), F.col("x.m").alias("v")).where("u <> v").distinct(), "edges"
@@ -48,10 +48,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         signature = now
 
 
-def _with_smallest(edges: DataFrame) -> DataFrame:
-    """Add ``m``, the smallest ``v`` of each ``u``, to every edge.
+def smallest_of_group(edges: DataFrame) -> DataFrame:
+    """Add ``m``, the smallest ``v`` of each ``u``, to every row of ``edges``.
 
-    A hub's edges are spread over ``SALTS`` keys, so no task holds them all.
+    The rows of a hot ``u`` are spread over ``SALTS`` keys, so no task holds them all.
     """
     edges = edges.withColumn("salt", F.pmod(F.hash("v"), F.lit(SALTS)))
     partial = edges.groupBy("u", "salt").agg(F.min("v").alias("v"))

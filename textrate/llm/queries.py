@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from textrate.llm.bpe import decode_ids, encode_texts
 from textrate.llm.language import identify_language, language_profiles
 from textrate.llm.licenses import scan_licenses
+from textrate.llm.ngram_join import ngram_components
 from textrate.llm.packing import pack_documents
 from textrate.llm.quality import score_quality, train_quality_model
 from textrate.llm.sharding import shuffle_into_shards
@@ -113,3 +114,8 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
         joined(F.concat(labels, F.col("notices.label"))).alias("labels"),
         F.when(F.size("phrases") > 0, 1.0).otherwise(F.coalesce(F.array_max(F.col("notices.score")), F.lit(0.0))).alias("score"),
     )
+
+
+def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate groups of all documents: three-word runs, Jaccard similarity of 0.9 or more."""
+    return ngram_components(_table(spark, data_dir, "documents"), words=3, threshold="0.9")
