@@ -19,7 +19,9 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+
+from textrate.llm.common import id_and
 
 #: How byte-level vocabularies split a text before merging; merges never cross these pieces.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -175,7 +177,7 @@ def encode_texts(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text:
                 yield pa.RecordBatch.from_arrays([some.column(0), pa.ListArray.from_arrays(ends, values)], ["doc_id", "ids"])
 
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    return docs.mapInArrow(run, f"doc_id {docs.schema[0].dataType.simpleString()}, ids array<int>")
+    return docs.mapInArrow(run, id_and(docs, "ids array<int>"))
 
 
 def decode_ids(encoded: DataFrame, tokenizer: str, ids: str = "ids", text: str = "text") -> DataFrame:
@@ -190,5 +192,4 @@ def decode_ids(encoded: DataFrame, tokenizer: str, ids: str = "ids", text: str =
             texts = [coder.decode(v.values.to_numpy(zero_copy_only=False) if v.is_valid else np.zeros(0, int)) for v in batch.column(place)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, text])
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
-    return encoded.mapInArrow(run, f"{schema}, `{text}` string")
+    return encoded.mapInArrow(run, T.StructType([*encoded.schema, T.StructField(text, T.StringType())]))

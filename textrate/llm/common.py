@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, Window, functions as F, types as T
 
 from textrate.session import new_output_dir
 
@@ -22,6 +22,11 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def id_and(ids: DataFrame, fields: str) -> T.StructType:
+    """Schema of a result: the first column of ``ids`` as ``doc_id``, then ``fields`` in DDL."""
+    return T.StructType([T.StructField("doc_id", ids.schema[0].dataType), *T.StructType.fromDDL(fields)])
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Smallest id reachable from every id that occurs in ``edges`` (columns ``a``, ``b``; longs).
 

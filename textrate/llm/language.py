@@ -16,6 +16,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
+from textrate.llm.common import id_and
+
 #: Length of a profile, of a language or of a document.
 PROFILE = 300
 UNDETERMINED = "und"
@@ -118,4 +120,4 @@ def identify_language(docs: DataFrame, profiles: dict, doc_id: str = "doc_id", t
             )
 
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    return docs.mapInArrow(run, f"doc_id {docs.schema[0].dataType.simpleString()}, lang_pred string, score double")
+    return docs.mapInArrow(run, id_and(docs, "lang_pred string, score double"))

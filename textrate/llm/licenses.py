@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from textrate.llm.common import id_and
 from textrate.llm.words import hash_words, kinds, text_slices
 
 #: Phrases that name a license by themselves.
@@ -159,6 +160,9 @@ def scan_licenses(
     match = pa.list_(pa.struct([("label", pa.string()), ("word", pa.int64()), ("score", pa.float64())]))
     return docs.mapInArrow(
         run,
-        f"doc_id {docs.schema[0].dataType.simpleString()}, n_words long, phrases array<struct<label string, word long>>, "
-        "notices array<struct<label string, word long, score double>>",
+        id_and(
+            docs,
+            "n_words long, phrases array<struct<label: string, word: long>>, "
+            "notices array<struct<label: string, word: long, score: double>>",
+        ),
     )

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, functions as F
 
 from textrate.llm.bpe import PIECES, ByteTokenizer, share_tokenizer
-from textrate.llm.common import materialize
+from textrate.llm.common import id_and, materialize
 
 #: Partitions whose open windows are merged with each other.
 MERGED_PARTITIONS = 64
@@ -98,7 +98,6 @@ def pack_documents(
     """
     shared = share_tokenizer(docs.sparkSession, tokenizer)
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    id_type = docs.schema[0].dataType.simpleString()
     names = ["doc_id", "doc_tokens", "start", "length", "ids", "part", "window", "offset", "closed"]
 
     def table(rows: list[tuple], part: int, closed: bool, kind: pa.DataType) -> pa.RecordBatch:
@@ -129,8 +128,8 @@ def pack_documents(
         if rest := list(windows.rest()):
             yield table(rest, part, False, kind)
 
-    schema = (
-        f"doc_id {id_type}, doc_tokens long, start long, length long, ids binary, part long, window long, offset long, closed boolean"
+    schema = id_and(
+        docs, "doc_tokens long, start long, length long, ids binary, part long, window long, offset long, closed boolean"
     )
     placed = materialize(docs.mapInArrow(run, schema), "packed")
     columns = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]

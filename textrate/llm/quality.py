@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from textrate.llm.common import id_and
 from textrate.llm.words import SPACES, hash_words, kinds, mix, text_slices
 
 #: Rows of the word table (words share them by hash) and length of a word vector.
@@ -227,4 +228,4 @@ def score_quality(
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.concatenate(scores or [np.zeros(0)]))], ["doc_id", "score"])
 
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    return docs.mapInArrow(run, f"doc_id {docs.schema[0].dataType.simpleString()}, score double")
+    return docs.mapInArrow(run, id_and(docs, "score double"))

@@ -10,6 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from textrate.llm.bpe import decode_ids, encode_texts
+from textrate.llm.embeddings import embedding_components
 from textrate.llm.language import identify_language, language_profiles
 from textrate.llm.licenses import scan_licenses
 from textrate.llm.ngram_join import ngram_components
@@ -42,11 +43,16 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score")
 
 
+def quality_labels(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """``doc_id``, ``text`` and ``label`` of the labelled documents that may teach; a fifth of all is held out."""
+    labels = _table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    return docs.where(_fold(5) != 0).select("doc_id", "text").join(labels, "doc_id")
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document as the labels mark it; a fifth of them (``held_out``) is kept from training."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    labels = _table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    model = train_quality_model(docs, docs.where(_fold(5) != 0).join(labels, "doc_id"))
+    model = train_quality_model(docs, quality_labels(spark, docs, data_dir))
     found = score_quality(docs, model)
     return found.select(
         "doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
@@ -119,3 +125,9 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents: three-word runs, Jaccard similarity of 0.9 or more."""
     return ngram_components(_table(spark, data_dir, "documents"), words=3, threshold="0.9")
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate groups of all embedding vectors (cosine of 0.9 or more); the smallest id of each is kept."""
+    found = embedding_components(_table(spark, data_dir, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
