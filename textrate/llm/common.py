@@ -36,7 +36,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     connected, never add edges and shrink the diameter geometrically.  Returns
     ``id`` and ``component``; ids without an edge to another id are absent.
     """
-    edges = edges.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
+    edges = materialize(
+        edges.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), "edges"
+    )
     signature = None
     while True:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))

@@ -286,7 +286,8 @@ def ngram_components(
             [pa.array([a for a, _ in found], pa.int64()), pa.array([b for _, b in found], pa.int64())], ["a", "b"]
         )
 
-    sets = docs.join(placed, "doc_id").select("doc_id", "text", "cells").mapInArrow(
+    # The list of candidates grows with the corpus, so it is never broadcast, whatever its size today.
+    sets = docs.join(placed.hint("merge"), "doc_id").select("doc_id", "text", "cells").mapInArrow(
         gather, "pivot long, i long, j long, doc long, grams binary"
     )
     links = sets.repartition("pivot", "i", "j").sortWithinPartitions("pivot", "i", "j").mapInArrow(join, "a long, b long")
