@@ -28,12 +28,13 @@ def spot_signatures(text: Column, common: list[str] = COMMON_WORDS, chain: int =
     counts as a spot, so every text with a content word has a signature.  Null
     texts and texts without a content word have none.
     """
-    words = F.concat(F.lit("^_"), F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
+    words = F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " "))
+    words = F.concat(F.lit("^_"), words, F.lit(" "))
     # Tie each common word to the word after it: "over the lazy dog" becomes "over the_lazy dog".
     tied = F.regexp_replace(words, rf"(?<![^ _])({'|'.join(sorted(common, key=len, reverse=True))}) ", "$1_")
     # One pass finds all chains: a spot, its word, and (looking ahead) the words after that one.
     chains = F.regexp_extract_all(
-        tied, F.lit(rf"(?<![^ ])(?=[^ ]*_)(?=([^ ]+(?: +[^ ]+){{0,{chain - 1}}}))"), F.lit(1)
+        tied, F.lit(rf"(?<![^ ])(?=[^ ]*_[^ _])(?=([^ ]+(?: +[^ ]+){{0,{chain - 1}}}))"), F.lit(1)
     )
     return F.sort_array(F.array_distinct(F.transform(chains, lambda c: F.hash(F.regexp_replace(c, "(?<= )[^ ]*_", "")))))
 
