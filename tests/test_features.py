@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from textrate.functions.text import whitespace_tokens
 from textrate.operators import features as FT
-from textrate.operators.text import token_occurrences
 from textrate.plans.corpus import lines
 
 
 def test_idf_table_matches_ml_idf(spark, sf0001):
     train = lines(spark, sf0001).where("split = 'train'")
-    table = {r["term"]: r["idf"] for r in FT.idf_weights(token_occurrences(train, "whitespace"), train).collect()}
+    table = {r["term"]: r["idf"] for r in FT.idf_from_docs(train).collect()}
     n = 1 << 20
     tokens = train.select(whitespace_tokens("text").alias("tokens"))
     tf = HashingTF(numFeatures=n, inputCol="tokens", outputCol="tf").transform(tokens)

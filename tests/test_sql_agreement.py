@@ -76,6 +76,9 @@ PAIRS = {
     "count_nb_predictions": (corpus.count_nb_predictions, corpus.COUNT_NB_PREDICTIONS_SQL),
     "idf_weights": (corpus.idf_weights, corpus.IDF_WEIGHTS_SQL),
     "idf_by_class_split": (corpus.idf_by_class_split, corpus.IDF_BY_CLASS_SPLIT_SQL),
+    "labeled_union": (corpus.labeled_union, corpus.LABELED_UNION_SQL),
+    "attach_labels": (corpus.attach_labels, corpus.ATTACH_LABELS_SQL),
+    "reader_retention": (ratings.reader_retention, ratings.READER_RETENTION_SQL),
     "tf_idf": (corpus.tf_idf, corpus.TF_IDF_SQL),
     "tfidf_top_terms_per_doc": (corpus.tfidf_top_terms_per_doc, corpus.TFIDF_TOP_TERMS_PER_DOC_SQL),
     "tfidf_nb_predictions": (corpus.tfidf_nb_predictions, corpus.TFIDF_NB_PREDICTIONS_SQL),

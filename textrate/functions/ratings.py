@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A rating text is usable when, trimmed of spaces, it is a decimal integer.
-USABLE_RATING_PATTERN = r"^[+-]?[0-9]+$"
+USABLE_RATING_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def trimmed_rating(rating: Column | str) -> Column:

@@ -27,27 +27,6 @@ def vocabulary_index(vocabulary: DataFrame) -> DataFrame:
     return dense_index(vocabulary.select("term"), "term", "term_id")
 
 
-def idf_weights(occurrences: DataFrame, docs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    """``by..., term, df, idf`` with ``idf = ln((m + 1) / (df + 1))``.
-
-    ``occurrences`` are the token rows of the fitting documents and ``docs`` the
-    documents themselves (empty ones count towards ``m``).  With ``by`` the
-    weights are fitted separately per group.
-    """
-    df_counts = occurrences.select(*by, "doc_id", "term").distinct().groupBy(*by, "term").agg(
-        F.count(F.lit(1)).alias("df")
-    )
-    if by:
-        # One row per group: bounded by the number of groups, safe to broadcast.
-        m = docs.groupBy(*by).agg(F.count(F.lit(1)).alias("m"))
-        joined = df_counts.join(F.broadcast(m), list(by))
-    else:
-        joined = df_counts.withColumn("m", F.lit(docs.count()))
-    return joined.select(
-        *by, "term", "df", F.ln((F.col("m") + 1) / (F.col("df") + 1)).alias("idf")
-    )
-
-
 def document_frequencies(docs: DataFrame, by: tuple[str, ...] = (), tokenizer: str = "whitespace") -> DataFrame:
     """``by..., term, df``: documents containing each term.
 
@@ -98,8 +77,3 @@ def hashed_term_frequencies(docs: DataFrame, num_features: int = HASHED_FEATURES
     """``keep..., features``: whitespace-token counts hashed into a sparse vector."""
     tokens = with_tokens(docs, "whitespace", keep)
     return HashingTF(numFeatures=num_features, inputCol="tokens", outputCol="features").transform(tokens).drop("tokens")
-
-
-def whitespace_occurrences(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """One row per whitespace-token occurrence."""
-    return token_occurrences(docs, "whitespace", keep)

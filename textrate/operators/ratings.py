@@ -257,6 +257,19 @@ def monthly_rating_counts(ratings: DataFrame) -> DataFrame:
     )
 
 
+def reader_retention(ratings: DataFrame) -> DataFrame:
+    """``month, n_readers, n_returning`` per UTC month: its active readers, and those active in any later month too.
+
+    Ratings are first collapsed per reader and month, so a reader is as many rows as there are months.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("rated_at") / 86400).cast("int"))
+    active = ratings.where(F.col("rated_at").isNotNull()).select("user_id", F.trunc(day, "month").alias("month")).distinct()
+    last = F.max("month").over(Window.partitionBy("user_id"))
+    return active.withColumn("last", last).groupBy("month").agg(
+        F.count(F.lit(1)).alias("n_readers"), F.count_if(F.col("month") < F.col("last")).alias("n_returning")
+    )
+
+
 def monthly_author_trend(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     """``author, month, n, avg_rating``: explicit ratings per author and UTC month of ``rated_at``.
 

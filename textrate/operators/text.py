@@ -74,6 +74,6 @@ def labeled_union(positive: DataFrame, negative: DataFrame, label_col: str = "la
     return positive.withColumn(label_col, F.lit(1)).unionByName(negative.withColumn(label_col, F.lit(0)))
 
 
-def attach_labels(rows: DataFrame, labels: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Pair rows (features, predictions) with their labels by key rather than by position."""
-    return rows.join(labels.select(key, "label"), key, "inner")
+def attach_labels(rows: DataFrame, labels: DataFrame, key: str = "doc_id", also: tuple[str, ...] = ()) -> DataFrame:
+    """Pair rows (features, predictions) with their labels, and columns ``also``, by key rather than by position."""
+    return rows.join(labels.select(key, *also, "label"), key, "inner")

@@ -131,6 +131,27 @@ def tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     return FT.tf_idf(TX.token_occurrences(docs, "whitespace", ("doc_id",)), _train_idf(spark, data_dir))
 
 
+def labeled_union(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positive and negative reviews of both corpora as one set, labelled 1 and 0."""
+    reviews = lines(spark, data_dir).select("doc_id", "label", "text").unionByName(
+        files(spark, data_dir).select("doc_id", "label", "text"))
+    of = lambda label: reviews.where(F.col("label") == label).select("doc_id", "text")
+    return TX.labeled_union(of(1), of(0)).select("doc_id", "label", "text")
+
+
+def attach_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """TF-IDF vector of every labelled line-corpus review (terms in byte order and their weights) with its label."""
+    table = spark.read.parquet(table_path(data_dir, "review_lines"))
+    reviews = table.select(F.concat_ws(":", "file_path", "line_no").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    weights = FT.tf_idf(TX.token_occurrences(reviews, "whitespace", ("doc_id",)), _train_idf(spark, data_dir))
+    # A vector is as long as the review has distinct terms.
+    vectors = weights.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("term", "tfidf"))).alias("v"))
+    features = reviews.select("doc_id").join(vectors, "doc_id", "left").withColumn(
+        "v", F.coalesce("v", F.array().cast("array<struct<term:string,tfidf:double>>")))
+    labelled = TX.attach_labels(features, lines(spark, data_dir), also=("split",))
+    return labelled.select("doc_id", "split", "label", F.col("v.term").alias("terms"), F.col("v.tfidf").alias("weights"))
+
+
 def tfidf_top_terms_per_doc(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The k heaviest TF-IDF terms of each test document."""
     test_occ = TX.token_occurrences(lines(spark, data_dir, "test"), "whitespace", ("doc_id",))
@@ -599,6 +620,19 @@ SELECT o.doc_id, o.term, count(*) AS tf, count(*) * any_value(idf.idf) AS tfidf
 FROM ws_occ o JOIN idf USING (term) GROUP BY o.doc_id, o.term
 """
 
+LABELED_UNION_SQL = _CORPUS_VIEWS + """
+SELECT doc_id, label, text FROM d UNION ALL SELECT doc_id, label, text FROM f
+"""
+
+ATTACH_LABELS_SQL = _CORPUS_VIEWS + _IDF + """
+, w AS (
+    SELECT o.doc_id, o.term, count(*) * any_value(idf.idf) AS tfidf
+    FROM ws_occ o JOIN idf USING (term) GROUP BY o.doc_id, o.term
+), v AS (SELECT doc_id, list(term ORDER BY term) AS terms, list(tfidf ORDER BY term) AS weights FROM w GROUP BY doc_id)
+SELECT d.doc_id, d.split, d.label, coalesce(v.terms, []) AS terms, coalesce(v.weights, []) AS weights
+FROM d LEFT JOIN v USING (doc_id)
+"""
+
 TFIDF_TOP_TERMS_PER_DOC_SQL = _CORPUS_VIEWS + _IDF + """
 , w AS (
     SELECT o.doc_id, o.term, count(*) * any_value(idf.idf) AS tfidf

@@ -183,6 +183,11 @@ def monthly_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.monthly_rating_counts(_ratings(spark, data_dir))
 
 
+def reader_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active readers per UTC month and how many of them rate again in a later month, to track engagement."""
+    return R.reader_retention(_ratings(spark, data_dir))
+
+
 def monthly_author_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explicit ratings and their mean per author and UTC month: who gains or loses readers over the year."""
     return R.monthly_author_trend(_ratings(spark, data_dir), _catalog(spark, data_dir))
@@ -428,6 +433,14 @@ SELECT CAST(date_trunc('month', CAST(timezone('UTC', rated_at) AS DATE)) AS DATE
 FROM r WHERE rated_at IS NOT NULL GROUP BY 1
 """
 
+READER_RETENTION_SQL = _RATING_VIEWS + """
+, m AS (SELECT DISTINCT user_id, CAST(date_trunc('month', CAST(timezone('UTC', rated_at) AS DATE)) AS DATE) AS month
+        FROM r WHERE rated_at IS NOT NULL)
+SELECT month, count(*) AS n_readers,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM m AS n WHERE n.user_id = m.user_id AND n.month > m.month)) AS n_returning
+FROM m GROUP BY month
+"""
+
 MONTHLY_AUTHOR_TREND_SQL = _RATING_VIEWS + """
 SELECT author, CAST(date_trunc('month', CAST(timezone('UTC', rated_at) AS DATE)) AS DATE) AS month,
        count(*) AS n, avg(rating) AS avg_rating

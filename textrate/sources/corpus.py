@@ -28,6 +28,11 @@ def _label_of(class_dir) -> F.Column:
     return F.when(class_dir == "pos", F.lit(1)).when(class_dir == "neg", F.lit(0)).cast("int")
 
 
+def _plain(uri: F.Column) -> F.Column:
+    """A file's address without URL encoding; a plus sign stands for itself."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
 def line_corpus(review_lines: DataFrame, splits: tuple[str, ...] = ("train", "test")) -> DataFrame:
     """Classed lines as documents: ``doc_id, split, label, text``.
 
@@ -82,7 +87,7 @@ def read_line_corpus_files(spark: SparkSession, root: str) -> DataFrame:
     )
     earlier = Window.partitionBy("uri").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("lines_before", F.coalesce(F.sum("n_lines").over(earlier), F.lit(0)))
-    rel = F.regexp_extract(F.col("uri"), LINE_FILE_PATTERN, 1)
+    rel = F.regexp_extract(_plain(F.col("uri")), LINE_FILE_PATTERN, 1)
     return scanned.join(blocks, ["uri", "block_start"]).select(
         rel.alias("file_path"),
         (F.col("lines_before") + F.col("row_pos") - F.col("first_pos")).alias("line_index"),
@@ -104,7 +109,7 @@ def read_file_corpus_files(spark: SparkSession, root: str, encoding: str = "UTF-
     rel = F.regexp_extract(F.col("path"), FILE_FILE_PATTERN, 1)
     read = files.select(rel.alias("doc_id"), F.decode(F.col("content"), encoding).alias("text"))
     listed = spark.createDataFrame([(p,) for p in files.inputFiles()], "path string").select(
-        rel.alias("doc_id")
+        F.regexp_extract(_plain(F.col("path")), FILE_FILE_PATTERN, 1).alias("doc_id")
     )
     empty = listed.join(read, "doc_id", "left_anti").select("doc_id", F.lit("").alias("text"))
     docs = read.unionByName(empty)

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -70,15 +70,18 @@ def latest_snapshot(spark: SparkSession, snapshot_dir: str, schema: str) -> Data
 
 
 def _latest_snapshot_state(spark: SparkSession, out_dir: str, schema: str):
-    """``(state, upto)`` of the newest compaction under ``out_dir``, or ``(None, -1)`` when there is none."""
-    try:
-        snaps = spark.read.schema(f"{schema}, upto bigint").parquet(f"{out_dir.rstrip('/')}/{SNAPSHOT_DIR}")
-        upto = snaps.agg(F.max("upto")).first()[0]
-    except AnalysisException:
-        return None, -1
-    if upto is None:
+    """``(state, upto)`` of the newest finished compaction under ``out_dir``, or ``(None, -1)`` when there is none.
+
+    Spark marks a folder with ``_SUCCESS`` once all of it is written; what a
+    crash left behind has no mark and is passed over.
+    """
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{out_dir.rstrip('/')}/{SNAPSHOT_DIR}/upto=*/run=*/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks) or []
+    folders = [mark.getPath().getParent() for mark in found]
+    newest = max(((int(f.getParent().getName().removeprefix("upto=")), f.toString()) for f in folders), default=None)
+    if newest is None:
         return None, -1
-    return snaps.where(F.col("upto") == upto).drop("upto"), int(upto)
+    return spark.read.schema(schema).parquet(newest[1]), newest[0]
 
 
 def _combine(rows: DataFrame, keys: list[str], schema: str, combine: str) -> DataFrame:
@@ -113,7 +116,7 @@ def current_state(spark: SparkSession, out_dir: str, keys: list[str], schema: st
 
 
 def compact(spark: SparkSession, out_dir: str, keys: list[str], schema: str, combine: str) -> int:
-    """Write the state as of the newest batch under ``_snapshot/upto=N`` and return N.
+    """Write the state as of the newest batch to a new folder under ``_snapshot/upto=N`` and return N.
 
     Nothing is deleted: later reads skip the batch folders the snapshot
     covers.  Safe to run while the stream keeps writing newer batches, which
@@ -126,5 +129,5 @@ def compact(spark: SparkSession, out_dir: str, keys: list[str], schema: str, com
     if done >= upto:
         return done
     state = _state(spark, out_dir, keys, schema, combine, upto=int(upto))
-    state.write.mode("errorifexists").parquet(f"{out_dir.rstrip('/')}/{SNAPSHOT_DIR}/upto={upto}")
+    state.write.mode("errorifexists").parquet(f"{out_dir.rstrip('/')}/{SNAPSHOT_DIR}/upto={upto}/run={uuid.uuid4().hex}")
     return int(upto)

@@ -118,21 +118,16 @@ def read_city_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def daily_counts_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                        lateness: str | None = None, available_now: bool = True,
+                        available_now: bool = True,
                         max_files_per_trigger: int | None = 1000,
                         processing_time: str | None = None):
     """Explicit and implicit counts per UTC day of ``rated_at``, late rows included.
 
-    The state is one row per calendar day, so by default no row is ever
-    dropped for lateness: rows 21 days late, and re-deliveries of rows from
-    months ago, all count.  For a stream spanning an unbounded time range,
-    ``lateness`` (for example ``"21 days"``) sets a watermark so that days that
-    far behind the newest row leave the state; rows older than the watermark
-    are then ignored.  Rows without a timestamp are ignored.
+    The state is one row per calendar day, so it needs no watermark and no row
+    is ever dropped for lateness: rows 21 days late, and re-deliveries of rows
+    from months ago, all count.  Rows without a timestamp are ignored.
     """
     usable = _usable_stream(spark, source_dir, max_files_per_trigger).where(F.col("rated_at").isNotNull())
-    if lateness:
-        usable = usable.withWatermark("rated_at", lateness)
     counts = (
         usable
         .groupBy(F.window("rated_at", "1 day").alias("w"))
