@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textrate.operators.ranking import dense_index, top_k_per_group
-from textrate.operators.text import token_occurrences, with_tokens
+from textrate.operators.text import with_tokens
 
 HASHED_FEATURES = 1 << 20
 
