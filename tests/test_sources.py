@@ -1,10 +1,12 @@
 """Reading the corpora straight from files."""
 
 import os
+from collections import Counter
 
 from pyspark.sql import functions as F
 
-from textrate.sources.corpus import read_file_corpus_files, read_line_corpus_files
+from textrate.sources.corpus import read_file_corpus_files, read_line_corpus_files, read_line_documents
+from textrate.sources.delimited import read_catalog_dump
 
 
 def _write(root, rel, data: bytes):
@@ -52,3 +54,21 @@ def test_line_corpus_table_form(spark, odd):
     docs = lines(spark, odd)
     assert docs.where(F.col("doc_id").contains("/unsup/")).count() == 0
     assert docs.select("doc_id").distinct().count() == docs.count()
+
+
+def test_a_quoted_null_is_text(spark, tmp_path):
+    # A made-up dump: semicolons, doubled quotes and the word NULL in every form.
+    lines = ['"ISBN";"Title";"Author";"Year";"Publisher";"Image"', '"1";"NULL";NULL;"2001";"NULL";"x"',
+             'NULL;"a;""NULL"";b";"NULL";NULL;""', '"3";"é";"NULLS"']
+    _write(str(tmp_path), "books.csv", "\n".join(lines).encode("latin-1"))
+    got = {tuple(r) for r in read_catalog_dump(spark, str(tmp_path / "books.csv")).collect()}
+    assert got == {("1", "NULL", None, "2001", "NULL"), (None, 'a;"NULL";b', "NULL", None, ""), ("3", "é", "NULLS", None, None)}
+
+
+def test_line_documents_have_unique_ids(spark, tmp_path):
+    for name in ("train/pos/a b.txt", "train/neg/c.txt", "test/pos/d.txt"):
+        _write(str(tmp_path), f"reviews/{name}", b"same\nsame\n")
+    rows = read_line_documents(spark, str(tmp_path)).collect()
+    assert len({r.doc_id for r in rows}) == 6
+    assert Counter((r.split, r.label, r.text) for r in rows) == {
+        ("train", 1, "same"): 2, ("train", 0, "same"): 2, ("test", 1, "same"): 2}

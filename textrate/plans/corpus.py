@@ -18,7 +18,7 @@ from textrate.operators import features as FT
 from textrate.operators import text as TX
 from textrate.operators.ranking import top_k_per_group
 from textrate.session import table_path
-from textrate.sources.corpus import file_corpus, line_corpus, read_file_corpus_files, read_line_corpus_files
+from textrate.sources.corpus import file_corpus, line_corpus, read_file_corpus_files, read_line_documents
 
 
 def lines(spark: SparkSession, data_dir: str, split: str | None = None) -> DataFrame:
@@ -368,18 +368,14 @@ def approx_top_terms(spark: SparkSession, data_dir: str, k: int = 20) -> DataFra
 def nb_prior_holdout_from_files(spark: SparkSession, corpus_root: str) -> DataFrame:
     """Workload: hand-built model with priors, trained on ``corpus_root/reviews/train`` and
     evaluated on ``corpus_root/reviews/test``; ``corpus_root`` is any Hadoop file system URI."""
-    read = read_line_corpus_files(spark, corpus_root)
-    docs = read.select(
-        F.concat_ws(":", "file_path", F.col("line_index").cast("string")).alias("doc_id"), "split", "label", "text")
+    docs = read_line_documents(spark, corpus_root)
     model = B.train(_split(docs, "train"), "clean")
     return E.accuracy(B.predict_with_prior(model, _split(docs, "test")))
 
 
 def tfidf_nb_holdout_from_files(spark: SparkSession, corpus_root: str) -> DataFrame:
     """Workload: TF-IDF features and multinomial Naive Bayes read from the line-corpus files."""
-    read = read_line_corpus_files(spark, corpus_root)
-    docs = read.select(
-        F.concat_ws(":", "file_path", F.col("line_index").cast("string")).alias("doc_id"), "split", "label", "text")
+    docs = read_line_documents(spark, corpus_root)
     return E.accuracy(B.predict_tfidf_model(_split(docs, "train"), _split(docs, "test")))
 
 

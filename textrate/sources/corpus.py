@@ -61,6 +61,32 @@ def file_corpus(review_files: DataFrame) -> DataFrame:
     )
 
 
+def _scan_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every line below the class folders with its file, the start of its block and its place in the scan."""
+    return spark.read.option("lineSep", "\n").text(f"{root.rstrip('/')}/reviews/{{train,test}}/{{pos,neg}}/*txt").select(
+        F.col("value").alias("text"),
+        F.col("_metadata.file_path").alias("uri"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.monotonically_increasing_id().alias("row_pos"),
+    )
+
+
+def read_line_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The lines of ``root/reviews/{train,test}/{pos,neg}/*txt`` as documents ``doc_id, split, label, text``.
+
+    ``doc_id`` is the file and the line's place in the scan.  It is unique,
+    which is all that training and scoring need, and costs no second pass;
+    ``read_line_corpus_files`` numbers the lines of each file.
+    """
+    rel = F.regexp_extract(_plain(F.col("uri")), LINE_FILE_PATTERN, 1)
+    return _scan_lines(spark, root).select(
+        F.concat_ws(":", rel, F.col("row_pos").cast("string")).alias("doc_id"),
+        F.regexp_extract(rel, LINE_PATH_PATTERN, 1).alias("split"),
+        _label_of(F.regexp_extract(rel, LINE_PATH_PATTERN, 2)).alias("label"),
+        "text",
+    )
+
+
 def read_line_corpus_files(spark: SparkSession, root: str) -> DataFrame:
     """Read ``root/reviews/{train,test}/{pos,neg}/*txt``, one row per line.
 
@@ -71,17 +97,7 @@ def read_line_corpus_files(spark: SparkSession, root: str) -> DataFrame:
     its file plus its position within its own split.  The scan is checkpointed
     once so both uses of the row positions see the same data.
     """
-    pattern = f"{root.rstrip('/')}/reviews/{{train,test}}/{{pos,neg}}/*txt"
-    scanned = (
-        spark.read.option("lineSep", "\n").text(pattern)
-        .select(
-            F.col("value").alias("text"),
-            F.col("_metadata.file_path").alias("uri"),
-            F.col("_metadata.file_block_start").alias("block_start"),
-            F.monotonically_increasing_id().alias("row_pos"),
-        )
-        .checkpoint()
-    )
+    scanned = _scan_lines(spark, root).checkpoint()
     blocks = scanned.groupBy("uri", "block_start").agg(
         F.min("row_pos").alias("first_pos"), F.count(F.lit(1)).alias("n_lines")
     )

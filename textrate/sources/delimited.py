@@ -10,27 +10,30 @@ parallel.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from textrate.sources.tables import CATALOG_COLUMNS, RATINGS_COLUMNS, READERS_COLUMNS, bind_by_position
+from textrate.sources.tables import CATALOG_COLUMNS, RATINGS_COLUMNS, READERS_COLUMNS
 
-DUMP_OPTIONS = {
-    "sep": ";",
-    "quote": '"',
-    "escape": '"',
-    "header": "true",
-    "encoding": "ISO-8859-1",
-    "nullValue": "NULL",
-    "mode": "PERMISSIVE",
-    "multiLine": "false",
-    "inferSchema": "false",
-}
+#: A code point that Unicode keeps out of text: no line holds it.
+NO_TEXT = "\uffff"
+#: Every line of a dump as one value, without the header line of each file.
+LINE_OPTIONS = {"sep": NO_TEXT, "quote": "", "header": "true"}
+FIELD_OPTIONS = {"sep": ";", "quote": '"', "escape": '"', "nullValue": "NULL", "mode": "PERMISSIVE"}
 
 
 def read_dump(spark: SparkSession, path: str, columns, encoding: str = "ISO-8859-1") -> DataFrame:
-    """Read one dump, skip exactly one header line per file, bind fields by position."""
-    opts = dict(DUMP_OPTIONS, encoding=encoding)
-    raw = spark.read.options(**opts).csv(path)
-    return bind_by_position(raw, columns)
+    """Read one dump, skip exactly one header line per file, bind fields by position.
+
+    Spark's parser takes a quoted ``"NULL"`` for a null as well, so such a
+    field is marked before the line is parsed and becomes the text ``NULL``
+    again afterwards.  Surplus fields are ignored, missing ones are null.
+    """
+    lines = spark.read.schema("line string").options(**LINE_OPTIONS, encoding=encoding).csv(path)
+    marked = F.regexp_replace("line", '(^|;)"NULL"(?=;|$)', f'$1"{NO_TEXT}"')
+    fields = ", ".join(f"{name} string" for name, _ in columns)
+    rows = lines.select(F.from_csv(marked, fields, FIELD_OPTIONS).alias("row"))
+    value = lambda name: F.when(F.col(f"row.{name}") == NO_TEXT, "NULL").otherwise(F.col(f"row.{name}"))
+    return rows.select(*[value(name).cast(dtype).alias(name) for name, dtype in columns])
 
 
 def read_ratings_dump(spark: SparkSession, path: str, encoding: str = "ISO-8859-1") -> DataFrame:
