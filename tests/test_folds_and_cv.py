@@ -1,5 +1,6 @@
 """Stratified folds and cross-validation."""
 
+import re
 from collections import Counter
 
 import pytest
@@ -72,3 +73,10 @@ def test_cv_report_equals_separate_trainings(spark, sf0001):
     mean = E.cv_mean_accuracy(E.cv_report(folds, 3)).first()["mean_accuracy_pct"]
     values = [report[i]["accuracy_pct"] for i in (1, 2, 3)]
     assert min(values) <= mean <= max(values)
+
+
+def test_assigning_folds_shuffles_no_text(spark, sf0001):
+    folds = E.stratified_folds(files(spark, sf0001), k=3, seed=42)
+    plan = spark._jvm.PythonSQLUtils.explainString(folds._jdf.queryExecution(), "formatted")
+    moved = re.findall(r"\) (?:Broadcast)?Exchange\nInput \[\d+\]: (.*)", plan)
+    assert moved and not [columns for columns in moved if "text" in columns or "content" in columns]

@@ -75,26 +75,32 @@ def stratified_folds(docs: DataFrame, k: int = 3, seed: int = 42, bucket_digits:
     engine can reproduce.  The class is cut at ``floor(j * n / k)``, so fold
     sizes differ by at most one and the larger folds come last.
 
-    A document's position within its class is computed without a window over
-    the whole class: the first ``bucket_digits`` hex digits of the hash split
-    each class into ordered buckets, positions are numbered within each
-    bucket, and each bucket's offset comes from a table of bucket sizes (at
-    most ``classes * 16**bucket_digits`` rows, broadcast).
+    Only ids are ordered, and only near the cuts: the first ``bucket_digits``
+    hex digits of the hash split each class into ordered buckets, whose sizes
+    tell which buckets hold a cut.  The documents at the cuts (at most ``k - 1``
+    per class, broadcast) then place every document where it is read, so no
+    text is shuffled.  Documents without a label are left out.
     """
     h = F.md5(F.concat(F.lit(f"{seed}:"), F.col("doc_id")))
-    keyed = docs.withColumn("_h", h).withColumn("_b", F.substring(F.col("_h"), 1, bucket_digits))
-    sizes = keyed.groupBy("label", "_b").agg(F.count(F.lit(1)).alias("_bn"))
-    earlier = Window.partitionBy("label").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = (
-        sizes.withColumn("_off", F.coalesce(F.sum("_bn").over(earlier), F.lit(0)))
-        .withColumn("_n", F.sum("_bn").over(Window.partitionBy("label")))
+    ids = docs.select("label", "doc_id", h.alias("_h"), F.substring(h, 1, bucket_digits).alias("_b"))
+    sizes = ids.groupBy("label", "_b").agg(F.count(F.lit(1)).alias("_bn"))
+    upto = F.sum("_bn").over(Window.partitionBy("label").orderBy("_b"))
+    total = F.sum("_bn").over(Window.partitionBy("label"))
+    cut = F.explode(F.transform(F.sequence(F.lit(0), F.lit(k - 1)), lambda j: F.floor(j * F.col("_n") / k)))
+    # Position of each cut in its bucket, from 1.
+    cuts = (
+        sizes.select("label", "_b", "_bn", upto.alias("_upto"), total.alias("_n")).withColumn("_cut", cut)
+        .where("_cut > _upto - _bn AND _cut <= _upto").select("label", "_b", (F.expr("_cut - _upto + _bn")).alias("_r"))
     )
-    in_bucket = Window.partitionBy("label", "_b").orderBy("_h", "doc_id")
-    ranked = keyed.withColumn("_r", F.row_number().over(in_bucket))
-    joined = ranked.join(F.broadcast(sizes.select("label", "_b", "_off", "_n")), ["label", "_b"])
-    position = F.col("_off") + F.col("_r")  # 1-based position within the class
-    fold = F.floor((F.lit(k) * position - 1) / F.col("_n")).cast("int")
-    return joined.withColumn("fold", fold).drop("_h", "_b", "_r", "_off", "_n")
+    near = ids.join(F.broadcast(cuts.select("label", "_b").distinct()), ["label", "_b"])
+    ranked = near.withColumn("_r", F.row_number().over(Window.partitionBy("label", "_b").orderBy("_h", "doc_id")))
+    last = ranked.join(F.broadcast(cuts), ["label", "_b", "_r"]).groupBy("label").agg(
+        F.collect_list(F.struct("_h", "doc_id")).alias("_cuts"))
+    # A document lies before the cuts whose last document does not come before it.
+    before = F.size(F.filter("_cuts", lambda c: c >= F.struct(h.alias("_h"), F.col("doc_id"))))
+    fold = F.lit(k - 1) - F.when(F.col("_cuts").isNull(), 0).otherwise(before)
+    placed = docs.where(F.col("label").isNotNull()).join(F.broadcast(last), "label", "left")
+    return placed.withColumn("fold", fold.cast("int")).drop("_cuts")
 
 
 def fold_splits(folds: DataFrame, k: int = 3) -> DataFrame:
