@@ -36,6 +36,7 @@ from textrate.operators.text import token_occurrences
 
 LABELS = (1, 0)
 TIE_TOLERANCE = 1e-9
+MODEL_TOTALS = "label int, n_docs bigint, n_tokens bigint, vocab_size bigint, tokenizer string"
 
 
 @dataclass(frozen=True)
@@ -203,6 +204,24 @@ def train(train_docs: DataFrame, tokenizer: str = "clean") -> TrainedModel:
     return TrainedModel(stats, counts, likelihood_terms(counts, stats), tokenizer)
 
 
+def save_model(model: TrainedModel, path: str) -> None:
+    """Write a trained model to the new folder ``path``; an existing folder is an error."""
+    spark = model.terms.sparkSession
+    s = model.stats
+    model.counts.write.parquet(f"{path}/counts")
+    totals = [(c, s.n_docs[c], s.n_tokens[c], s.vocab_size, model.tokenizer) for c in LABELS]
+    # Written last: a model without its totals was cut short and does not load.
+    spark.createDataFrame(totals, MODEL_TOTALS).coalesce(1).write.parquet(f"{path}/totals")
+
+
+def load_model(spark: SparkSession, path: str) -> TrainedModel:
+    """The model that ``save_model`` wrote to ``path``; it scores exactly as the saved one."""
+    totals = spark.read.schema(MODEL_TOTALS).parquet(f"{path}/totals").collect()
+    stats = ClassStats({r.label: r.n_docs for r in totals}, {r.label: r.n_tokens for r in totals}, totals[0].vocab_size)
+    counts = spark.read.parquet(f"{path}/counts")
+    return TrainedModel(stats, counts, likelihood_terms(counts, stats), totals[0].tokenizer)
+
+
 def predict_with_prior(model: TrainedModel, docs: DataFrame) -> DataFrame:
     """Score with priors over in-vocabulary occurrences; ties predict 0 and empty documents follow the prior."""
     occ = token_occurrences(docs, model.tokenizer, ("doc_id",))
