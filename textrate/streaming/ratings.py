@@ -77,16 +77,22 @@ def read_rating_histogram(spark: SparkSession, out_dir: str) -> DataFrame:
 def user_counts_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
                        available_now: bool = True, max_files_per_trigger: int | None = 1000,
                         processing_time: str | None = None):
-    """Explicit rating counts per reader key; each batch appends the keys it changed."""
-    counts = (_usable_stream(spark, source_dir, max_files_per_trigger)
-              .where(is_explicit("rating")).groupBy("user_id").agg(F.count(F.lit(1)).alias("n")))
-    sink = foreach_batch_sink(counts, lambda df, bid: write_batch(df, out_dir, bid), "update")
-    return run(sink, checkpoint_dir, available_now, processing_time)
+    """Explicit rating counts per reader key; each batch writes what it adds.
+
+    No streaming state is kept, however many readers there are: the current
+    counts are the sums of all batch additions.
+    """
+    explicit = _usable_stream(spark, source_dir, max_files_per_trigger).where(is_explicit("rating"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")), out_dir, batch_id)
+
+    return run(foreach_batch_sink(explicit, handle), checkpoint_dir, available_now, processing_time)
 
 
 def read_user_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current explicit counts per reader key."""
-    return current_state(spark, out_dir, ["user_id"], USER_COUNTS_SCHEMA, "latest").select("user_id", "n")
+    """Current explicit counts per reader key: the sum of every batch's additions."""
+    return current_state(spark, out_dir, ["user_id"], USER_COUNTS_SCHEMA, "sum").select("user_id", "n")
 
 
 def city_counts_stream(spark: SparkSession, source_dir: str, readers: DataFrame, out_dir: str,
@@ -156,7 +162,7 @@ def compact_running_counts(spark: SparkSession, out_dir: str, kind: str) -> int:
     Returns the newest batch id the snapshot covers (-1 when nothing was written yet).
     """
     layouts = {
-        "users": (["user_id"], USER_COUNTS_SCHEMA, "latest"),
+        "users": (["user_id"], USER_COUNTS_SCHEMA, "sum"),
         "cities": (["city"], CITY_COUNTS_SCHEMA, "sum"),
         "days": (["day"], DAILY_COUNTS_SCHEMA, "latest"),
     }
