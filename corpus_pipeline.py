@@ -34,7 +34,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality classifier, trained on the labelled ones, scores under ``LEAST_QUALITY``."""
-    model = train_quality_model(docs.select("doc_id", "text"), quality_labels(spark, docs, data_dir))
+    model = train_quality_model(docs.select("doc_id", "text"), quality_labels(spark, data_dir))
     found = score_quality(_whole(docs), model, doc_id="row")
     return found.where(F.col("score") >= LEAST_QUALITY).select("doc_id.*")
 

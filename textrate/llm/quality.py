@@ -182,13 +182,15 @@ def fit_network(x: np.ndarray, y: np.ndarray, hidden: int = 32, epochs: int = 60
 
 
 def train_quality_model(
-    docs: DataFrame, labelled: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "label",
+    docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "label",
     rows: int = TRAINING_ROWS, seed: int = 0,
 ) -> tuple[np.ndarray, Network]:
-    """Word vectors from all ``docs`` and a network from the ``labelled`` documents (their text and a 0/1 ``label``).
+    """Word vectors from all ``docs`` and a network from those that ``labels`` marks (``doc_id`` and a 0/1 ``label``).
 
-    Of more than ``rows`` labelled documents those with the smallest hashes of
-    their id are taken.  Null labels and null texts teach nothing.
+    Of more than ``rows`` labels of documents in ``docs`` those with the
+    smallest hashes of their id are taken.  Null labels, null texts and labels
+    without a document teach nothing.  Texts are never shuffled: the chosen
+    labels, at most ``rows``, are sent to where the texts lie.
     """
     table = word_vectors(docs, text, seed)
 
@@ -200,13 +202,17 @@ def train_quality_model(
                     [pa.array([r.tobytes() for r in x], pa.binary()), batch.column(1).slice(at, len(x))], ["x", "label"]
                 )
 
-    taken = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"), F.col(doc_id).alias("id"))
-    taken = taken.dropna().withColumn("h", F.xxhash64("id", F.lit(seed)))
-    if (total := taken.count()) > rows:
-        # A threshold on the hash keeps texts out of a global sort; the few rows beyond the limit are cut below.
+    texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    marks = labels.select(F.col(doc_id).alias("id"), F.col(label).cast("int").alias("label")).dropna()
+    marks = marks.join(texts.select("id"), "id", "left_semi").withColumn("h", F.xxhash64("id", F.lit(seed)))
+    if (total := marks.count()) > rows:
+        # A threshold on the hash leaves few rows beyond the limit, so that only those few are sorted.
         share = min(1.0, 1.1 * rows / total)
-        taken = taken.where(F.col("h") < int(-(1 << 63) + share * ((1 << 64) - 1)))
+        marks = marks.where(F.col("h") < int(-(1 << 63) + share * ((1 << 64) - 1)))
+    chosen = marks.orderBy("h", "id", "label").limit(rows).select("id", "label")
+    taken = texts.join(F.broadcast(chosen), "id").where(F.col("text").isNotNull())
     found = taken.select("text", "label").mapInArrow(pool, "x binary, label int").limit(rows).toPandas()
+    found = found.sort_values(["label", "x"])  # rows arrive in any order, the network must not depend on it
     x = np.array([np.frombuffer(r, np.float32) for r in found["x"]]).reshape(len(found), WIDTH + 1)
     return table, fit_network(x, found["label"].to_numpy(np.float64), seed=seed)
 

@@ -43,16 +43,15 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score")
 
 
-def quality_labels(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """``doc_id``, ``text`` and ``label`` of the labelled documents that may teach; a fifth of all is held out."""
-    labels = _table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    return docs.where(_fold(5) != 0).select("doc_id", "text").join(labels, "doc_id")
+def quality_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``doc_id`` and ``label`` of the labelled documents that may teach; a fifth of all is held out."""
+    return _table(spark, data_dir, "labels").where(_fold(5) != 0).select("doc_id", F.col("quality").alias("label"))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document as the labels mark it; a fifth of them (``held_out``) is kept from training."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    model = train_quality_model(docs, quality_labels(spark, docs, data_dir))
+    model = train_quality_model(docs, quality_labels(spark, data_dir))
     found = score_quality(docs, model)
     return found.select(
         "doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
