@@ -66,7 +66,7 @@ def test_no_prior_model_counts_unknown_words_and_ties(sets):
 
 def test_count_model_uses_library_smoothing(sets):
     train, test = sets
-    preds = {r["doc_id"]: r for r in B.predict_count_model(train, test).collect()}
+    preds = {r["doc_id"]: r for r in B.predict_count_model(B.train(train), test).collect()}
     # priors (d_c + 1) / (d + 2); weights (n + 1) / (N_c + V)
     assert close(preds["8"]["score_pos"], math.log(3 / 5)) and close(preds["8"]["score_neg"], math.log(2 / 5))
     assert close(preds["4"]["score_pos"], math.log(3 / 5) + math.log(4 / 9) + math.log(2 / 9))
@@ -78,7 +78,7 @@ def test_models_refuse_a_single_class(spark, sets):
     _, test = sets
     only_pos = spark.createDataFrame([("1", 1, "great plot")], "doc_id string, label int, text string")
     with pytest.raises(ValueError):
-        B.predict_count_model(only_pos, test).collect()
+        B.predict_count_model(B.train(only_pos), test).collect()
     with pytest.raises(ValueError):
         B.predict_tfidf_model(only_pos, test).collect()
 

@@ -251,20 +251,17 @@ def unknown_token_log_likelihoods(model: TrainedModel, docs: DataFrame) -> DataF
     )
 
 
-def predict_count_model(train_docs: DataFrame, docs: DataFrame, tokenizer: str = "clean") -> DataFrame:
-    """Add-one multinomial Naive Bayes on vocabulary count vectors.
+def predict_count_model(model: TrainedModel, docs: DataFrame) -> DataFrame:
+    """Add-one multinomial Naive Bayes on vocabulary count vectors, from the term counts of ``model``.
 
     ``score_c = ln((d_c + 1) / (d + 2)) + sum ln((n_tc + 1) / (N_c + V))`` over
     in-vocabulary occurrences; ties predict 0.  Both classes must be present.
     """
-    occ = token_occurrences(train_docs, tokenizer, ("doc_id", "label"))
-    counts = class_term_counts(occ).checkpoint()
-    stats = class_stats(train_docs, counts)
+    stats = model.stats
     stats.require_both_classes()
-    d = stats.total_docs
-    base = {c: math.log((stats.n_docs[c] + 1) / (d + 2)) for c in LABELS}
-    test_occ = token_occurrences(docs, tokenizer, ("doc_id",))
-    return predict_strict(score_documents(docs, test_occ, count_model_terms(counts, stats), base))
+    base = {c: math.log((stats.n_docs[c] + 1) / (stats.total_docs + 2)) for c in LABELS}
+    occ = token_occurrences(docs, model.tokenizer, ("doc_id",))
+    return predict_strict(score_documents(docs, occ, count_model_terms(model.counts, stats), base))
 
 
 def train_tfidf_model(train_docs: DataFrame, num_features: int = 1 << 20):

@@ -230,7 +230,8 @@ def test_token_log_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_nb_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-split predictions of add-one Naive Bayes on vocabulary count vectors."""
-    return B.predict_count_model(lines(spark, data_dir, "train"), lines(spark, data_dir, "test"), "clean")
+    model = B.train(lines(spark, data_dir, "train"), "clean")
+    return B.predict_count_model(model, lines(spark, data_dir, "test"))
 
 
 def tfidf_nb_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,11 +261,12 @@ def nb_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nb_variant_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Holdout accuracy of the three variants on the same test split."""
+    """Holdout accuracy of the three variants on the same test split; two of them share one training."""
+    model, test = B.train(lines(spark, data_dir, "train"), "clean"), lines(spark, data_dir, "test")
     variants = (
-        ("prior", nb_prior_predictions(spark, data_dir)),
+        ("prior", B.predict_with_prior(model, test)),
         ("no_prior", nb_no_prior_predictions(spark, data_dir)),
-        ("counts", count_nb_predictions(spark, data_dir)),
+        ("counts", B.predict_count_model(model, test)),
     )
     out = None
     for name, preds in variants:
