@@ -71,6 +71,13 @@ def test_quality_of_unseen_texts(spark, odd_docs, no_docs):
     assert score_quality(no_docs, train_quality_model(no_docs, no_docs.withColumn("label", F.lit(1)))).count() == 0
 
 
+def test_quality_labels_without_a_document_teach_nothing(spark):
+    docs = spark.createDataFrame([(i, f"word {i}") for i in range(20)], "doc_id long, text string")
+    labels = spark.createDataFrame([*((i, 1) for i in range(20)), *((i, 0) for i in range(100, 200))], "doc_id long, label int")
+    scores = [r.score for r in score_quality(docs, train_quality_model(docs, labels, rows=10)).collect()]
+    assert len(scores) == 20 and min(scores) > 0.9  # all labels that count are 1
+
+
 def test_license_phrases_and_notices(spark, odd_docs, no_docs):
     filler = "word " * 300
     docs = spark.createDataFrame(
