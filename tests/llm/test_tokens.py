@@ -2,6 +2,7 @@
 
 import os
 import random
+import zlib
 from collections import defaultdict
 
 import numpy as np
@@ -10,6 +11,7 @@ from tokenizers import Tokenizer
 
 from textrate.llm.bpe import ByteTokenizer, decode_ids, encode_texts
 from textrate.llm.packing import pack_documents
+from textrate.llm.queries import document_shards
 from textrate.llm.sharding import communication_matrix, shuffle_into_shards
 
 PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
@@ -86,3 +88,13 @@ def test_shards_are_a_uniform_shuffle(spark):
     shard = {r.id: r.shard for r in rows}
     together = sum(shard[i] == shard[i + 1] for i in range(3999)) / 3999
     assert abs(together - 1 / 8) < 0.03
+
+
+def test_whole_texts_reach_their_shards(spark, odd_docs, tmp_path):
+    """Sizes and checksums are taken from the dealt texts, not carried along in their place."""
+    odd_docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = document_shards(spark, str(tmp_path))
+    texts = {r.doc_id: (r.text or "").encode() for r in odd_docs.collect()}
+    assert {r.doc_id: (r.size, r.text_crc32) for r in found.collect()} == {i: (len(t) + 1, zlib.crc32(t)) for i, t in texts.items()}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "crc32(" in plan[: plan.index("Window")] and "crc32(" not in plan[plan.index("Window") :]
