@@ -81,6 +81,16 @@ def test_ngram_components_of_odd_rows(odd_docs, no_docs):
     assert ngram_components(no_docs).count() == 0
 
 
+def test_rows_without_an_id_leave_other_links_alone(spark):
+    words = [f"w{i}" for i in range(200)]
+    near = [" ".join([*words[:-1], f"end{i}"]) for i in range(4)]
+    rows = [(7 << 40, near[0]), (None, near[1]), (None, near[1]), (8 << 40, near[2]), (9 << 40, "something else"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    found = [tuple(r) for r in ngram_components(docs).collect()]
+    want = [(7 << 40, 196, 7 << 40), (8 << 40, 196, 7 << 40), (9 << 40, 1, 9 << 40), (None, 196, None), (None, 196, None), (None, 0, None)]
+    assert sorted(found, key=repr) == sorted(want, key=repr)
+
+
 def test_embedding_components_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(20, 24))

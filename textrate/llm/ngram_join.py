@@ -219,7 +219,8 @@ def ngram_components(
     ``component_id`` is the smallest id reachable by links, itself included.
     Every link between different texts is found: sets are compared whole, as
     64-bit hashes.  Texts that are null, empty or all white space have no
-    n-grams and link with nothing.  Rows that share an id (integers only) are
+    n-grams and link with nothing; nor do rows without an id, whose
+    ``component_id`` is null.  Rows that share an id (integers only) are
     one document if their texts are equal; of unequal texts each one's links
     count for the id.  Other columns are ignored.
     """
@@ -241,15 +242,16 @@ def ngram_components(
             )
 
     seen = materialize(docs.mapInArrow(split, "doc_id long, n long, print binary, keys binary"), "parts")
+    able = seen.where("n > 0 and doc_id is not null")
     # Equal sets are one point of the space: the smallest id stands for all of them.
     same = materialize(
-        smallest_of_group(seen.where("n > 0").select(F.col("print").alias("u"), F.col("doc_id").alias("v"))).select(
+        smallest_of_group(able.select(F.col("print").alias("u"), F.col("doc_id").alias("v"))).select(
             F.col("v").alias("doc"), F.col("m").alias("first")
         ),
         "copies",
     )
     # One row per set: the id that stands for it is the only one whose parts are dealt.
-    lone = seen.where("n > 0").join(same.where("doc <> first").select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_anti")
+    lone = able.join(same.where("doc <> first").select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_anti")
     n_buckets = max(64, seen.count() // BUCKET_DOCS)
     regions = materialize(_regions(lone.select("doc_id", "keys"), n_buckets), "regions")
 
