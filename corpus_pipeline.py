@@ -40,10 +40,20 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of documents connected by near-equal five-word runs (Jaccard similarity of 0.8 or more), keep the smallest id."""
-    groups = ngram_components(docs, words=5, threshold="0.8")
-    surplus = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(surplus, "doc_id", "left_anti").select(docs.columns)
+    """Of rows connected by near-equal five-word runs (Jaccard similarity of 0.8 or more), keep one with the smallest id.
+
+    Each row is judged by its own text, so different texts that share an id
+    stand for themselves.  Texts without a word are copies if they share an id.
+    """
+    # Written first, so that every later read sees the same row numbers.
+    rows = materialize(docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")), "numbered")
+    groups = ngram_components(rows, words=5, threshold="0.8", doc_id="number", text="row.text")
+    found = groups.withColumnRenamed("doc_id", "number").join(rows.select("number", "row.doc_id"), "number")
+    wordless = F.when(F.col("n_shingles") == 0, F.col("doc_id"))
+    group = F.when(wordless.isNull(), F.col("component_id"))
+    first = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "number")).alias("first")
+    kept = found.groupBy(wordless.alias("wordless"), group.alias("group")).agg(first).select("first.number")
+    return rows.join(kept, "number", "left_semi").select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
