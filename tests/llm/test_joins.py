@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from textrate.llm.embeddings import embedding_components
-from textrate.llm.ngram_join import link_within, ngram_components
+from textrate.llm.ngram_join import Parts, link_within, ngram_components
 
 
 def components(ids, linked):
@@ -47,6 +47,16 @@ def test_ngram_components_equal_brute_force(spark, size, threshold):
     assert found == {i: (len(sets[i]), want[i]) for i in sets}
 
 
+def test_unrelated_short_sets_share_no_key():
+    rng = np.random.default_rng(2)
+    for size in (1, 2, 4, 8, 12, 30):
+        for threshold in ("0.8", "0.9"):
+            parts = Parts(Fraction(threshold))
+            sets = np.sort(rng.integers(0, 1 << 63, (3000, size)).astype(np.uint64), axis=1)
+            keys = np.concatenate([np.unique(parts.keys(s)) for s in sets])
+            assert len(np.unique(keys)) == len(keys)
+
+
 def test_voronoi_cells_lose_no_link():
     """More sets than one cell holds, in well separated families, so that cells are split."""
     rng = np.random.default_rng(0)

@@ -71,6 +71,24 @@ def test_quality_of_unseen_texts(spark, odd_docs, no_docs):
     assert score_quality(no_docs, train_quality_model(no_docs, no_docs.withColumn("label", F.lit(1)))).count() == 0
 
 
+def test_equal_texts_score_equally_among_any_neighbours(spark):
+    """The same texts, short and long, alone and in batches with others before and after them."""
+    rng = random.Random(8)
+    words = [f"w{i}" for i in range(3000)]
+    own = [" ".join(rng.choices(words, k=k)) for k in (1, 7, 500, 40_000)]
+    labelled = spark.createDataFrame([(i, " ".join(rng.choices(words, k=30)), i % 2) for i in range(200)], "doc_id long, text string, label int")
+    model = train_quality_model(labelled, labelled)
+    scores = {t: set() for t in own}
+    for n in range(6):
+        rows = [(" ".join(rng.choices(words, k=rng.randrange(300))), 0) for _ in range(5 * n)] + [(t, 1) for t in own] * (n + 1)
+        rng.shuffle(rows)
+        docs = spark.createDataFrame(rows, "text string, mine int").coalesce(1)
+        for r in score_quality(docs.selectExpr("named_struct('text', text, 'mine', mine) AS doc_id", "text"), model).collect():
+            if r.doc_id.mine:
+                scores[r.doc_id.text].add(r.score)
+    assert all(len(found) == 1 for found in scores.values())
+
+
 def test_quality_labels_without_a_document_teach_nothing(spark):
     docs = spark.createDataFrame([(i, f"word {i}") for i in range(20)], "doc_id long, text string")
     labels = spark.createDataFrame([*((i, 1) for i in range(20)), *((i, 0) for i in range(100, 200))], "doc_id long, label int")

@@ -59,6 +59,15 @@ def test_packed_sequences_hold_every_token_once(odd_docs, no_docs):
     assert pack_documents(no_docs, PATH).count() == 0
 
 
+@needs_vocabulary
+@pytest.mark.parametrize("text", ["a b" + " " * 3_000_000 + "c  d", "x" + "\n" * 3_000_000, "\t " * 1_500_000 + "<|endoftext|> y"])
+def test_millions_of_blanks_in_a_row_are_packed(spark, text):
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    pieces = sorted(pack_documents(docs, PATH).select("start", "ids").collect())
+    found = np.concatenate([np.frombuffer(r.ids, "<u4") for r in pieces])
+    assert found.tolist() == [*Tokenizer.from_file(PATH).encode(text, add_special_tokens=False).ids, 0]
+
+
 def test_matrix_has_the_right_margins():
     blocks = [0, 1, 17, 400, 3, 99]
     matrix = communication_matrix(blocks, 7, seed=3)

@@ -97,10 +97,12 @@ class ByteTokenizer:
 
     def _stream(self, data: bytes) -> Iterator[int]:
         """Tokens of one piece; a long one passes through a window, from which only settled tokens leave."""
-        at = 0
+        at, seen, tokens = 0, b"", []
         while len(data) - at > self.window:
             settled = at + self.window - self.lookahead
-            for token in self._merge(data[at : at + self.window]):
+            if (window := data[at : at + self.window]) != seen:  # long stretches often repeat one character
+                seen, tokens = window, self._merge(window)
+            for token in tokens:
                 end = at + len(self.tokens[token])
                 if end > settled:
                     break

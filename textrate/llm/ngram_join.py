@@ -21,6 +21,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from fractions import Fraction
 from itertools import groupby
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -87,19 +88,18 @@ class Parts:
             filled = np.flatnonzero(count)
             sums = np.add.reduceat(mix(grams[order]), np.cumsum(count)[filled] - count[filled])
             names = mix(sums + mix(np.uint64(size_class << 40) + filled.astype(np.uint64)))
-            if len(filled) <= apart:  # all filled parts may differ; so may a partner's, which then has this key too
-                names = np.append(names, mix(np.array([size_class], np.uint64)))
+            if len(filled) <= apart:
+                # All filled parts may differ, and then a partner's are as few.  Such sets also meet by single n-grams:
+                # in any common order, the first ones of both hold a common one (``grams`` are sorted).
+                names = np.append(names, mix(grams[: n - ceil(n * self.threshold) + 1] ^ mix(np.array([size_class], np.uint64))))
             else:
                 names = names[np.lexsort((names, -count[filled]))[: apart + 1]]
             out.append(names)
         return np.concatenate(out)
 
 
-def link_within(ids: np.ndarray, sets: list[np.ndarray], threshold: Fraction, side: np.ndarray | None = None) -> list[tuple]:
-    """Edges that connect exactly what the links among ``sets`` connect, at most one per document.
-
-    With ``side``, only links between different sides are sure to be found.
-    """
+def link_within(ids: np.ndarray, sets: list[np.ndarray], threshold: Fraction) -> list[tuple]:
+    """Edges that connect exactly what the links among ``sets`` connect, at most one per document."""
     parent = np.arange(len(ids))
 
     def root(i: int) -> int:

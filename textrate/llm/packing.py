@@ -7,7 +7,7 @@ is still open at the end of all partitions is merged.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -16,7 +16,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, functions as F
 
-from textrate.llm.bpe import PIECES, ByteTokenizer, share_tokenizer
+from textrate.llm.bpe import PIECES, share_tokenizer, tokenizer_of
 from textrate.llm.common import id_and, materialize
 
 #: Partitions whose open windows are merged with each other.
@@ -26,11 +26,20 @@ LEAST_CUT = 32
 
 
 @lru_cache(maxsize=2)
-def _encoding(document: str) -> tiktoken.Encoding:
-    own = ByteTokenizer(document)
+def _encoder(document: str) -> Callable[[str], np.ndarray]:
+    """Token ids of a text, for the tokenizer of a JSON document."""
+    own = tokenizer_of(document)
     special = set(own.specials.values())
     ranks = {token: i for i, token in enumerate(own.tokens) if i not in special}
-    return tiktoken.Encoding("packing", pat_str=PIECES, mergeable_ranks=ranks, special_tokens=own.specials)
+    fast = tiktoken.Encoding("packing", pat_str=PIECES, mergeable_ranks=ranks, special_tokens=own.specials)
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return np.array(fast.encode(text, allowed_special="all"), "<u4")
+        except ValueError:  # about a million blanks in a row are too many for its regular expression
+            return np.frombuffer(own.encode(text), "<u4")
+
+    return encode
 
 
 class OpenWindows:
@@ -113,12 +122,12 @@ def pack_documents(
         )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, windows = _encoding(shared.value), OpenWindows(width, open_windows)
+        encode, windows = _encoder(shared.value), OpenWindows(width, open_windows)
         part, out, kind = TaskContext.get().partitionId(), [], pa.int64()
         for batch in batches:
             kind = batch.schema[0].type
             for i, value in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.array([*coder.encode(value.as_py() or "", allowed_special="all"), end_id], "<u4")
+                ids = np.append(encode(value.as_py() or ""), np.uint32(end_id))
                 out.extend(windows.add((i, len(ids)), ids))
                 if len(out) >= 2_000:
                     yield table(out, part, True, kind)

@@ -22,6 +22,8 @@ from textrate.llm.words import hash_words, kinds, text_slices
 #: Rows of the word table (words share them by hash) and length of a word vector.
 WORD_ROWS = 1 << 15
 WIDTH = 64
+#: Words of a text whose vectors are summed at once.
+PART = 1 << 14
 #: Most labelled documents that the network is fitted on, chosen by a hash of their id.
 TRAINING_ROWS = 20_000
 
@@ -119,13 +121,16 @@ def _pool(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> np.ndarra
     count = np.diff(first)
     full = np.flatnonzero(count)
     if len(full):
-        # Sums over parts of a text keep the gathered vectors small for texts of any length.
-        cuts = np.union1d(first[:-1][full], np.arange(0, len(rows), 1 << 14))
+        # Sums over parts of a text keep the gathered vectors small for texts of any length.  Parts are counted from
+        # the text's own start, so that equal texts have equal sums whatever texts lie beside them.
+        parts_of = -(-count[full] // PART)
+        begin = np.cumsum(parts_of) - parts_of
+        cuts = np.repeat(first[:-1][full], parts_of) + (np.arange(parts_of.sum()) - np.repeat(begin, parts_of)) * PART
         parts = np.empty((len(cuts), WIDTH), np.float32)
         for i in range(0, len(cuts), 64):
             end = cuts[i + 64] if i + 64 < len(cuts) else len(rows)
             parts[i : i + 64] = np.add.reduceat(table[rows[cuts[i] : end]], cuts[i : i + 64] - cuts[i], axis=0)
-        out[full, :WIDTH] = np.add.reduceat(parts, np.searchsorted(cuts, first[:-1][full]), axis=0) / count[full, None]
+        out[full, :WIDTH] = np.add.reduceat(parts, begin, axis=0) / count[full, None]
     out[:, WIDTH] = np.log1p(count)
     return out
 
@@ -142,7 +147,9 @@ class Network(NamedTuple):
     temperature: float
 
     def logits(self, x: np.ndarray) -> np.ndarray:
-        return np.maximum((x - self.mean) / self.scale @ self.w1 + self.b1, 0) @ self.w2 + self.b2
+        """One value per row; plain sums, because a matrix product may round a row differently among other rows."""
+        hidden = (((x - self.mean) / self.scale)[:, :, None] * self.w1).sum(axis=1) + self.b1
+        return (np.maximum(hidden, 0) * self.w2).sum(axis=1) + self.b2
 
     def score(self, x: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.logits(x) / self.temperature, -50, 50)))

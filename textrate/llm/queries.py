@@ -10,14 +10,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from textrate.llm.bpe import decode_ids, encode_texts
+from textrate.llm.common import materialize
 from textrate.llm.embeddings import embedding_components
 from textrate.llm.language import identify_language, language_profiles
 from textrate.llm.licenses import scan_licenses
+from textrate.llm.merkle import folded, joined_digest, prove_rows, row_digest
 from textrate.llm.ngram_join import ngram_components
 from textrate.llm.packing import pack_documents
 from textrate.llm.quality import score_quality, train_quality_model
 from textrate.llm.sharding import shuffle_into_shards
 from textrate.llm.warc import read_archives, write_archives
+from textrate.llm.whitening import whiten_vectors
+from textrate.llm.whole_packing import pack_whole_documents
 from textrate.session import new_output_dir, table_path
 
 
@@ -25,9 +29,9 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def default_tokenizer() -> str:
-    """The byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def default_tokenizer(name: str = "byte_bpe_50k.json") -> str:
+    """A vocabulary in the folder that ``TOKENIZER_DIR`` names, the byte-level one if none is asked for."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def _fold(parts: int) -> F.Column:
@@ -133,3 +137,36 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all embedding vectors (cosine of 0.9 or more); the smallest id of each is kept."""
     found = embedding_components(_table(spark, data_dir, "embeddings"))
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle proof of every document, tried on a copy of the table in which a fifth of the texts are lower-cased.
+
+    ``folded_root`` follows from the copy and the proof; ``verified`` says whether it is the manifest's root, which
+    it is unless lower-casing changed the text.
+    """
+    docs = _table(spark, data_dir, "documents")
+    digest = lambda text: row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    altered = F.when(_fold(5) == 0, digest(F.translate("text", capitals, capitals.lower())))
+    # Digests are computed once and written; the texts are neither sorted nor shuffled.
+    leaves = materialize(docs.select("doc_id", "source", digest(F.col("text")).alias("digest"), altered.alias("altered")), "digests")
+    siblings = F.transform("path", lambda level: F.concat(level["left"], level["right"]))
+    found = prove_rows(leaves, "source", "doc_id").select(
+        "doc_id", F.col("digest").alias("leaf"), "subroot", "root",
+        joined_digest(F.array_join(siblings, "")).alias("proof_sha256"),
+        folded(F.coalesce("altered", "digest"), F.col("path")).alias("folded_root"),
+    )
+    return found.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sixteen whitened coordinates of every embedding vector, a row for each."""
+    found = whiten_vectors(_table(spark, data_dir, "embeddings"), 16)
+    return found.withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def whole_packed_documents(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """All documents packed whole into as few sequences of 4096 tokens as possible; a piece's tokens as a checksum."""
+    packed = pack_whole_documents(_table(spark, data_dir, "documents"), tokenizer or default_tokenizer("word_bpe_49k.json"))
+    return packed.select("doc_id", F.col("piece").cast("int").alias("piece"), "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
