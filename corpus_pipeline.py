@@ -19,6 +19,9 @@ from textrate.session import table_path
 
 #: Documents that score less are rejected.
 LEAST_QUALITY = 0.3
+#: Least likeness to the nearest language.  Of unseen texts, those in a language without a profile mostly score 0.2 to
+#: 0.35, the others 0.5 and more.
+LEAST_LIKENESS = 0.4
 
 
 def _whole(docs: DataFrame) -> DataFrame:
@@ -27,13 +30,21 @@ def _whole(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language: null texts and texts without a letter."""
+    """Drop documents in no known language: null texts, texts without a letter, and texts unlike every profile.
+
+    Profiles come from the rows of ``docs`` that name their language; without any, nothing is known and nothing stays.
+    Every row is judged by itself, so repeated rows stay or go together.
+    """
     found = identify_language(_whole(docs), language_profiles(docs), doc_id="row")
-    return found.where(F.col("lang_pred") != UNDETERMINED).select("doc_id.*")
+    known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LIKENESS)
+    return found.where(known).select("doc_id.*")
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier, trained on the labelled ones, scores under ``LEAST_QUALITY``."""
+    """Drop documents that the quality classifier, trained on the labelled ones, scores under ``LEAST_QUALITY``.
+
+    Equal texts score equally, so repeated rows stay or go together; a null text counts as an empty one.
+    """
     model = train_quality_model(docs.select("doc_id", "text"), quality_labels(spark, data_dir))
     found = score_quality(_whole(docs), model, doc_id="row")
     return found.where(F.col("score") >= LEAST_QUALITY).select("doc_id.*")
@@ -57,7 +68,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack the remaining documents into sequences of 1024 tokens."""
+    """Pack the remaining documents into sequences of 1024 tokens; repeated rows are packed as documents of their own."""
     return pack_documents(docs, default_tokenizer())
 
 
