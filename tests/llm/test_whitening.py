@@ -49,4 +49,4 @@ def test_vectors_without_spread_have_no_components(spark):
     line = whiten_vectors(spark.createDataFrame([(i, [float(i), 2.0 * i]) for i in range(9)], schema)).collect()
     assert {r.component for r in line} == {1} and len(line) == 9
     far = whiten_vectors(spark.createDataFrame([(1, [1e30, 0.0]), (2, [-1e30, 0.0]), (3, [0.0, 1.0])], schema)).collect()
-    assert len(far) == 6 and max(r.deviation for r in far) > 1 << 62
+    assert len(far) == 3 and max(r.deviation for r in far) > 1 << 62
