@@ -55,6 +55,10 @@ class ClassStats:
         """Smoothing denominator ``N_c + V + 1``; the extra slot is for unknown words."""
         return self.n_tokens.get(label, 0) + self.vocab_size + 1
 
+    def smoothed(self, label: int, smoothing: float) -> float:
+        """The denominator if every term, and one unknown one, counts ``smoothing`` more."""
+        return float(self.n_tokens.get(label, 0) + smoothing * (self.vocab_size + 1))
+
     def prior(self, label: int) -> float:
         if self.total_docs == 0:
             raise ValueError("the training data holds no documents")
@@ -111,13 +115,13 @@ def _pivot_counts(counts: DataFrame) -> DataFrame:
     )
 
 
-def likelihood_terms(counts: DataFrame, stats: ClassStats) -> DataFrame:
+def likelihood_terms(counts: DataFrame, stats: ClassStats, smoothing: float = 1) -> DataFrame:
     """Term table of the smoothed model: ``term, n1, n0, p1, p0, lp1, lp0`` with
-    ``p = (n + 1) / D_c`` and ``lp = ln p``."""
+    ``p = (n + smoothing) / D_c`` and ``lp = ln p``."""
     t = _pivot_counts(counts)
     probs = t.select(
         "term", "n1", "n0",
-        *[((F.col(f"n{c}") + 1) / F.lit(float(stats.denom(c)))).alias(f"p{c}") for c in LABELS],
+        *[((F.col(f"n{c}") + smoothing) / F.lit(stats.smoothed(c, smoothing))).alias(f"p{c}") for c in LABELS],
     )
     return probs.select("*", *[F.ln(F.col(f"p{c}")).alias(f"lp{c}") for c in LABELS])
 
@@ -192,7 +196,7 @@ class TrainedModel:
     tokenizer: str
 
 
-def train(train_docs: DataFrame, tokenizer: str = "clean") -> TrainedModel:
+def train(train_docs: DataFrame, tokenizer: str = "clean", smoothing: float = 1) -> TrainedModel:
     """Fit the smoothed model on labelled documents ``doc_id, label, text``.
 
     The per-class term counts are checkpointed once; the vocabulary size,
@@ -201,11 +205,11 @@ def train(train_docs: DataFrame, tokenizer: str = "clean") -> TrainedModel:
     occ = token_occurrences(train_docs, tokenizer, ("doc_id", "label"))
     counts = class_term_counts(occ).checkpoint()
     stats = class_stats(train_docs, counts)
-    return TrainedModel(stats, counts, likelihood_terms(counts, stats), tokenizer)
+    return TrainedModel(stats, counts, likelihood_terms(counts, stats, smoothing), tokenizer)
 
 
 def save_model(model: TrainedModel, path: str) -> None:
-    """Write a trained model to the new folder ``path``; an existing folder is an error."""
+    """Write a trained model (smoothing 1) to the new folder ``path``; an existing folder is an error."""
     spark = model.terms.sparkSession
     s = model.stats
     model.counts.write.parquet(f"{path}/counts")

@@ -29,9 +29,19 @@ def _explicit():
     return is_explicit("rating")
 
 
-def explicit_ratings(ratings: DataFrame) -> DataFrame:
+def explicit_ratings(ratings: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     """Explicit ratings only (value not 0), repeats kept."""
-    return ratings.where(_explicit()).select("user_id", "isbn", "rating")
+    return ratings.where(_explicit()).select("user_id", "isbn", "rating", *also)
+
+
+def current_ratings(ratings: DataFrame) -> DataFrame:
+    """``user_id, isbn, rating, rated_at``: each reader's latest rating of each book.
+
+    A rating without a time is older than any other; of ratings at the same
+    time the highest counts.  So rows may come in any order and more than once.
+    """
+    newest = ratings.groupBy("user_id", "isbn").agg(F.max(F.struct("rated_at", "rating")).alias("newest"))
+    return newest.select("user_id", "isbn", "newest.rating", "newest.rated_at")
 
 
 def rating_kind_counts(ratings: DataFrame) -> DataFrame:

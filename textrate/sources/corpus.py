@@ -51,6 +51,15 @@ def line_corpus(review_lines: DataFrame, splits: tuple[str, ...] = ("train", "te
     )
 
 
+def unlabelled_lines(review_lines: DataFrame) -> DataFrame:
+    """Lines that belong to no class as documents: ``doc_id, label, text`` with a null label, empty texts included."""
+    return review_lines.where(F.col("file_path").startswith("reviews/train/unsup/")).select(
+        F.concat_ws(":", "file_path", F.col("line_no").cast("string")).alias("doc_id"),
+        F.lit(None).cast("int").alias("label"),
+        F.coalesce(F.col("text"), F.lit("")).alias("text"),
+    )
+
+
 def file_corpus(review_files: DataFrame) -> DataFrame:
     """Review files as documents: ``doc_id, label, text``; ``doc_id`` is the relative path."""
     p = F.col("file_path")

@@ -31,7 +31,8 @@ def read_dump(spark: SparkSession, path: str, columns, encoding: str = "ISO-8859
     lines = spark.read.schema("line string").options(**LINE_OPTIONS, encoding=encoding).csv(path)
     marked = F.regexp_replace("line", '(^|;)"NULL"(?=;|$)', f'$1"{NO_TEXT}"')
     fields = ", ".join(f"{name} string" for name, _ in columns)
-    rows = lines.select(F.from_csv(marked, fields, FIELD_OPTIONS).alias("row"))
+    # As a generated column the parsed line is kept; Spark would otherwise parse it again for every use of a field.
+    rows = lines.select(F.explode(F.array(F.from_csv(marked, fields, FIELD_OPTIONS))).alias("row"))
     value = lambda name: F.when(F.col(f"row.{name}") == NO_TEXT, "NULL").otherwise(F.col(f"row.{name}"))
     return rows.select(*[value(name).cast(dtype).alias(name) for name, dtype in columns])
 

@@ -84,7 +84,9 @@ def _latest_snapshot_state(spark: SparkSession, out_dir: str, schema: str):
     return spark.read.schema(schema).parquet(newest[1]), newest[0]
 
 
-def _combine(rows: DataFrame, keys: list[str], schema: str, combine: str) -> DataFrame:
+def _combine(rows: DataFrame, keys: list[str], schema: str, combine: str | Callable[[DataFrame], DataFrame]) -> DataFrame:
+    if callable(combine):
+        return combine(rows)
     values = [c.split()[0] for c in schema.split(",") if c.split()[0] not in keys]
     if combine == "sum":
         return rows.groupBy(*keys).agg(*[F.sum(v).cast("bigint").alias(v) for v in values])
@@ -94,7 +96,7 @@ def _combine(rows: DataFrame, keys: list[str], schema: str, combine: str) -> Dat
     raise ValueError("combine must be 'latest' or 'sum'")
 
 
-def _state(spark: SparkSession, out_dir: str, keys: list[str], schema: str, combine: str,
+def _state(spark: SparkSession, out_dir: str, keys: list[str], schema: str, combine: str | Callable[[DataFrame], DataFrame],
            upto: int | None = None) -> DataFrame:
     snapshot, done = _latest_snapshot_state(spark, out_dir, schema)
     rows = read_batches(spark, out_dir, schema).where(F.col("batch_id") > done)
@@ -105,9 +107,9 @@ def _state(spark: SparkSession, out_dir: str, keys: list[str], schema: str, comb
     return _combine(rows, keys, schema, combine)
 
 
-def current_state(spark: SparkSession, out_dir: str, keys: list[str], schema: str, combine: str) -> DataFrame:
+def current_state(spark: SparkSession, out_dir: str, keys: list[str], schema: str, combine: str | Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The state of a sink written per batch: ``combine`` is ``"latest"`` for changelogs of
-    running values and ``"sum"`` for per-batch additions.
+    running values, ``"sum"`` for per-batch additions, or a function that merges the rows of a key.
 
     The newest compaction snapshot (if any) stands for every batch up to its
     ``upto``; only the batch folders after it are read.
@@ -115,7 +117,7 @@ def current_state(spark: SparkSession, out_dir: str, keys: list[str], schema: st
     return _state(spark, out_dir, keys, schema, combine)
 
 
-def compact(spark: SparkSession, out_dir: str, keys: list[str], schema: str, combine: str) -> int:
+def compact(spark: SparkSession, out_dir: str, keys: list[str], schema: str, combine: str | Callable[[DataFrame], DataFrame]) -> int:
     """Write the state as of the newest batch to a new folder under ``_snapshot/upto=N`` and return N.
 
     Nothing is deleted: later reads skip the batch folders the snapshot

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textrate.functions.ratings import is_explicit
+from textrate.operators.ratings import current_ratings
 from textrate.sources.tables import known_reader_cities, rejected_ratings, usable_ratings
 from textrate.streaming.common import (
     RATINGS_SCHEMA,
@@ -47,6 +48,8 @@ CLEAN_SCHEMA = "user_id string, isbn string, rating int, rated_at timestamp"
 USER_COUNTS_SCHEMA = "user_id string, n bigint"
 CITY_COUNTS_SCHEMA = "city string, n bigint"
 DAILY_COUNTS_SCHEMA = "day date, n_explicit bigint, n_implicit bigint"
+CURRENT_RATINGS_KEYS = ["user_id", "isbn"]
+CURRENT_RATINGS_SCHEMA = CLEAN_SCHEMA
 QUARANTINE_SCHEMA = "user_id string, isbn string, rating string, rated_at timestamp, reason string"
 
 
@@ -170,3 +173,28 @@ def compact_running_counts(spark: SparkSession, out_dir: str, kind: str) -> int:
         raise ValueError(f"kind must be one of {sorted(layouts)}")
     keys, schema, combine = layouts[kind]
     return compact(spark, out_dir, keys, schema, combine)
+
+
+def current_ratings_stream(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
+                           available_now: bool = True, max_files_per_trigger: int | None = 1000,
+                           processing_time: str | None = None, merge_every: int = 10):
+    """Keep a table of each reader's current rating of each book, which every batch updates.
+
+    A batch writes the newest rating of each pair that it touches; every
+    ``merge_every`` batches these updates are merged into a new version of the
+    table, so that readers never face many of them.  Merging takes the newest
+    rating, so late, repeated and replayed rows change nothing, and no
+    streaming state is kept.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(current_ratings(batch), table_dir, batch_id)
+        if (batch_id + 1) % merge_every == 0:
+            compact(spark, table_dir, CURRENT_RATINGS_KEYS, CURRENT_RATINGS_SCHEMA, current_ratings)
+
+    stream = _usable_stream(spark, source_dir, max_files_per_trigger)
+    return run(foreach_batch_sink(stream, handle), checkpoint_dir, available_now, processing_time)
+
+
+def read_current_ratings(spark: SparkSession, table_dir: str) -> DataFrame:
+    """``user_id, isbn, rating, rated_at``: one row per pair that has a usable rating."""
+    return current_state(spark, table_dir, CURRENT_RATINGS_KEYS, CURRENT_RATINGS_SCHEMA, current_ratings)
