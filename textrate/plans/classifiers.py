@@ -19,8 +19,8 @@ LOG = logging.getLogger(__name__)
 
 def logistic_review_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test reviews classified by a logistic regression on the TF-IDF features of the training reviews."""
-    vectors = unit_tfidf_vectors(lines(spark, data_dir, "train"), lines(spark, data_dir))
-    model = fit_logistic(vectors.where("split = 'train'").select("label", "features"))
+    vectors, n_words = unit_tfidf_vectors(lines(spark, data_dir, "train"), lines(spark, data_dir))
+    model = fit_logistic(vectors.where("split = 'train'"), n_words)
     found = predict_logistic(model, vectors.where("split = 'test'"))
     right = found.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
     LOG.info("test accuracy of the logistic regression: %s", right)
