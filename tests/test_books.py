@@ -56,6 +56,19 @@ def test_recommendations_are_the_best_unrated_books(spark, tastes):
     assert np.mean(liked) > 0.9
 
 
+def test_every_reader_is_served_by_many_tasks(spark, tastes, monkeypatch):
+    """Several blocks of books, and readers dealt to tasks that are not merged."""
+    monkeypatch.setattr("textrate.operators.recommend.BLOCK_BOOKS", 7)
+    catalog, model = spark.createDataFrame([(f"b{b:02}",) for b in range(40)], "isbn string"), fit_ratings(tastes[1], rank=2)
+    one_task = {tuple(r) for r in recommend(model, tastes[1], catalog, 3).select("user_id", "rank", "isbn").collect()}
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert {tuple(r) for r in recommend(model, tastes[1], catalog, 3).select("user_id", "rank", "isbn").collect()} == one_task
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len({u for u, *_ in one_task}) >= 59
+
+
 def test_an_empty_catalog_recommends_nothing(spark, tastes):
     assert recommend(fit_ratings(tastes[1], rank=2), tastes[1], spark.createDataFrame([], "isbn string")).count() == 0
 
