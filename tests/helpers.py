@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("book_ratings", "readers", "book_catalog", "review_lines", "review_files")
+TABLES = ("book_ratings", "readers", "book_catalog", "review_lines", "review_files", "review_books")
 
 
 def _norm(v):

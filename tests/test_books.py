@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from textrate.operators.recommend import fit_ratings, recommend
+from textrate.operators.sessions import reading_sessions
 from textrate.operators.similarity import similar_books
 from textrate.plans import books
 from textrate.streaming import ratings as SR
@@ -92,10 +93,27 @@ def test_similar_books_equal_brute_force(spark, tastes, min_shared, threshold):
     assert found.keys() == want.keys() and all(found[p] == pytest.approx(want[p], abs=2e-6) for p in want)
 
 
+JOBS = {
+    "similar_books": (books.similar_books, books.SIMILAR_BOOKS_SQL),
+    "reading_sessions": (books.reading_sessions, books.READING_SESSIONS_SQL),
+    "review_rating_agreement": (books.review_rating_agreement, books.REVIEW_RATING_AGREEMENT_SQL),
+}
+
+
 @pytest.mark.parametrize("dataset", ["sf001", "odd"])
-def test_similar_books_match_reference_sql(spark, request, dataset):
-    data_dir = request.getfixturevalue(dataset)
-    assert_same_rows(rows_of(books.similar_books(spark, data_dir)), duckdb_rows(data_dir, books.SIMILAR_BOOKS_SQL))
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_matches_reference_sql(spark, request, dataset, name):
+    data_dir, (job, sql) = request.getfixturevalue(dataset), JOBS[name]
+    assert_same_rows(rows_of(job(spark, data_dir)), duckdb_rows(data_dir, sql), name)
+
+
+def test_a_pause_of_exactly_the_gap_ends_a_session(spark):
+    start = dt.datetime(2026, 3, 1, 7, 30)
+    gap, tick = dt.timedelta(hours=2), dt.timedelta(microseconds=1)
+    times = [start, start + gap - tick, start + gap - tick, start + 2 * gap - 2 * tick, start + 3 * gap - 2 * tick, None]
+    rows = [("u", f"b{i % 2}", 5, t) for i, t in enumerate(times)]
+    found = sorted(tuple(r) for r in reading_sessions(spark.createDataFrame(rows, RATINGS), gap_hours=2).collect())
+    assert found == [("u", times[0], times[3], 4, 2), ("u", times[4], times[4], 1, 1)]
 
 
 @pytest.mark.parametrize("seed", [1, 2])

@@ -86,11 +86,17 @@ def test_smoothing_choice_equals_separate_trainings(spark):
     assert all(r.test_accuracy is None for a, r in found.items() if a != best)
 
 
+JOBS = {
+    "classify_unlabelled_reviews": (classifiers.classify_unlabelled_reviews, classifiers.CLASSIFY_UNLABELLED_REVIEWS_SQL),
+    "review_phrases": (classifiers.review_phrases, classifiers.REVIEW_PHRASES_SQL),
+}
+
+
 @pytest.mark.parametrize("dataset", ["sf001", "odd"])
-def test_unlabelled_reviews_match_reference_sql(spark, request, dataset):
-    data_dir = request.getfixturevalue(dataset)
-    found = rows_of(classifiers.classify_unlabelled_reviews(spark, data_dir))
-    assert_same_rows(found, duckdb_rows(data_dir, classifiers.CLASSIFY_UNLABELLED_REVIEWS_SQL))
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_matches_reference_sql(spark, request, dataset, name):
+    data_dir, (job, sql) = request.getfixturevalue(dataset), JOBS[name]
+    assert_same_rows(rows_of(job(spark, data_dir)), duckdb_rows(data_dir, sql), name)
 
 
 SCORE_ALONE = """
@@ -110,5 +116,5 @@ def test_a_saved_model_scores_alike_in_a_new_process(spark, sf0001, tmp_path):
     lines.where("file_path LIKE 'reviews/train/unsup/%'").write.parquet(f"{changed}/review_lines.parquet")
     root = os.path.dirname(os.path.dirname(os.path.abspath(corpus.__file__)))
     env = os.environ | {"PYTHONPATH": os.path.dirname(root)}
-    subprocess.run([sys.executable, "-c", SCORE_ALONE, changed, model, out], env=env, check=True, capture_output=True)
-    assert_same_rows(rows_of(spark.read.parquet(out)), rows_of(classifiers.classify_with_saved_model(spark, sf0001, model)))
+    subprocess.run([sys.executable, "-c", SCORE_ALONE, model, changed, out], env=env, check=True, capture_output=True)
+    assert_same_rows(rows_of(spark.read.parquet(out)), rows_of(classifiers.classify_with_saved_model(spark, model, sf0001)))
