@@ -96,6 +96,7 @@ def test_similar_books_equal_brute_force(spark, tastes, min_shared, threshold):
 JOBS = {
     "similar_books": (books.similar_books, books.SIMILAR_BOOKS_SQL),
     "reading_sessions": (books.reading_sessions, books.READING_SESSIONS_SQL),
+    "review_search": (books.review_search, books.REVIEW_SEARCH_SQL),
     "review_rating_agreement": (books.review_rating_agreement, books.REVIEW_RATING_AGREEMENT_SQL),
 }
 

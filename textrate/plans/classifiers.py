@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textrate.operators import bayes as B
+from textrate.operators import resampling, semi_supervised
 from textrate.operators.logistic import fit_logistic, predict_logistic, unit_tfidf_vectors
 from textrate.operators.phrases import associated_pairs
 from textrate.operators.smoothing import VALUES, choose_smoothing
-from textrate.plans.corpus import _CORPUS_VIEWS, CV_SEED, NB_PRIOR_PREDICTIONS_SQL, lines
+from textrate.plans.corpus import _CORPUS_VIEWS, CV_SEED, NB_PRIOR_PREDICTIONS_SQL, lines, variant_predictions
 from textrate.session import new_output_dir, table_path
 from textrate.sources.corpus import unlabelled_lines
 
@@ -54,6 +55,25 @@ def review_phrases(spark: SparkSession, data_dir: str, min_count: int = 5) -> Da
     return associated_pairs(lines(spark, data_dir, "train"), min_count)
 
 
+def semi_supervised_nb(spark: SparkSession, data_dir: str, rounds: int = 10) -> DataFrame:
+    """Test reviews classified by the model with priors after it also learned from the reviews without a class.
+
+    The test accuracy is logged beside that of the model that knows the training reviews alone.
+    """
+    unclassed = unlabelled_lines(spark.read.parquet(table_path(data_dir, "review_lines")))
+    first, last = semi_supervised.train_with_unlabelled(lines(spark, data_dir, "train"), unclassed, rounds)
+    test = lines(spark, data_dir, "test")
+    found = semi_supervised.predict(last, test).checkpoint()
+    right = [p.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0] for p in (semi_supervised.predict(first, test), found)]
+    LOG.info("test accuracy: %s from the training reviews alone, %s with the reviews without a class", *right)
+    return found
+
+
+def accuracy_intervals(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """95% intervals for the accuracy of the three Naive Bayes variants and for their differences: real gain or chance?"""
+    return resampling.accuracy_intervals(variant_predictions(spark, data_dir), seed)
+
+
 #: The model's own statement with the unclassed reviews as a third split (DuckDB dialect).
 CLASSIFY_UNLABELLED_REVIEWS_SQL = "SELECT doc_id, score_pos, score_neg, prediction FROM (" + NB_PRIOR_PREDICTIONS_SQL.replace(
     "FROM review_lines WHERE regexp_matches(file_path, '^reviews/(train|test)/(pos|neg)/')",

@@ -260,16 +260,20 @@ def nb_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.class_metrics(nb_prior_predictions(spark, data_dir))
 
 
-def nb_variant_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Holdout accuracy of the three variants on the same test split; two of them share one training."""
+def variant_predictions(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Predictions of the three variants on the same test split; two of them share one training."""
     model, test = B.train(lines(spark, data_dir, "train"), "clean"), lines(spark, data_dir, "test")
-    variants = (
-        ("prior", B.predict_with_prior(model, test)),
-        ("no_prior", nb_no_prior_predictions(spark, data_dir)),
-        ("counts", B.predict_count_model(model, test)),
-    )
+    return {
+        "prior": B.predict_with_prior(model, test),
+        "no_prior": nb_no_prior_predictions(spark, data_dir),
+        "counts": B.predict_count_model(model, test),
+    }
+
+
+def nb_variant_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout accuracy of the three variants on the same test split."""
     out = None
-    for name, preds in variants:
+    for name, preds in variant_predictions(spark, data_dir).items():
         row = E.accuracy(preds).select(F.lit(name).alias("model"), "n_test", "n_correct", "accuracy")
         out = row if out is None else out.unionByName(row)
     return out
@@ -403,6 +407,14 @@ def _sql_words(words) -> str:
     return "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in words) + "]"
 
 
+def alpha_words_sql(column: str) -> str:
+    """The list of lower-cased letter words of a text column, without stop words."""
+    return (
+        f"list_transform(list_filter(regexp_extract_all(coalesce({column}, ''), '[a-zA-Z]+'), "
+        f"lambda t: length(t) >= 3 AND NOT list_contains({_sql_words(T.BASE_STOP_WORDS)}, t)), lambda t: lower(t))"
+    )
+
+
 _CORPUS_VIEWS = r"""
 WITH d AS (
     SELECT file_path || ':' || CAST(line_no AS VARCHAR) AS doc_id,
