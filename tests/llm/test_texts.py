@@ -11,7 +11,7 @@ from textrate.llm.language import identify_language, language_profiles
 from textrate.llm.licenses import scan_licenses
 from textrate.llm.quality import score_quality, train_quality_model
 from textrate.llm.spotsigs import fingerprint, likeness, spot_signatures
-from textrate.llm.warc import read_archives, write_archives
+from textrate.llm.warc import CHUNK, read_archives, write_archives
 from textrate.llm.words import SPACES, hash_words, kinds, text_slices
 
 import pyarrow as pa
@@ -150,6 +150,25 @@ def test_archives_give_back_every_payload(spark, tmp_path):
     }
 
 
+def test_payloads_without_line_ends_come_in_chunks_of_fixed_size(spark, tmp_path):
+    pages = [
+        (1, "é" * (CHUNK + 5)), (2, "a" * 2 * CHUNK), (3, "\n" * (CHUNK + 1)), (4, "b" * (CHUNK - 1) + "\n" + "\r\n" * 9), (5, "c" * CHUNK),
+        (6, "d" * (CHUNK - 1) + "\r\n0\r\n\r\n"), (7, "a" * 2 * CHUNK),
+    ]
+    # Extra columns, also under names that the archives use, change nothing.
+    table = spark.createDataFrame([(*p, None, "x", 1) for p in pages], "page_id long, html string, url string, digest string, salt int")
+    write_archives(table, str(tmp_path / "archives"))
+    found = read_archives(spark, str(tmp_path / "archives"))
+    assert found.where("record_type = 'revisit'").select("record_id", "refers_to", "payload_bytes").collect() == [("urn:record:2", "urn:record:7", 2 * CHUNK)]
+    rows = sorted(found.where("record_type = 'response'").collect(), key=lambda r: (r.record_id, r.chunk_no))
+    for i, html in pages:
+        if i != 2:
+            chunks = [bytes(r.chunk) for r in rows if r.record_id == f"urn:record:{i}"]
+            assert b"".join(chunks) == html.encode() and {len(c) for c in chunks[:-1]} <= {CHUNK} and 0 < len(chunks[-1]) <= CHUNK
+    # No line of an archive is much longer than a chunk.
+    assert spark.read.text(str(tmp_path / "archives"), lineSep="\n").selectExpr("max(octet_length(value))").first()[0] <= CHUNK + 1
+
+
 def test_no_pages(spark, tmp_path):
     write_archives(spark.createDataFrame([], "page_id long, url string, html string"), str(tmp_path / "none"))
     assert read_archives(spark, str(tmp_path / "none")).count() == 0

@@ -1,9 +1,11 @@
 """Web archives (WARC 1.1) written and read by Spark, with payloads as a table of chunks.
 
 Writing leaves each payload once: records with equal payloads refer to one
-response.  Reading streams an archive line by line; a payload becomes rows of
-record id and chunk number, each with the length and digest up to there, so no
-record is ever held as a whole.
+response.  Payloads of more than a chunk are written in HTTP's chunked transfer
+coding, which puts a line end after every chunk.  Reading streams an archive
+line by line; a payload becomes rows of record id and chunk number, each with
+the length and digest up to there.  So a reading task never holds a record as a
+whole, not even one without a line end of its own.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from textrate.llm.common import SALTS
 
-#: Bytes of payload in a chunk row; a single line longer than that makes a longer chunk.
+#: Bytes of payload in a chunk row; only a payload's last one is shorter.
 CHUNK = 1 << 18
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _END = "\r\n"
@@ -31,6 +33,16 @@ def base32_sha1(payload: Column) -> Column:
     return F.translate(F.concat(*parts), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
+def _in_chunks(body: Column, size: Column) -> Column:
+    """A text of ``size`` bytes in HTTP's chunked transfer coding: each chunk follows its length; an empty one is the end."""
+    data = body.cast("binary")
+    chunk = lambda at: F.concat(
+        F.hex(F.least(F.lit(CHUNK).cast("long"), size - at)), F.lit(_END), F.substring(data, at.cast("int") + 1, F.lit(CHUNK)).cast("string"), F.lit(_END)
+    )
+    starts = F.sequence(F.lit(0).cast("long"), size.cast("long") - 1, F.lit(CHUNK).cast("long"))
+    return F.concat(F.array_join(F.transform(starts, chunk), ""), F.lit(f"0{_END}{_END}"))
+
+
 def write_archives(
     pages: DataFrame, path: str, record_id: str = "page_id", payload: str = "html", url: str = "url",
     date: str = "1970-01-01T00:00:00Z", least_bytes: int = 0,
@@ -60,9 +72,13 @@ def write_archives(
         .select("digest", "response", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
     )
     revisit = F.col("response").isNotNull() & (F.col("response") != F.col("id"))
+    large = (F.col("bytes") > CHUNK) & ~revisit
     http = F.concat(
-        F.lit(f"HTTP/1.1 200 OK{_END}Content-Type: text/html; charset=utf-8{_END}Content-Length: "), "bytes", F.lit(_END * 2)
+        F.lit(f"HTTP/1.1 200 OK{_END}Content-Type: text/html; charset=utf-8{_END}"),
+        F.when(large, "Transfer-Encoding: chunked").otherwise(F.concat(F.lit("Content-Length: "), "bytes")),
+        F.lit(_END * 2),
     )
+    sent = F.when(revisit, "").when(large, _in_chunks(F.col("body"), F.col("bytes"))).otherwise(F.col("body"))
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit(_END))
     urn = lambda c: F.concat(F.lit("<urn:record:"), c, F.lit(">"))
     header = F.concat(
@@ -74,11 +90,10 @@ def write_archives(
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest")),
         F.when(revisit, F.concat(line("WARC-Refers-To", urn(F.col("response"))), line("WARC-Profile", F.lit(REVISIT_PROFILE)))).otherwise(""),
         line("Content-Type", F.lit("application/http; msgtype=response")),
-        line("Content-Length", F.octet_length(http) + F.when(revisit, 0).otherwise(F.col("bytes"))),
+        line("Content-Length", F.octet_length(http) + F.octet_length("sent")),
         F.lit(_END),
     )
-    records = rows.join(repeated, ["digest", "salt"], "left")
-    records = records.select(F.concat(header, http, F.when(revisit, "").otherwise(F.col("body"))))
+    records = rows.join(repeated, ["digest", "salt"], "left").withColumn("sent", sent).select(F.concat(header, http, "sent"))
     # Every record ends with two line ends, which the writer adds.
     records.write.option("lineSep", _END * 2).option("compression", "gzip").text(path)
 
@@ -104,6 +119,27 @@ def _block(lines: Iterator[bytes], left: int) -> Iterator[bytes]:
         left -= min(left, len(line))
 
 
+def _payload(block: Iterator[bytes], http: dict[bytes, bytes]) -> Iterator[bytes]:
+    """The payload in a record's block, piece by piece, without its transfer coding."""
+    if http.get(b"transfer-encoding", b"").lower() != b"chunked":
+        yield from block
+        return
+    for line in block:
+        left = int(line.partition(b";")[0], 16)
+        if not left:
+            break
+        # The line end after a chunk belongs to the coding.
+        left += len(_END)
+        while left > 0:
+            piece = next(block, None)
+            if piece is None or len(piece) > left:
+                raise ValueError("a chunk has another length than it says")
+            left -= len(piece)
+            yield piece[: len(piece) - max(0, len(_END) - left)]
+    for _ in block:  # fields after the last chunk
+        pass
+
+
 def read_records(lines: Iterator[bytes]) -> Iterator[tuple]:
     """Chunk rows of all records in ``lines`` (with their line feeds); see ``read_archives``."""
     for line in lines:
@@ -121,16 +157,18 @@ def read_records(lines: Iterator[bytes]) -> Iterator[tuple]:
             digest = (text(b"warc-payload-digest") or "").removeprefix("sha1:")
             yield (*record, 0, b"", int(http.get(b"content-length", 0)), digest, True)
             continue
-        digest, total, number, held, size = hashlib.sha1(), 0, 0, [], 0
-        for piece in block:
-            if size and size + len(piece) > CHUNK:
-                yield (*record, number, b"".join(held), total, _base32(digest), False)
-                number, held, size = number + 1, [], 0
-            digest.update(piece)
-            held.append(piece)
-            size += len(piece)
-            total += len(piece)
-        yield (*record, number, b"".join(held), total, _base32(digest), True)
+        digest, total, number, held = hashlib.sha1(), 0, 0, bytearray()
+        for piece in _payload(block, http):
+            held += piece
+            while len(held) > CHUNK:  # a full chunk waits, since it may be the last
+                chunk = bytes(held[:CHUNK])
+                del held[:CHUNK]
+                digest.update(chunk)
+                total += CHUNK
+                yield (*record, number, chunk, total, _base32(digest), False)
+                number += 1
+        digest.update(held)
+        yield (*record, number, bytes(held), total + len(held), _base32(digest), True)
 
 
 def _base32(digest) -> str:
@@ -146,6 +184,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     marked ``last`` has those of the whole.  An empty payload is one empty
     chunk.  A revisit has one empty chunk and the length and digest of the
     payload it stands for.  An archive is read by one task, many by many.
+    Archives from elsewhere may hold payloads as they are; their longest line
+    is held whole.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
