@@ -119,6 +119,15 @@ def test_license_phrases_and_notices(spark, odd_docs, no_docs):
     assert scan_licenses(no_docs).count() == 0
 
 
+def test_a_notice_is_not_taken_for_that_of_a_similar_license(spark):
+    lesser = "licensed under the GNU Lesser General Public License, version 3"
+    full = "licensed under the GNU General Public License, version 3"
+    texts = [lesser, full, f"One part is {lesser}, another is {full}.", f"{full} (version 2 does not apply)", "Licensed under CC BY-NC 4.0", f"{'word ' * 37}{lesser}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: {n.label for n in r.notices} for r in scan_licenses(docs).collect()}
+    assert found == {0: {"lgpl"}, 1: {"gpl-3"}, 2: {"lgpl", "gpl-3"}, 3: {"gpl-3"}, 4: {"cc-by-nc"}, 5: {"lgpl"}}
+
+
 def test_fingerprints_follow_the_prose(spark, odd_docs):
     text = "the quick fox ran over the lazy dog and a small cat was in the garden of an old friend"
     rows = spark.createDataFrame([(text, text.upper().replace(" ", ", "), "und das kleine haus am see mit dem boot", None)], "a string, b string, c string, d string")

@@ -5,6 +5,10 @@ distinct words.  Template words are ordered from rare to frequent over the whole
 corpus.  A matching block must hold one of a template's few rarest words, so
 only blocks around those are looked at, and of these only the ones whose number
 and position of words still allow a match are compared.
+
+A notice may hold all words of a template for another license, as one for the
+lesser public license does.  Of matches that lie on each other, those with the
+fewest other words between their own are meant.
 """
 
 from __future__ import annotations
@@ -81,6 +85,27 @@ class Template:
         self.prefix = self.words[: len(words) - self.needed + 1]
 
 
+def _tightest(words: np.ndarray, wanted: np.ndarray) -> tuple[int, int]:
+    """The shortest stretch of ``words`` (first place, place after the last) with all of ``wanted`` that occur."""
+    last, best = {}, (0, len(words))
+    places = np.flatnonzero(np.isin(words, wanted)).tolist()
+    needed = len(set(words[places].tolist()))
+    for at in places:
+        last.pop(int(words[at]), None)
+        last[int(words[at])] = at  # in order of their last places
+        start = next(iter(last.values()))
+        if len(last) == needed and at + 1 - start < best[1] - best[0]:
+            best = (start, at + 1)
+    return best
+
+
+def _meant(matches: list[tuple[str, int, float, tuple[int, int]]]) -> list[tuple[str, int, float, tuple[int, int]]]:
+    """``matches`` (label, words, score, stretch) but for those that lie on a denser one of another label."""
+    density = lambda m: m[1] / (m[3][1] - m[3][0])
+    beaten = lambda m, o: o[0] != m[0] and o[3][0] < m[3][1] and m[3][0] < o[3][1] and density(o) > density(m) + 1e-9
+    return [m for m in matches if not any(beaten(m, other) for other in matches)]
+
+
 def scan_licenses(
     docs: DataFrame, phrases: dict[str, str] = PHRASES, templates: dict[str, str] = TEMPLATES,
     containment: float = CONTAINMENT, doc_id: str = "doc_id", text: str = "text",
@@ -112,7 +137,8 @@ def scan_licenses(
         near = np.flatnonzero(np.isin(words, rare)) // half
         for block in np.unique(np.maximum(np.concatenate((near, near - 1)), 0)).tolist():
             start = block * half
-            held = np.unique(words[start : start + 2 * half])
+            inside, matches = words[start : start + 2 * half], []
+            held = np.unique(inside)
             held = held[held >= 0]
             for s in sets:
                 if len(held) < s.needed:
@@ -123,9 +149,10 @@ def scan_licenses(
                 # Rarer words than the first shared one can't be shared: only what comes after it counts.
                 if len(held) - np.searchsorted(held, s.prefix[touched[0]]) < s.needed:
                     continue
-                share = np.isin(s.words, held).sum()
+                share = int(np.isin(s.words, held).sum())
                 if share >= s.needed:
-                    out.append({"label": s.label, "word": start, "score": float(share / len(s.words))})
+                    matches.append((s.label, share, share / len(s.words), _tightest(inside, s.words)))
+            out += [{"label": label, "word": start, "score": score} for label, _, score, _ in _meant(matches)]
         return out
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
