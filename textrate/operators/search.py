@@ -50,7 +50,8 @@ def build_index(docs: DataFrame, words: DataFrame | None = None) -> SearchIndex:
     found = tokens.select("doc_id", F.size("tokens").alias("length"), F.explode("tokens").alias("term"))
     found = found.groupBy("doc_id", "length", "term").agg(F.count(F.lit(1)).cast("double").alias("f"))
     if words is not None:
-        found = found.join(words.select("term").distinct(), "term", "left_semi")
+        # A semi join would move below the counting, and then all occurrences of a common word would meet in one task.
+        found = found.join(words.select("term").distinct(), "term")
     discount = SATURATION * (1 - LENGTH_SHARE + LENGTH_SHARE * F.col("length") / F.lit(mean or 1.0))
     weight = (SATURATION + 1) * F.col("f") / (F.col("f") + discount)
     postings = found.select("term", "doc_id", weight.alias("weight")).withColumn("block", _block(F.col("weight")))
