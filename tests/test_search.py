@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from textrate.operators.search import build_index, candidates, query_terms, search
 
@@ -64,3 +65,16 @@ def test_index_of_chosen_words_and_of_nothing(spark):
     queries = spark.createDataFrame([("q", ["green", "blue"])], "query string, words array<string>")
     assert [r.doc_id for r in search(index, queries).orderBy("rank").collect()] == ["b", "a"]
     assert search(build_index(docs.limit(0)), queries).count() == 0
+
+
+def test_blocks_of_documents_and_groups_of_queries(spark, library, monkeypatch):
+    """Many small blocks give the same results, and a task returns no more than the best of its block."""
+    docs, queries = library
+    index = build_index(spark.createDataFrame(docs, "doc_id string, text string"))
+    asked = spark.createDataFrame(queries, "query string, words array<string>")
+    whole = {tuple(r) for r in search(index, asked, 5).collect()}
+    monkeypatch.setattr("textrate.operators.search.BLOCK_DOCS", 100)
+    monkeypatch.setattr("textrate.operators.search.GROUP_QUERIES", 7)
+    assert {tuple(r) for r in search(index, asked, 5).collect()} == whole
+    found = candidates(index, query_terms(index, asked, 5), 5).groupBy("query", (F.col("number") / 100).cast("int")).count()
+    assert found.agg(F.max("count")).first()[0] <= 5

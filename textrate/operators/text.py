@@ -51,6 +51,21 @@ def token_occurrences(docs: DataFrame, tokenizer: str = "clean", keep: tuple[str
     raise ValueError(f"unknown tokenizer {tokenizer!r}; use one of {TOKENIZERS}")
 
 
+def document_terms(docs: DataFrame, tokenizer: str = "clean", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """``keep..., length, term, tf``: each document's distinct tokens, how often they occur there, and all its tokens' number.
+
+    A document's tokens are in its own row, so they are sorted and counted
+    there and nothing is shuffled.  Empty documents give no rows.
+    """
+    tokens = with_tokens(docs, tokenizer, keep).withColumn("tokens", F.sort_array("tokens"))
+    at = lambda i: F.get("tokens", i)
+    first = F.filter(F.sequence(F.lit(0), F.size("tokens") - 1), lambda i: (i == 0) | (at(i) != at(i - 1)))
+    runs = tokens.withColumn("first", F.when(F.size("tokens") > 0, first))
+    counted = F.transform("first", lambda i, n: F.struct(
+        at(i).alias("term"), (F.coalesce(F.get("first", n + 1), F.size("tokens")) - i).cast("bigint").alias("tf")))
+    return runs.select(*keep, F.size("tokens").alias("length"), F.inline(counted))
+
+
 def term_frequencies(occurrences: DataFrame, keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """``keys, term, tf``: occurrences of each term per key (document, class, ...)."""
     return occurrences.groupBy(*keys, "term").agg(F.count(F.lit(1)).alias("tf"))
