@@ -70,6 +70,16 @@ def test_every_reader_is_served_by_many_tasks(spark, tastes, monkeypatch):
     assert len({u for u, *_ in one_task}) >= 59
 
 
+def test_books_that_cannot_be_among_the_best_are_left_out(spark, tastes, monkeypatch):
+    """Scoring few readers and books at once, best prospects first, finds the same as scoring all at once."""
+    catalog, model = spark.createDataFrame([(f"b{b:02}",) for b in range(40)], "isbn string"), fit_ratings(tastes[1], rank=2)
+    best = lambda: {(r.user_id, r.rank): (r.isbn, round(r.score, 9)) for r in recommend(model, tastes[1], catalog, 3).collect()}
+    at_once = best()
+    monkeypatch.setattr("textrate.operators.recommend.CHUNK_READERS", 4)
+    monkeypatch.setattr("textrate.operators.recommend.CHUNK_BOOKS", 3)
+    assert best() == at_once
+
+
 def test_an_empty_catalog_recommends_nothing(spark, tastes):
     assert recommend(fit_ratings(tastes[1], rank=2), tastes[1], spark.createDataFrame([], "isbn string")).count() == 0
 
