@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from textrate.functions.text import whitespace_tokens
 from textrate.operators import features as FT
+from textrate.operators.text import document_terms
 from textrate.plans.corpus import lines
 
 
@@ -59,3 +60,10 @@ def test_dense_index_with_many_partitions(spark):
     ids = {r["term"]: r["term_id"] for r in got}
     expected = sorted(terms, key=lambda t: t.encode("utf-8"))
     assert [ids[t] for t in expected] == list(range(len(terms)))
+
+
+def test_terms_are_counted_in_the_row_of_their_document(spark):
+    docs = spark.createDataFrame([("a", "x y x  Z x"), ("b", ""), ("c", None), ("d", "y")], "doc_id string, text string")
+    counts = document_terms(docs, "whitespace")
+    assert {tuple(r) for r in counts.collect()} == {("a", 5, "x", 3), ("a", 5, "y", 1), ("a", 5, "Z", 1), ("d", 1, "y", 1)}
+    assert "Exchange" not in counts._jdf.queryExecution().executedPlan().toString()

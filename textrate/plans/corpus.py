@@ -84,8 +84,7 @@ def _train_clean_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def doc_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bag of clean words per line-corpus document."""
-    occ = TX.token_occurrences(lines(spark, data_dir), "clean", ("doc_id",))
-    return TX.term_frequencies(occ, ("doc_id",))
+    return TX.document_terms(lines(spark, data_dir), "clean").select("doc_id", "term", "tf")
 
 
 def training_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
