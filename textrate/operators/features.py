@@ -49,10 +49,9 @@ def idf_from_docs(docs: DataFrame, by: tuple[str, ...] = (), tokenizer: str = "w
     return joined.select(*by, "term", "df", F.ln((F.col("m") + 1) / (F.col("df") + 1)).alias("idf"))
 
 
-def tf_idf(occurrences: DataFrame, idf: DataFrame) -> DataFrame:
-    """``doc_id, term, tf, tfidf``: unnormalised tf * idf for terms present in the fitted weights."""
-    tf = occurrences.groupBy("doc_id", "term").agg(F.count(F.lit(1)).alias("tf"))
-    return tf.join(idf.select("term", "idf"), "term").select(
+def tf_idf(counts: DataFrame, idf: DataFrame) -> DataFrame:
+    """``doc_id, term, tf, tfidf``: unnormalised tf * idf of ``doc_id, term, tf`` for terms present in the fitted weights."""
+    return counts.join(idf.select("term", "idf"), "term").select(
         "doc_id", "term", "tf", (F.col("tf") * F.col("idf")).alias("tfidf")
     )
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textrate.operators.features import idf_from_docs, tf_idf, vocabulary_index
-from textrate.operators.text import token_occurrences
+from textrate.operators.text import document_terms
 from textrate.session import new_output_dir
 
 #: Weight of the squared length of the weights beside the mean loss.
@@ -46,7 +46,7 @@ def unit_tfidf_vectors(train_docs: DataFrame, docs: DataFrame, keep: tuple[str,
     """
     idf = idf_from_docs(train_docs).checkpoint()
     index = vocabulary_index(idf).checkpoint()
-    weights = tf_idf(token_occurrences(docs, "whitespace", ("doc_id",)), idf).join(index, "term")
+    weights = tf_idf(document_terms(docs, "whitespace"), idf).join(index, "term")
     entries = weights.groupBy("doc_id").agg(
         F.collect_list(F.struct("term_id", "tfidf")).alias("x"), F.sqrt(F.sum(F.col("tfidf") * F.col("tfidf"))).alias("length")
     )

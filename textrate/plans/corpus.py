@@ -127,7 +127,7 @@ def idf_by_class_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """TF-IDF of each document's whitespace tokens seen in training."""
     docs = lines(spark, data_dir)
-    return FT.tf_idf(TX.token_occurrences(docs, "whitespace", ("doc_id",)), _train_idf(spark, data_dir))
+    return FT.tf_idf(TX.document_terms(docs, "whitespace"), _train_idf(spark, data_dir))
 
 
 def labeled_union(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +142,7 @@ def attach_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """TF-IDF vector of every labelled line-corpus review (terms in byte order and their weights) with its label."""
     table = spark.read.parquet(table_path(data_dir, "review_lines"))
     reviews = table.select(F.concat_ws(":", "file_path", "line_no").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    weights = FT.tf_idf(TX.token_occurrences(reviews, "whitespace", ("doc_id",)), _train_idf(spark, data_dir))
+    weights = FT.tf_idf(TX.document_terms(reviews, "whitespace"), _train_idf(spark, data_dir))
     # A vector is as long as the review has distinct terms.
     vectors = weights.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("term", "tfidf"))).alias("v"))
     features = reviews.select("doc_id").join(vectors, "doc_id", "left").withColumn(
@@ -153,8 +153,8 @@ def attach_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tfidf_top_terms_per_doc(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The k heaviest TF-IDF terms of each test document."""
-    test_occ = TX.token_occurrences(lines(spark, data_dir, "test"), "whitespace", ("doc_id",))
-    return FT.top_tfidf_terms(FT.tf_idf(test_occ, _train_idf(spark, data_dir)), k)
+    counts = TX.document_terms(lines(spark, data_dir, "test"), "whitespace")
+    return FT.top_tfidf_terms(FT.tf_idf(counts, _train_idf(spark, data_dir)), k)
 
 
 # ---------------------------------------------------------------- hand-built model
