@@ -9,7 +9,7 @@ import pytest
 
 from textrate.operators.recommend import fit_ratings, recommend
 from textrate.operators.sessions import reading_sessions
-from textrate.operators.similarity import similar_books
+from textrate.operators.similarity import similar_books, similar_pairs
 from textrate.plans import books
 from textrate.streaming import ratings as SR
 
@@ -103,6 +103,34 @@ def test_similar_books_equal_brute_force(spark, tastes, min_shared, threshold):
     assert found.keys() == want.keys() and all(found[p] == pytest.approx(want[p], abs=2e-6) for p in want)
 
 
+def test_candidate_pairs_of_books_stay_in_their_task(spark, tastes):
+    """Ratings are joined with readers, never with ratings: active readers would bring together too many pairs."""
+    plan = similar_books(tastes[1])._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1
+
+
+def test_similar_pairs_do_not_depend_on_blocks_or_chunks(monkeypatch):
+    """Made-up books of two blocks, looked at a few ratings at a time."""
+    rng = np.random.default_rng(3)
+    table = rng.integers(1, 11, (50, 30)) * (rng.random((50, 30)) < np.linspace(0.9, 0.1, 30)) + np.eye(50, 30, dtype=int)
+    table[30:, 0] += 1
+    norms = np.sqrt((table**2).sum(1))
+    cosine, shared = table @ table.T / np.outer(norms, norms), (table > 0).astype(int) @ (table > 0).T
+    want = {(a, b) for a in range(50) for b in range(a + 1, 50) if cosine[a, b] >= 0.6 and shared[a, b] >= 3}
+    monkeypatch.setattr("textrate.operators.similarity.CHUNK", 20)
+    book, reader = np.nonzero(table)
+    first = np.arange(50) < 20
+    found = []
+    for left, right in ((first, first), (first, ~first), (~first, ~first)):
+        some = left | right
+        kept = some[book]
+        ids, sizes = np.flatnonzero(some), np.bincount(book[kept], minlength=50)[some]
+        for a, b, n, c in similar_pairs(sizes, reader[kept], table[book, reader][kept], left[some], right[some], 3, 0.6):
+            found += zip(ids[a], ids[b])
+            assert (n == shared[ids[a], ids[b]]).all() and np.allclose(c, cosine[ids[a], ids[b]])
+    assert len(want) > 50 and sorted(tuple(sorted(p)) for p in found) == sorted(want)
+
+
 JOBS = {
     "similar_books": (books.similar_books, books.SIMILAR_BOOKS_SQL),
     "reading_sessions": (books.reading_sessions, books.READING_SESSIONS_SQL),
