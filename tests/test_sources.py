@@ -48,6 +48,22 @@ def test_file_corpus_restores_empty_files_and_skips_other_names(spark, tmp_path)
     assert got == {"pos/a.txt": (1, "first line\nsecond line"), "pos/empty.txt": (1, ""), "neg/b.txt": (0, "négatif")}
 
 
+def test_review_files_are_not_listed_one_by_one(spark, tmp_path):
+    """Listing file by file would start a job with a task for every file."""
+    root = str(tmp_path / "a, b")
+    for i in range(40):
+        _write(root, f"pos/{i}.txt", b"text" if i % 2 else b"")
+    _write(root, "pos/neg/deeper.txt", b"not a review")
+    _write(root, "neg/0.txt", b"")
+    spark.sparkContext.setJobGroup("listing", "reading review files")
+    try:
+        docs = read_file_corpus_files(spark, root)
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("listing")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert Counter((r.label, r.text) for r in docs.collect()) == {(1, "text"): 20, (1, ""): 20, (0, ""): 1}
+
+
 def test_line_corpus_table_form(spark, odd):
     from textrate.plans.corpus import lines
 

@@ -22,6 +22,8 @@ LINE_PATH_PATTERN = r"^reviews/(train|test)/(pos|neg)/"
 LINE_FILE_PATTERN = r"(reviews/(train|test)/(pos|neg)/[^/]*)$"
 FILE_PATH_PATTERN = r"^(pos|neg)/[^/]+\.txt$"
 FILE_FILE_PATTERN = r"((pos|neg)/[^/]*)$"
+#: Partitions of a scan of small files (32 files or 128 MB each) that one task reads.
+SCANS_PER_TASK = 64
 
 
 def _label_of(class_dir) -> F.Column:
@@ -125,19 +127,21 @@ def read_line_corpus_files(spark: SparkSession, root: str) -> DataFrame:
 def read_file_corpus_files(spark: SparkSession, root: str, encoding: str = "UTF-8") -> DataFrame:
     """Read ``root/{pos,neg}/*.txt``, one document per whole file: ``doc_id, label, text``.
 
-    File content is read as bytes and decoded, so line breaks are kept.  File
-    scans produce no row for a zero-byte file; those files are taken from the
-    scan's file listing and restored as empty documents.
+    File content is read as bytes and decoded, so line breaks are kept.
+    DataFrame scans leave out zero-byte files, which a second pass restores as
+    empty documents.  Review files are small, so a task reads many of them.
     """
-    pattern = f"{root.rstrip('/')}/{{pos,neg}}/*.txt"
-    files = spark.read.format("binaryFile").load(pattern)
-    rel = F.regexp_extract(F.col("path"), FILE_FILE_PATTERN, 1)
-    read = files.select(rel.alias("doc_id"), F.decode(F.col("content"), encoding).alias("text"))
-    listed = spark.createDataFrame([(p,) for p in files.inputFiles()], "path string").select(
-        F.regexp_extract(_plain(F.col("path")), FILE_FILE_PATTERN, 1).alias("doc_id")
-    )
-    empty = listed.join(read, "doc_id", "left_anti").select("doc_id", F.lit("").alias("text"))
-    docs = read.unionByName(empty)
+    root = root.rstrip("/")
+    # Folders are listed as a whole; a pattern for the files would be listed file by file.
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.txt").load(f"{root}/{{pos,neg}}")
+    scans = files.rdd.getNumPartitions()
+    tasks = max(3 * spark.sparkContext.defaultParallelism, scans // SCANS_PER_TASK)
+    doc_id = F.regexp_extract("path", FILE_FILE_PATTERN, 1).alias("doc_id")
+    read = files.coalesce(tasks).select(doc_id, F.decode(F.col("content"), encoding).alias("text"))
+    # A comma separates paths here, unless it stands in braces.
+    every = spark.sparkContext.wholeTextFiles(root.replace(",", r"{\,}") + "/{pos,neg}/*.txt", tasks)
+    empty = spark.createDataFrame(every.filter(lambda file: not file[1]), "path string, text string")
+    docs = read.unionByName(empty.select(doc_id, "text"))
     return docs.select(
         "doc_id",
         _label_of(F.regexp_extract(F.col("doc_id"), FILE_FILE_PATTERN, 2)).alias("label"),
