@@ -142,12 +142,14 @@ def attach_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """TF-IDF vector of every labelled line-corpus review (terms in byte order and their weights) with its label."""
     table = spark.read.parquet(table_path(data_dir, "review_lines"))
     reviews = table.select(F.concat_ws(":", "file_path", "line_no").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    weights = FT.tf_idf(TX.document_terms(reviews, "whitespace"), _train_idf(spark, data_dir))
+    # The narrow sides (a row per word, a row per review) are hashed, so that the words of all reviews are never sorted to join them.
+    idf = _train_idf(spark, data_dir).hint("shuffle_hash")
+    weights = FT.tf_idf(TX.document_terms(reviews, "whitespace"), idf)
     # A vector is as long as the review has distinct terms.
     vectors = weights.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("term", "tfidf"))).alias("v"))
-    features = reviews.select("doc_id").join(vectors, "doc_id", "left").withColumn(
+    features = reviews.select("doc_id").hint("shuffle_hash").join(vectors, "doc_id", "left").withColumn(
         "v", F.coalesce("v", F.array().cast("array<struct<term:string,tfidf:double>>")))
-    labelled = TX.attach_labels(features, lines(spark, data_dir), also=("split",))
+    labelled = TX.attach_labels(features, lines(spark, data_dir).hint("shuffle_hash"), also=("split",))
     return labelled.select("doc_id", "split", "label", F.col("v.term").alias("terms"), F.col("v.tfidf").alias("weights"))
 
 
