@@ -11,9 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from textrate.operators import bayes as B
-from textrate.operators.evaluation import stratified_folds
+from textrate.operators.evaluation import iteration_models, stratified_folds
 from textrate.operators.logistic import fit_logistic, predict_logistic, unit_tfidf_vectors
-from textrate.operators.smoothing import choose_smoothing, held_out_correct
+from textrate.operators.smoothing import choose_smoothing, held_out_correct, held_out_counts
 from textrate.plans import classifiers, corpus
 
 from .helpers import assert_same_rows, duckdb_rows, rows_of
@@ -86,6 +86,24 @@ def test_smoothing_choice_equals_separate_trainings(spark):
     assert all(r.test_accuracy is None for a, r in found.items() if a != best)
 
 
+def test_smoothing_counts_repeated_reviews_once_and_takes_empty_ones(spark):
+    rows = reviews(90, 5)
+    rows += [*rows[:20], ("empty", "train", 1, ""), ("none", "train", 0, None), ("marks", "train", 1, "... !")]
+    folds = stratified_folds(spark.createDataFrame(rows, DOCS), 3, 7).checkpoint()
+    want = 0
+    for i in range(3):
+        found = B.predict_with_prior(B.train(folds.where(F.col("fold") != i), "clean", 0.5), folds.where(F.col("fold") == i).dropDuplicates(["doc_id"]))
+        want += found.where(F.col("prediction") == F.col("label")).count()
+    assert held_out_correct(folds, 3, (0.5,)) == (93, {0.5: want})
+
+
+def test_held_out_words_are_neither_grouped_nor_sorted(spark):
+    """Grouping or sorting the words of all documents fills a task's memory."""
+    folds = stratified_folds(spark.createDataFrame(reviews(60, 3), DOCS), 3, 7).checkpoint()
+    plan = held_out_counts(folds, iteration_models(folds, 3, "clean")[1])._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Aggregate" not in plan and "Sort " not in plan
+
+
 JOBS = {
     "classify_unlabelled_reviews": (classifiers.classify_unlabelled_reviews, classifiers.CLASSIFY_UNLABELLED_REVIEWS_SQL),
     "review_phrases": (classifiers.review_phrases, classifiers.REVIEW_PHRASES_SQL),

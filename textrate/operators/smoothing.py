@@ -14,13 +14,24 @@ from pyspark.sql import functions as F
 
 from textrate.operators import bayes as B
 from textrate.operators.evaluation import iteration_models, stratified_folds
+from textrate.operators.text import document_terms
 
 VALUES = (0.1, 0.5, 1.0, 2.0)
 
 
+def held_out_counts(folds: DataFrame, terms: DataFrame) -> DataFrame:
+    """``doc_id, iteration, term, tf, n1, n0``: each document's words, with their counts in the model that it is held out from.
+
+    Words are counted in the row of their document, and of the join only the
+    model's side is held, so no task holds or sorts the words of its documents.
+    """
+    held_out = document_terms(folds, "clean", ("doc_id", "fold")).select("doc_id", (F.col("fold") + 1).alias("iteration"), "term", "tf")
+    return held_out.join(terms.select("iteration", "term", "n1", "n0").hint("shuffle_hash"), ["iteration", "term"])
+
+
 def held_out_correct(folds: DataFrame, k: int, values: tuple[float, ...] = VALUES) -> tuple[int, dict[float, int]]:
     """Documents of ``folds``, and how many of them each value classifies correctly while they are held out."""
-    occ, terms, _, totals = iteration_models(folds, k, "clean")
+    _, terms, _, totals = iteration_models(folds, k, "clean")
     docs = {(r["fold"], r["label"]): r["n"] for r in folds.groupBy("fold", "label").agg(F.count(F.lit(1)).alias("n")).collect()}
     rows = []
     for i in range(1, k + 1):
@@ -35,8 +46,7 @@ def held_out_correct(folds: DataFrame, k: int, values: tuple[float, ...] = VALUE
     schema = ", ".join(["iteration int", *(f"{n} double" for n in [*names, *(f"prior{c}" for c in B.LABELS)])])
     models = F.broadcast(folds.sparkSession.createDataFrame(rows, schema))  # one row for each iteration
 
-    held_out = occ.groupBy("doc_id", (F.col("fold") + 1).alias("iteration"), "term").agg(F.count(F.lit(1)).alias("tf"))
-    weights = held_out.join(terms.select("iteration", "term", "n1", "n0"), ["iteration", "term"]).join(models, "iteration")
+    weights = held_out_counts(folds, terms).join(models, "iteration")
     scores = [
         (F.col("tf") * F.ln((F.col(f"n{c}") + F.lit(a)) / F.col(f"d{c}_{j}"))).alias(f"s{c}_{j}")
         for j, a in enumerate(values) for c in B.LABELS
@@ -62,7 +72,9 @@ def choose_smoothing(
     """
     n, correct = held_out_correct(stratified_folds(train_docs, k, seed), k, values)
     best = min(values, key=lambda a: (-correct[a], a))
-    predictions = B.predict_with_prior(B.train(train_docs, "clean", best), test_docs)
+    model = B.train(train_docs, "clean", best)
+    model.terms = model.terms.hint("shuffle_hash")  # a row per word; the words of the test documents are not sorted
+    predictions = B.predict_with_prior(model, test_docs)
     test = predictions.agg(F.count_if(F.col("prediction") == F.col("label")).alias("right"), F.count(F.lit(1)).alias("n")).first()
     share = lambda right, total: F.round(F.try_divide(F.lit(right), F.lit(total)), 4)
     one = lambda a: test_docs.sparkSession.range(1).select(
