@@ -155,6 +155,30 @@ def test_a_pause_of_exactly_the_gap_ends_a_session(spark):
     assert found == [("u", times[0], times[3], 4, 2), ("u", times[4], times[4], 1, 1)]
 
 
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_sessions_equal_those_found_rating_by_rating(spark, seed):
+    """Made-up ratings of few books, many rated again within a session or in a later one, some delivered twice."""
+    rng, start = random.Random(seed), dt.datetime(1969, 12, 25)
+    rows = [(rng.choice("aab"), rng.choice(["x", "y", "z", None]), 5, start + dt.timedelta(minutes=rng.randrange(40_000))) for _ in range(400)]
+    rows += [*rows[:40], (None, "x", 5, start), ("c", "x", 5, None)]
+    want = []
+    for u in "ab":
+        found = []
+        for t, b in sorted(((t, b) for v, b, _, t in rows if v == u), key=lambda x: x[0]):
+            if not found or t - found[-1][-1][0] >= dt.timedelta(hours=3):
+                found.append([])
+            found[-1].append((t, b))
+        want += [(u, s[0][0], s[-1][0], len(s), len({b for _, b in s})) for s in found]
+    ratings = spark.createDataFrame(rows, RATINGS).repartition(3)
+    assert any(n > m > 1 for *_, n, m in want) and sorted(tuple(r) for r in reading_sessions(ratings, 3).collect()) == want
+
+
+def test_sessions_read_ratings_once_and_join_nothing(spark, tastes):
+    """Joining sessions with the ratings again would shuffle all ratings several times."""
+    plan = reading_sessions(tastes[1])._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and plan.count("Exchange hashpartitioning") == 3
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_current_ratings_do_not_depend_on_arrival(spark, tmp_path, seed):
     """Made-up records in random order, cut into random batches, with repeats and restarts."""

reading_sessions: read ratings once and find sessions without joins

Symptom: reading_sessions shuffled 474 MB for 28 MB of ratings.
Evidence: The plan read and grouped all ratings three times, once for the sessions and twice to join them with the ratings again and count distinct books, with 12 shuffles in all.
Fix: Each rating notes when its reader last rated the same book, which tells whether the book is new to the session, so one read and three shuffles do the whole job and nothing is joined or broadcast.
Effect: at 1 GB of input CPU 834 -> 378 s, shuffle 4.90 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.32 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 503 -> 470 MB; at 6 GB of input CPU 3609 -> 1392 s, shuffle 31.10 -> 9.25 GB, spill 0.00 -> 0.00 GB, read 5.69 -> 1.90 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 772 -> 705 MB; with hot keys, at 1 GB of input CPU 725 -> 363 s, shuffle 4.44 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.31 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 503 -> 436 MB.

@@ -13,22 +13,26 @@ def reading_sessions(ratings: DataFrame, gap_hours: float = 24) -> DataFrame:
     session.  Time is cut into slots as long as the gap: a reader's ratings in
     one slot always belong together, so only slots have to be put in order, and
     a reader with very many ratings is spread over all tasks until then.
-    Ratings without a time are left out.
+    Each rating carries the slot in which its reader last rated the same book:
+    the book is new to a session if that slot lies before it, so sessions
+    need not be joined with ratings again.  One task puts a reader's slots in
+    order, with at most one row for each pair of them, however many ratings
+    there are.  Ratings without a time are left out.
     """
     gap = round(gap_hours * 3_600_000_000)
     at = F.unix_micros("rated_at")
-    # One row for each reader, slot and book; each further step has fewer.
-    books = ratings.where(F.col("rated_at").isNotNull()).groupBy("user_id", (at - F.pmod(at, F.lit(gap))).alias("slot"), "isbn").agg(
+    rated = ratings.where(F.col("rated_at").isNotNull() & F.col("user_id").isNotNull()).select(
+        "user_id", "isbn", "rated_at", (at - F.pmod(at, F.lit(gap))).alias("slot"))
+    same_book = Window.partitionBy("user_id", "isbn").orderBy("slot")
+    slots = rated.withColumn("book_before", F.lag("slot").over(same_book)).groupBy("user_id", "slot", "book_before").agg(
         F.min("rated_at").alias("first"), F.max("rated_at").alias("last"), F.count(F.lit(1)).alias("n")
     )
-    slots = books.groupBy("user_id", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("n"))
-    order = Window.partitionBy("user_id").orderBy("slot")
-    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(order))
-    slots = slots.withColumn("new", (F.coalesce(pause, F.lit(gap)) >= gap).cast("int"))
-    slots = slots.withColumn("session", F.sum("new").over(order))
-    sessions = slots.groupBy("user_id", "session").agg(
-        F.min("first").alias("started_at"), F.max("last").alias("ended_at"), F.sum("n").alias("n_ratings")
+    order = Window.partitionBy("user_id").orderBy("first")
+    last_before = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    pause = F.unix_micros("first") - F.unix_micros(last_before)
+    slots = slots.withColumn("start", F.when(F.coalesce(pause, F.lit(gap)) >= gap, F.col("first")))
+    slots = slots.withColumn("started_at", F.max("start").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    known_book = F.col("book_before") + gap > F.unix_micros("started_at")
+    return slots.groupBy("user_id", "started_at").agg(
+        F.max("last").alias("ended_at"), F.sum("n").alias("n_ratings"), F.sum(F.when(known_book, 0).otherwise(F.col("n"))).alias("n_books"),
     )
-    read = books.select("user_id", "slot", "isbn").join(slots.select("user_id", "slot", "session"), ["user_id", "slot"])
-    read = read.select("user_id", "session", "isbn").distinct().groupBy("user_id", "session").agg(F.count(F.lit(1)).alias("n_books"))
-    return sessions.join(read, ["user_id", "session"]).drop("session")
